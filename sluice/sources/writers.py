@@ -7,6 +7,7 @@ made current, so a failure at any point leaves the old table readable.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -128,6 +129,9 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, stage_root: str
     return location
 
 
+_SNAPSHOT = re.compile(r"/snapshot=([0-9]+)/")
+
+
 class UpdatableTable:
     """A table at a path that is updated by committing whole snapshots.
 
@@ -149,13 +153,15 @@ class UpdatableTable:
         return self.spark.read.format(self.format).load(self.path)
 
     def latest_version(self) -> int | None:
+        """Highest committed snapshot, found by listing files (no Spark job)."""
         try:
-            row = self._all().agg(F.max(self.column).alias("v")).first()
+            files = self._all().inputFiles()
         except Exception as exc:  # no table yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
-        return None if row is None or row["v"] is None else int(row["v"])
+        versions = [int(m.group(1)) for f in files if (m := _SNAPSHOT.search(f))]
+        return max(versions) if versions else None
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.latest_version() if version is None else version
