@@ -258,3 +258,27 @@ def insert_new_keys(sink, df: DataFrame, key: str) -> None:
     """
     existing = sink.existing(df.schema).select(key)
     sink.append(df.join(existing, key, "left_anti"))
+
+
+def write_linked(
+    df: DataFrame,
+    key: str,
+    lake_path: str,
+    sink,
+    columns: Sequence[str],
+    key_fn=None,
+) -> DataFrame:
+    """Write full rows to the lake and a projection to a keyed table under one id.
+
+    The id is generated once, while writing the lake copy; the projection is
+    then read back from that copy, so both sinks carry the same id for the
+    same row.  Rows already in the sink (same id) are not inserted again.
+    Returns the lake copy as written.
+    """
+    from sluice.operators.keys import with_unique_key
+
+    keyed = (key_fn or with_unique_key)(df, key)
+    write_parquet(keyed, lake_path)
+    written = read_back(df.sparkSession, lake_path, keyed.schema)
+    insert_new_keys(sink, written.select(key, *columns), key)
+    return written
