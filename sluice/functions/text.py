@@ -26,20 +26,34 @@ def ascii_trim(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(" "))
 
 
+def _integer_chars_only(c: Column) -> Column:
+    """True when the text holds nothing but ASCII spaces, signs and ASCII digits.
+
+    Spark's strict cast accepts exactly an optional sign and ASCII digits
+    between blanks, but trims tabs, newlines and other control characters as
+    well as spaces.  Refusing every other character first closes that gap;
+    together the two checks state ``INT_PATTERN`` after trimming spaces,
+    at the cost of one pass over the text instead of a regular expression.
+    """
+    return F.translate(c, " +-0123456789", "") == F.lit("")
+
+
 def int32_text(c: Column | str) -> Column:
     """The 32-bit integer a text holds, or NULL when it is not plain integer text.
 
-    '007', '+5', '-0' and ' 42' parse; '12.5', '1e2', '0x1F', '1_000', '',
-    'NaN', full-width digits and values beyond 32 bits give NULL.
+    Plain integer text, after trimming ASCII spaces, is an optional sign and
+    ASCII digits (``INT_PATTERN``).  '007', '+5', '-0' and ' 42' parse;
+    '12.5', '1e2', '0x1F', '1_000', '', 'NaN', '\t5', full-width digits and
+    values beyond 32 bits give NULL.
     """
-    t = ascii_trim(c)
-    return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))
+    t = _col(c)
+    return F.when(_integer_chars_only(t), t.try_cast("int"))
 
 
 def int64_text(c: Column | str) -> Column:
     """Like :func:`int32_text` for 64-bit integers."""
-    t = ascii_trim(c)
-    return F.when(t.rlike(INT_PATTERN), t.try_cast("bigint"))
+    t = _col(c)
+    return F.when(_integer_chars_only(t), t.try_cast("bigint"))
 
 
 def decimal_text(c: Column | str) -> Column:

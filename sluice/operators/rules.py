@@ -254,14 +254,27 @@ def violation(rule: Rule, schema: T.StructType) -> Column:
 
 
 def violations_column(df: DataFrame, rules: RuleSet) -> Column:
-    """Array of the ids of the rules a row breaks, in report order."""
+    """Array of the ids of the rules a row breaks, in report order.
+
+    Built with ``concat`` of one- or zero-element arrays, which stays inside
+    whole-stage code generation (unlike a lambda over the array).
+    """
+    empty = F.array().cast("array<string>")
     if not len(rules):
-        return F.array().cast("array<string>")
-    return F.array_compact(
-        F.array(*[F.when(violation(r, df.schema), F.lit(r.rule_id)) for r in rules])
+        return empty
+    return F.concat(
+        *[F.when(violation(r, df.schema), F.array(F.lit(r.rule_id))).otherwise(empty) for r in rules]
     )
 
 
+def any_violation(df: DataFrame, rules: RuleSet) -> Column:
+    """TRUE when a row breaks at least one rule; a plain boolean for splitting rows."""
+    bad = F.lit(False)
+    for r in rules:
+        bad = bad | violation(r, df.schema)
+    return bad
+
+
 def apply_declared_types(df: DataFrame, rules: RuleSet) -> DataFrame:
     """Replace each declared column by its typed value.
 
@@ -279,15 +292,13 @@ def apply_declared_types(df: DataFrame, rules: RuleSet) -> DataFrame:
 def enforce(df: DataFrame, rules: RuleSet, violations: str = "violations") -> tuple[DataFrame, DataFrame]:
     """Split rows into (accepted with declared types, rejected with raw values).
 
-    Both sides come from one expression per rule; the rejected side gains a
+    The split is one boolean per row; only rejected rows build the
     ``violations`` array of rule ids.  Accepted plus rejected is the input.
     """
     check_rules(rules, df.schema)
-    marked = df.withColumn(violations, violations_column(df, rules))
-    accepted = apply_declared_types(
-        marked.filter(F.size(violations) == 0).drop(violations), rules
-    )
-    rejected = marked.filter(F.size(violations) > 0)
+    bad = any_violation(df, rules)
+    accepted = apply_declared_types(df.filter(~bad), rules)
+    rejected = df.filter(bad).withColumn(violations, violations_column(df, rules))
     return accepted, rejected
 
 
@@ -329,8 +340,8 @@ def offending_rows(df: DataFrame, rules: RuleSet, rule_id: str = "rule_id") -> D
     check_rules(rules, df.schema)
     cols = df.columns
     return (
-        df.withColumn("_failed", violations_column(df, rules))
-        .filter(F.size("_failed") > 0)
+        df.filter(any_violation(df, rules))
+        .withColumn("_failed", violations_column(df, rules))
         .select(F.explode("_failed").alias(rule_id), *cols)
     )
 

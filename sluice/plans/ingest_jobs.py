@@ -34,7 +34,7 @@ from sluice.operators.ingest import (
     with_run_dates,
 )
 from sluice.operators.keys import with_dense_key
-from sluice.operators.rules import violations_column
+from sluice.operators.rules import any_violation
 from sluice.plans.pipeline import plan_pipeline
 from sluice.plans.spec_jobs import sample_spec
 from sluice.plans.tables import LANDED_COLUMNS, table
@@ -401,7 +401,7 @@ def file_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = table(spark, tables_dir, "landed_files")
     rows = table(spark, tables_dir, "landed_rows")
     lines = delivery_lines(rows, manifest, ["delivery_id"])
-    bad = F.size(violations_column(rows, spec.rules)) > 0
+    bad = any_violation(rows, spec.rules)
     per_delivery = lines.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("rejected")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.keys import with_dense_key, with_unique_key
-from sluice.operators.rules import violations_column
+from sluice.operators.rules import any_violation, violations_column
 from sluice.plans.spec_jobs import sample_spec
 from sluice.plans.tables import LANDED_COLUMNS, table
 from sluice.session import new_run_dir
@@ -101,7 +101,9 @@ def rejects_to_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "rejects_to_exceptions")
     spec = sample_spec(tables_dir, out)
     rows = table(spark, tables_dir, "landed_rows")
-    rejected = rows.withColumn("violations", violations_column(rows, spec.rules)).filter(F.size("violations") > 0)
+    rejected = rows.filter(any_violation(rows, spec.rules)).withColumn(
+        "violations", violations_column(rows, spec.rules)
+    )
     sink = LakeTable(spark, f"{out}/exceptions")
     lake = write_linked(rejected, "unique_id", f"{out}/rejects", sink, ["column1", "column2"])
     return sink.read(lake.select("unique_id", "column1", "column2").schema)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.rules import apply_declared_types, violations_column
+from sluice.operators.rules import any_violation, apply_declared_types, violations_column
 from sluice.plans.spec import PipelineSpec, SpecError, check_spec, load_spec
 from sluice.sources.credentials import BucketCredentials
 from sluice.sources.readers import read_source
@@ -41,22 +41,23 @@ def apply_filters(df: DataFrame, filters: Sequence[str | Column]) -> DataFrame:
 @dataclass
 class PipelinePlan:
     spec: PipelineSpec
-    marked: DataFrame   # source rows with their violations
+    source: DataFrame
+    bad: Column         # TRUE for a row that breaks a rule
     kept: DataFrame     # accepted, typed and filtered: the target rows
-    rejected: DataFrame  # raw rows with a non-empty violations array
+    rejected: DataFrame  # raw rows with their non-empty violations array
 
 
 def plan_pipeline(spec: PipelineSpec, source: DataFrame) -> PipelinePlan:
     """Build the lazy plan of a spec over a source DataFrame (checked first)."""
     check_spec(spec, source.schema)
-    marked = source.withColumn("violations", violations_column(source, spec.rules))
-    accepted = apply_declared_types(marked.filter(F.size("violations") == 0).drop("violations"), spec.rules)
+    bad = any_violation(source, spec.rules)
+    accepted = apply_declared_types(source.filter(~bad), spec.rules)
     try:
         kept = apply_filters(accepted, spec.filters)
     except Exception as exc:
         raise SpecError(f"{spec.pipeline_name}: bad filter: {exc}") from exc
-    rejected = marked.filter(F.size("violations") > 0)
-    return PipelinePlan(spec, marked, kept, rejected)
+    rejected = source.filter(bad).withColumn("violations", violations_column(source, spec.rules))
+    return PipelinePlan(spec, source, bad, kept, rejected)
 
 
 @dataclass(frozen=True)
@@ -87,12 +88,12 @@ def run_pipeline(
     plan = plan_pipeline(spec, src)
     seen = Observation(f"{spec.pipeline_name}_in")
     out = Observation(f"{spec.pipeline_name}_out")
-    marked = plan.marked.observe(
+    observed = src.observe(
         seen,
         F.count(F.lit(1)).alias("read"),
-        F.count_if(F.size("violations") > 0).alias("rejected"),
+        F.count_if(plan.bad).alias("rejected"),
     )
-    accepted = apply_declared_types(marked.filter(F.size("violations") == 0).drop("violations"), spec.rules)
+    accepted = apply_declared_types(observed.filter(~plan.bad), spec.rules)
     kept = apply_filters(accepted, spec.filters).observe(out, F.count(F.lit(1)).alias("written"))
     write_target(kept, spec.target, creds.get("target"))
     if spec.rejects is not None:

@@ -24,6 +24,7 @@ from sluice.operators.rules import (
     rules_from_yaml_list,
     validation_samples,
     violations_column,
+    any_violation,
 )
 from sluice.plans.pipeline import apply_filters, plan_pipeline, run_pipeline, run_pipelines
 from sluice.plans.spec import PipelineSpec, SpecError, check_spec, load_document, load_spec, parse_spec
@@ -359,7 +360,7 @@ def rejects_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines read and lines rejected by the sample spec, per delivery."""
     spec = sample_spec(tables_dir, new_run_dir(spark, "rejects_by_file"))
     rows = table(spark, tables_dir, "landed_rows")
-    bad = F.size(violations_column(rows, spec.rules)) > 0
+    bad = any_violation(rows, spec.rules)
     return (
         rows.groupBy("file_name", "ingested_at")
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(bad).alias("rejected"))
