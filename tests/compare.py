@@ -63,3 +63,13 @@ def assert_same(df, con, sql: str, columns: list[str] | None = None) -> int:
             f"only in spark {extra}; only in sql {missing}"
         )
     return sum(got.values())
+
+
+def plan_text(spark, df) -> str:
+    """The formatted physical plan of ``df``, read through SQL EXPLAIN."""
+    name = f"plan_{abs(hash(id(df)))}"
+    df.createOrReplaceTempView(name)
+    try:
+        return spark.sql(f"EXPLAIN FORMATTED SELECT * FROM {name}").first()[0]
+    finally:
+        spark.catalog.dropTempView(name)
