@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.text import arrival_date
+from sluice.functions.text import arrival_date, ntz
 from sluice.operators.ingest import delivery_lines
 from sluice.sources.writers import write_parquet
 
@@ -51,7 +51,13 @@ def incremental_ingest(
         if recorded is not None:
             pending = pending.join(recorded.select("delivery_id"), "delivery_id", "left_anti")
         pending = pending.select("delivery_id", "file_name", "arrived_at")
-        lines = delivery_lines(rows, pending, ["delivery_id"]).withColumn("load_day", F.lit(day))
+        # A delivery's lines carry its arrival time, so only that time range of
+        # the landed rows is read; Parquet statistics skip everything else.
+        span = pending.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
+        if span["lo"] is None:
+            continue
+        window = rows.filter((F.col("ingested_at") >= ntz(span["lo"])) & (F.col("ingested_at") <= ntz(span["hi"])))
+        lines = delivery_lines(window, pending, ["delivery_id"]).withColumn("load_day", F.lit(day))
         write_parquet(lines, target, partition_by=["load_day"], mode="overwrite", dynamic=True)
         marks = pending.select("delivery_id", F.lit(day).alias("load_day"))
         write_parquet(marks, ledger, partition_by=["load_day"], mode="overwrite", dynamic=True)

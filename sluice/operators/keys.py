@@ -49,7 +49,7 @@ def with_dense_key(
     """
     ensure_checkpoint_dir(df.sparkSession)
     order = _order(order_by)
-    n = num_partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = "_sluice_mid"
     stable = ranged.withColumn(mid, F.monotonically_increasing_id()).checkpoint(eager=True)

@@ -363,3 +363,29 @@ def validation_samples(
         .filter(F.col("sample_no") <= sample)
         .select("rule_id", "sample_no", *df.columns)
     )
+
+
+def failure_values(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """Distinct offending values per rule with their row counts: (rule_id, value, rows).
+
+    The value is the rule column's value as text (NULL for a missing value).
+    One scan; the counts are partial aggregates, so a value repeated in a
+    third of all rows costs no more than any other.
+    """
+    check_rules(rules, df.schema)
+    hits = F.array(
+        *[
+            F.when(
+                violation(r, df.schema),
+                F.struct(F.lit(r.rule_id).alias("rule_id"), F.col(r.column).cast("string").alias("value")),
+            )
+            for r in rules
+        ]
+    )
+    return (
+        df.filter(any_violation(df, rules))
+        .select(F.explode(hits).alias("h"))
+        .filter(F.col("h").isNotNull())
+        .groupBy("h.rule_id", "h.value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

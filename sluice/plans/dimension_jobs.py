@@ -344,8 +344,17 @@ def change_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dimension after all batches, computed in one pass instead of one load per batch."""
+SCD2_REPLAY_ONE_PASS_SQL = SCD2_REPLAY_BATCHES_SQL
+
+
+def scd2_replay_one_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension after all batches, computed in one pass instead of one load per batch.
+
+    After an account's first appearance its current value is the value it
+    last arrived with, so each appearance is compared with the previous one
+    and only the first with the starting dimension: a few joins and a window
+    over each account's batches, whatever the number of batches.
+    """
     target = table(spark, tables_dir, "dim_versions")
     feed = table(spark, tables_dir, "dim_updates")
     return replayed_dimension(target, batch_statuses(target, feed, "batch_date", ["extracted_at"]), "batch_date")

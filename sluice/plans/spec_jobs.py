@@ -19,6 +19,7 @@ from sluice.operators.rules import (
     RuleSet,
     count_violations,
     enforce,
+    failure_values,
     offending_rows,
     rule_offenders,
     rules_from_yaml_list,
@@ -394,23 +395,19 @@ def dynamic_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFra
 CATALOG_TABLE_APPEND_SQL = SPEC_RUN_SQL
 
 
-def catalog_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the sample spec once per arrival day and append each output to a catalog table.
+def append_runs_by_day(spark: SparkSession, spec: PipelineSpec, rows: DataFrame, name: str, path: str) -> None:
+    """Run ``spec`` once per arrival day of ``rows`` and append each output to catalog table ``name``.
 
-    The table is created on the first run and appended to by column name.
-    Each row carries the day of the run that wrote it; a day already present
-    is not appended again, so rerunning the job appends nothing twice.  The
-    check reads only that column, and Parquet statistics skip other runs'
-    files.
+    The table is created on the first run and appended to by column name,
+    partitioned as the spec's target says.  Each row carries the day of the
+    run that wrote it (``run_day``); the days already present are read once
+    before the runs and skipped, so rerunning appends nothing twice.  Each
+    day reads only its own load-time range of the source.
     """
-    out = new_run_dir(spark, "catalog_table_append")
-    spec = sample_spec(tables_dir, out)
-    name = "landed_daily_" + out.rsplit("/", 1)[-1][:12]
-    rows = table(spark, tables_dir, "landed_rows")
-    days = sorted(
-        r["d"] for r in rows.select(arrival_date("ingested_at").alias("d")).distinct().collect()
-    )
+    days = sorted(r["d"] for r in rows.select(arrival_date("ingested_at").alias("d")).distinct().collect())
     done: set = set()
+    if spark.catalog.tableExists(name):
+        done = {r["run_day"] for r in spark.table(name).select("run_day").distinct().collect()}
     for day in days:
         if day in done:
             continue
@@ -418,8 +415,35 @@ def catalog_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
             (F.col("ingested_at") >= ntz(day)) & (F.col("ingested_at") < ntz(day + dt.timedelta(days=1)))
         )
         kept = plan_pipeline(spec, daily).kept.withColumn("run_day", F.lit(day))
-        if spark.catalog.tableExists(name) and spark.table(name).filter(F.col("run_day") == F.lit(day)).limit(1).count():
-            continue
-        append_table(kept, name, path=f"{out}/{name}", partition_by=spec.target.partition_by)
+        append_table(kept, name, path=path, partition_by=spec.target.partition_by)
         done.add(day)
+
+
+def catalog_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append each arrival day's sample-spec output to a catalog table and return the table."""
+    out = new_run_dir(spark, "catalog_table_append")
+    spec = sample_spec(tables_dir, out)
+    name = "landed_daily_" + out.rsplit("/", 1)[-1][:12]
+    append_runs_by_day(spark, spec, table(spark, tables_dir, "landed_rows"), name, f"{out}/{name}")
     return spark.table(name).select(*LANDED_COLUMNS)
+
+
+RULE_FAILURE_VALUES_SQL = f"""{_LANDED_TYPED}
+SELECT 'column1:required' AS rule_id, column1 AS value, count(*) AS rows FROM t WHERE column1 IS NULL GROUP BY 2
+UNION ALL
+SELECT 'column2:required', column2, count(*) FROM t WHERE column2 IS NULL GROUP BY 2
+UNION ALL
+SELECT 'column2:data_type', column2, count(*) FROM t WHERE column2 IS NOT NULL AND c2i IS NULL GROUP BY 2
+UNION ALL
+SELECT 'column2:range', column2, count(*) FROM t WHERE c2i < 0 OR c2i > 100 GROUP BY 2"""
+
+
+def rule_failure_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample-spec rule's distinct offending values with their row counts.
+
+    The drill-down behind the violation counts: which raw texts fail the
+    integer type, which integers fall outside the bounds, how many rows
+    each.
+    """
+    spec = sample_spec(tables_dir, new_run_dir(spark, "rule_failure_values"))
+    return failure_values(table(spark, tables_dir, "landed_rows"), spec.rules)

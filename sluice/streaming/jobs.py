@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.functions.text import arrival_date
+from sluice.functions.text import arrival_date, ntz
 from sluice.operators.rules import RuleSet, violation
 from sluice.operators.scd import apply_scd2, latest_per_key
 from sluice.plans.pipeline import plan_pipeline
@@ -187,9 +187,10 @@ class DailyCountsStream(_SnapshotAggregate):
         return F.to_timestamp_ntz(F.date_add(F.col("date_column"), self.allowance))
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        on_time = rows.filter(F.col("date_column").isNotNull() & (F.col("ingested_at") < self._deadline()))
-        return on_time.groupBy("date_column").agg(
-            F.count(F.lit(1)).alias("row_count"), F.max("ingested_at").alias("_latest")
+        # Every row advances the arrival clock; only rows on time are counted.
+        on_time = F.col("date_column").isNotNull() & (F.col("ingested_at") < self._deadline())
+        return rows.groupBy("date_column").agg(
+            F.count_if(on_time).alias("row_count"), F.max("ingested_at").alias("_latest")
         )
 
     @property
@@ -202,7 +203,9 @@ class DailyCountsStream(_SnapshotAggregate):
         clock = state.agg(F.max("_latest")).first()[0]
         if clock is None:
             return
-        ready = state.filter(self._deadline() <= F.lit(clock)).select("date_column", "row_count")
+        ready = state.filter(
+            F.col("date_column").isNotNull() & (F.col("row_count") > 0) & (self._deadline() <= ntz(clock))
+        ).select("date_column", "row_count")
         try:
             done = self.spark.read.schema("date_column date, row_count bigint").parquet(self.final_days)
             ready = ready.join(done.select("date_column"), "date_column", "left_anti")
@@ -212,7 +215,8 @@ class DailyCountsStream(_SnapshotAggregate):
         ready.write.mode("append").parquet(self.final_days)
 
     def result(self) -> DataFrame:
-        return self.table.read().select("date_column", "row_count")
+        counted = F.col("date_column").isNotNull() & (F.col("row_count") > 0)
+        return self.table.read().filter(counted).select("date_column", "row_count")
 
 
 class Scd2BatchStream(_Stream):

@@ -215,3 +215,19 @@ def test_spec_placeholders_are_filled(tmp_path, f3_source):
     assert spec.source.location == f3_source and spec.target.location == "/x/t"
     with pytest.raises(SpecError):
         load_spec(str(tmp_path / "s.json"), {"src": f3_source})
+
+
+def test_daily_appends_happen_once(spark, f3_source):
+    from sluice.plans.spec_jobs import append_runs_by_day
+
+    out = new_run_dir(spark, "test-append")
+    rows = spark.read.parquet(f3_source).withColumn(
+        "ingested_at", F.to_timestamp_ntz(F.concat(F.col("date_column").cast("string"), F.lit(" 08:00:00")))
+    )
+    spec = parse_spec(_spec_doc(f3_source, out + "/unused"))
+    name = "daily_test_" + out.rsplit("/", 1)[-1][:8]
+    append_runs_by_day(spark, spec, rows.filter(F.col("date_column") == "2024-04-01"), name, out + "/t")
+    assert spark.table(name).count() == 1
+    append_runs_by_day(spark, spec, rows, name, out + "/t")
+    append_runs_by_day(spark, spec, rows, name, out + "/t")
+    assert sorted(r["column2"] for r in spark.table(name).collect()) == [51, 100]
