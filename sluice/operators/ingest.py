@@ -79,6 +79,20 @@ def ingest_files(rows: DataFrame, manifest: DataFrame, names: Sequence[str]) ->
     return rows.filter(F.col("file_name").isin(names))
 
 
+def read_named_files(spark, folder: str, names: Sequence[str], format: str = "csv", schema=None) -> DataFrame | None:
+    """Read the named files of a landing folder in one scan, after checking every name.
+
+    An empty list reads nothing and returns None.  A bad name raises before
+    any read; a named file that does not exist fails the read.
+    """
+    from sluice.sources.readers import read_files
+
+    names = check_file_names(names)
+    if not names:
+        return None
+    return read_files(spark, [f"{folder.rstrip('/')}/{n}" for n in names], format, schema)
+
+
 def with_run_dates(df: DataFrame, effective_date: Column | str | dt.date | None, processing_date) -> DataFrame:
     """Stamp rows with an effective date (parsed strictly from text) and the run's processing date."""
     if isinstance(effective_date, str):

@@ -178,7 +178,13 @@ def check_rules(rules: RuleSet, schema: T.StructType) -> None:
         if rule.column not in fields:
             raise RuleError(f"{rule.rule_id}: no column {rule.column!r} in {sorted(fields)}")
         if rule.kind == "valid_values":
-            is_text = isinstance(fields[rule.column], T.StringType)
+            declared = rule.data_type not in (None, "string")
+            is_text = isinstance(fields[rule.column], T.StringType) and not declared
+            if declared and isinstance(DATA_TYPES[rule.data_type], (T.IntegerType, T.LongType, T.DoubleType)):
+                for v in rule.values:
+                    if isinstance(v, (bool, str)):
+                        raise RuleError(f"{rule.rule_id}: value {v!r} is not a number")
+                continue
             for v in rule.values:
                 if is_text and not isinstance(v, str):
                     # YAML reads yes/no/010 as booleans and numbers; refuse the surprise.
@@ -239,6 +245,10 @@ def violation(rule: Rule, schema: T.StructType) -> Column:
     if rule.kind == "data_type":
         return c.isNotNull() & typed_value(rule.column, rule.data_type, source_type).isNull()
     if rule.kind == "valid_values":
+        if rule.data_type not in (None, "string"):
+            # Compared as the declared type; unreadable values fail data_type only.
+            v = typed_value(rule.column, rule.data_type, source_type)
+            return F.coalesce(v.isNotNull() & ~v.isin(list(rule.values)), F.lit(False))
         return F.coalesce(c.isNotNull() & ~c.isin(list(rule.values)), F.lit(False))
     if rule.kind == "range":
         v = _range_value(rule, source_type)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.keys import with_dense_key, with_unique_key
+from sluice.operators.relational import preview
 from sluice.operators.rules import any_violation, violations_column
 from sluice.plans.spec_jobs import sample_spec
 from sluice.plans.tables import LANDED_COLUMNS, table
@@ -29,16 +30,6 @@ KEY_ORDER = ("ingested_at", "file_name", "line_no")
 _RAW = ", ".join(LANDED_COLUMNS)
 
 
-def preview(df: DataFrame, n: int = 20, order_by=PREVIEW_ORDER) -> DataFrame:
-    """The first ``n`` rows in a stated order, numbered 1..n.
-
-    A top-n: each task keeps its own first n rows and only those are merged.
-    """
-    top = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return top.withColumn("sample_no", F.row_number().over(w).cast("int")).select("sample_no", *df.columns)
-
-
 PREVIEW_ROWS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY file_name, line_no, ingested_at) AS INTEGER) AS sample_no, {_RAW}
 FROM (SELECT * FROM landed_rows ORDER BY file_name, line_no, ingested_at LIMIT 20)"""
@@ -46,7 +37,7 @@ FROM (SELECT * FROM landed_rows ORDER BY file_name, line_no, ingested_at LIMIT 2
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable 20-row preview of the landed rows."""
-    return preview(table(spark, tables_dir, "landed_rows"), 20)
+    return preview(table(spark, tables_dir, "landed_rows"), 20, PREVIEW_ORDER)
 
 
 def keyed_parquet_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +46,7 @@ def keyed_parquet_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = with_unique_key(table(spark, tables_dir, "landed_rows"), "unique_key")
     write_parquet(keyed, f"{out}/copy", mode="overwrite")
     copy = read_back(spark, f"{out}/copy", keyed.schema)
-    for row in preview(copy, 20).collect():
+    for row in preview(copy, 20, PREVIEW_ORDER).collect():
         log.info("preview %s", row)
     return copy
 

@@ -10,12 +10,13 @@ broke, go to the quarantine in a second job when the spec names one.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.relational import apply_filters
 from sluice.operators.rules import any_violation, apply_declared_types, violations_column
 from sluice.plans.spec import PipelineSpec, SpecError, check_spec, load_spec
 from sluice.sources.credentials import BucketCredentials
@@ -27,17 +28,6 @@ COUNT_SCHEMA = (
 )
 
 
-def apply_filters(df: DataFrame, filters: Sequence[str | Column]) -> DataFrame:
-    """Keep rows for which every predicate is TRUE (NULL drops the row).
-
-    Each SQL text is parsed on its own, so an OR inside one entry cannot
-    change the meaning of another; an empty list keeps every row.
-    """
-    for f in filters:
-        df = df.filter(F.expr(f) if isinstance(f, str) else f)
-    return df
-
-
 @dataclass
 class PipelinePlan:
     spec: PipelineSpec
@@ -82,26 +72,35 @@ def run_pipeline(
 
     ``credentials`` maps ``"source"``, ``"target"`` and ``"rejects"`` to the
     keys of each table's bucket.
+
+    The counts are observed inside the writes themselves, each in the stage
+    that writes (after any shuffle), so a stage re-run after a lost executor
+    cannot count a row twice: the written count on the target write, the
+    read and rejected counts on the quarantine write.  A spec without an
+    unpartitioned quarantine gets its read and rejected counts from one
+    aggregate instead.
     """
     creds = dict(credentials or {})
     src = source if source is not None else read_source(spark, spec.source, creds.get("source"))
     plan = plan_pipeline(spec, src)
-    seen = Observation(f"{spec.pipeline_name}_in")
-    out = Observation(f"{spec.pipeline_name}_out")
-    observed = src.observe(
-        seen,
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(plan.bad).alias("rejected"),
-    )
-    accepted = apply_declared_types(observed.filter(~plan.bad), spec.rules)
-    kept = apply_filters(accepted, spec.filters).observe(out, F.count(F.lit(1)).alias("written"))
-    write_target(kept, spec.target, creds.get("target"))
-    if spec.rejects is not None:
-        write_target(plan.rejected, spec.rejects, creds.get("rejects"))
-    read = int(seen.get["read"])
-    rejected = int(seen.get["rejected"])
-    written = int(out.get["written"])
-    return RunCounts(spec.pipeline_name, read, rejected, read - rejected - written, written)
+    counted = Observation(f"{spec.pipeline_name}_written")
+    parts = list(spec.target.partition_by)
+    kept = plan.kept.hint("rebalance", *parts) if parts else plan.kept
+    kept = kept.observe(counted, F.count(F.lit(1)).alias("written"))
+    write_target(kept, spec.target, creds.get("target"), rebalance=False)
+    if spec.rejects is not None and not spec.rejects.partition_by:
+        seen = Observation(f"{spec.pipeline_name}_read")
+        observed = src.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(plan.bad).alias("rejected"))
+        rejected = observed.filter(plan.bad).withColumn("violations", violations_column(src, spec.rules))
+        write_target(rejected, spec.rejects, creds.get("rejects"))
+        read, bad = int(seen.get["read"]), int(seen.get["rejected"])
+    else:
+        if spec.rejects is not None:
+            write_target(plan.rejected, spec.rejects, creds.get("rejects"))
+        row = src.agg(F.count(F.lit(1)).alias("read"), F.count_if(plan.bad).alias("rejected")).first()
+        read, bad = int(row["read"]), int(row["rejected"])
+    written = int(counted.get["written"])
+    return RunCounts(spec.pipeline_name, read, bad, read - bad - written, written)
 
 
 def spec_files(folder: str) -> list[str]:

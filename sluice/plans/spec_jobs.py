@@ -27,7 +27,8 @@ from sluice.operators.rules import (
     violations_column,
     any_violation,
 )
-from sluice.plans.pipeline import apply_filters, plan_pipeline, run_pipeline, run_pipelines
+from sluice.operators.relational import apply_filters
+from sluice.plans.pipeline import plan_pipeline, run_pipeline, run_pipelines
 from sluice.plans.spec import PipelineSpec, SpecError, check_spec, load_document, load_spec, parse_spec
 from sluice.plans.tables import (
     LANDED_COLUMNS,

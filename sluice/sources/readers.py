@@ -90,7 +90,42 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in names]
 
 
-def file_name_column() -> "F.Column":
-    """Base name of the file each row was read from (decoded from its URL form)."""
+def file_name_column() -> F.Column:
+    """Base name of the file each row was read from.
+
+    ``_metadata.file_name`` is URL-encoded; a literal '+' is protected before
+    decoding so it does not turn into a space.
+    """
     raw = F.col("_metadata.file_name")
     return F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
+
+
+def read_files(
+    spark: SparkSession,
+    paths: list[str],
+    format: str = "csv",
+    schema: T.StructType | None = None,
+    credentials: BucketCredentials | None = None,
+) -> DataFrame:
+    """Read many files in one scan, with each row's ``file_name`` and ``file_modified``.
+
+    One job packs all files into tasks by size instead of one task per
+    file.  CSV files need their header, and with a schema a header naming
+    other columns (or the same ones reordered) fails the read.
+    """
+    if not paths:
+        raise ValueError("no files to read")
+    opts = {}
+    if format == "csv":
+        opts = {"header": "true", "enforceSchema": "false"}
+    locations = [normalize_uri(p) for p in paths]
+    opts.update(credential_options(locations[0], credentials))
+    reader = spark.read.format(format).options(**opts)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(locations)
+    return df.select(
+        *df.columns,
+        file_name_column().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+    )

@@ -26,6 +26,7 @@ def write_parquet(
     dynamic: bool = False,
     options: Mapping[str, str] | None = None,
     format: str = "parquet",
+    rebalance: bool = True,
 ) -> None:
     """Write a table, optionally one folder per partition value.
 
@@ -36,7 +37,7 @@ def write_parquet(
     one small file per task; adaptive execution splits an oversized one.
     """
     parts = list(partition_by or [])
-    out = df.hint("rebalance", *parts) if parts else df
+    out = df.hint("rebalance", *parts) if parts and rebalance else df
     writer = out.write.format(format).mode(mode).options(**dict(options or {}))
     if parts:
         writer = writer.partitionBy(*parts)
@@ -45,8 +46,14 @@ def write_parquet(
     writer.save(normalize_uri(path))
 
 
-def write_target(df: DataFrame, target, credentials: BucketCredentials | None = None) -> None:
-    """Write to a spec's ``{name, location, format, partition_by, mode}`` target."""
+def write_target(
+    df: DataFrame, target, credentials: BucketCredentials | None = None, rebalance: bool = True
+) -> None:
+    """Write to a spec's ``{name, location, format, partition_by, mode}`` target.
+
+    ``rebalance=False`` when the caller has already rebalanced ``df`` on the
+    partition columns.
+    """
     if target.location is None:
         append_table(df, target.name, partition_by=target.partition_by, format=target.format)
         return
@@ -60,6 +67,7 @@ def write_target(df: DataFrame, target, credentials: BucketCredentials | None =
         dynamic=target.dynamic,
         options=opts,
         format=target.format,
+        rebalance=rebalance,
     )
 
 

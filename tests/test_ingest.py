@@ -110,3 +110,21 @@ def test_run_requests_never_fail(spark):
         ("r9", 1): ("", "invalid_name", None),
         ("r10", 1): ("file1.csv", "ok", None),
     }
+
+
+def test_named_files_are_read_in_one_scan(spark, tmp_path):
+    from sluice.operators.ingest import read_named_files
+
+    # Made-up delivered files for the test, including a header-only one.
+    (tmp_path / "a.csv").write_text("column1,column2\nx,1\ny,2\n")
+    (tmp_path / "b-c.csv").write_text("column1,column2\nz,3\n")
+    (tmp_path / "header_only.csv").write_text("column1,column2\n")
+    schema = spark.createDataFrame([], "column1 string, column2 string").schema
+    df = read_named_files(spark, str(tmp_path), ["a.csv", "b-c.csv", "header_only.csv"], schema=schema)
+    got = sorted((r["file_name"], r["column1"]) for r in df.collect())
+    assert got == [("a.csv", "x"), ("a.csv", "y"), ("b-c.csv", "z")]
+    assert read_named_files(spark, str(tmp_path), []) is None
+    with pytest.raises(FileNameError):
+        read_named_files(spark, str(tmp_path), ["../a.csv"])
+    with pytest.raises(Exception):
+        read_named_files(spark, str(tmp_path), ["missing.csv"]).collect()

@@ -31,6 +31,22 @@ def test_join_kinds(spark, f4):
     assert left.join(right, "common_column", "left").count() == 5
 
 
+def test_join_sources_kinds(spark, f4):
+    from sluice.operators.relational import join_sources, preview, project
+
+    left, right = f4
+    using = join_sources(left, right, "common_column")
+    assert sorted(map(tuple, using.collect())) == [("1", "a", "x"), ("1", "a", "y")]
+    both = join_sources(left, right, "common_column", broadcast=True)
+    assert both.columns == ["common_column", "l", "right_common_column", "r"] and both.count() == 2
+    assert "BroadcastHashJoin" in plan_text(spark, both)
+    assert join_sources(left, right, "common_column", how="left").count() == 5
+    stamped = project(left, ["l"], {"flag": F.lit(True)})
+    assert stamped.columns == ["l", "flag"]
+    assert [r["sample_no"] for r in preview(left, 3).collect()] == [1, 2, 3]
+    assert [r["l"] for r in preview(left, 2, ["l"]).collect()] == ["a", "b"]
+
+
 def test_broadcast_is_refused_above_the_bound(spark, f4):
     _, right = f4
     _, small = broadcast_if_small(right, 3)

@@ -17,7 +17,8 @@ from sluice.operators.rules import (
     rules_from_yaml_list,
     validation_samples,
 )
-from sluice.plans.pipeline import apply_filters, plan_pipeline, run_pipeline, run_pipelines
+from sluice.operators.relational import apply_filters
+from sluice.plans.pipeline import plan_pipeline, run_pipeline, run_pipelines
 from sluice.plans.spec import SpecError, load_spec, parse_spec
 from sluice.session import new_run_dir
 from sluice.sources.writers import read_back
@@ -231,3 +232,12 @@ def test_daily_appends_happen_once(spark, f3_source):
     append_runs_by_day(spark, spec, rows, name, out + "/t")
     append_runs_by_day(spark, spec, rows, name, out + "/t")
     assert sorted(r["column2"] for r in spark.table(name).collect()) == [51, 100]
+
+
+def test_allowed_values_compare_the_declared_type(spark):
+    df = spark.createDataFrame([("1",), (" 2 ",), ("3",), ("x",), (None,)], "v string")
+    rules = rules_from_business_map({"v": {"data_type": "integer", "valid_values": [1, 2]}})
+    counts = {r["rule_id"]: r["violations"] for r in count_violations(df, rules).collect()}
+    assert counts == {"v:data_type": 1, "v:valid_values": 1}
+    with pytest.raises(RuleError):
+        count_violations(df, rules_from_business_map({"v": {"data_type": "integer", "valid_values": ["1"]}}))
