@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative standard deviation asked of distinct-count sketches (2%).
+# Relative standard deviation asked of distinct-count sketches.  2% gives
+# 2^12 registers: a 10% error bound sits five standard errors out.  (2.5%
+# halves the cost but left only 4% to spare on some days' counts.)
 DISTINCT_RSD = 0.02
 # Accuracy of quantile summaries: rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
