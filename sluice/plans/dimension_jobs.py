@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.rules import Rule, RuleSet, violation
+from sluice.operators.rules import Rule, violation
 from sluice.operators.scd import (
     DEFAULT,
     apply_scd2,

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.text import arrival_date, strict_date, valid_file_name
+from sluice.functions.text import strict_date, valid_file_name
 from sluice.operators.ingest import (
     check_file_names,
     daily_arrivals as daily_arrival_counts,

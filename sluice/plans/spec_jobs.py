@@ -9,6 +9,7 @@ the same tables, what each job returns; the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from sluice.functions.text import arrival_date, ntz
 from sluice.operators.rules import (
     Rule,
-    RuleSet,
+    any_violation,
+    check_rules,
     count_violations,
     enforce,
     failure_values,
@@ -24,8 +26,6 @@ from sluice.operators.rules import (
     rule_offenders,
     rules_from_yaml_list,
     validation_samples,
-    violations_column,
-    any_violation,
 )
 from sluice.operators.relational import apply_filters
 from sluice.plans.pipeline import plan_pipeline, run_pipeline, run_pipelines
@@ -170,8 +170,6 @@ def spec_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per document: whether it loads, what it defines and the first
     problem found.  No data is read beyond the sources' schemas.
     """
-    import os
-
     out = new_run_dir(spark, "spec_check")
     variables = _variables(tables_dir, out)
     rows = []
@@ -191,8 +189,6 @@ def spec_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                     rows.append((name, kind, spec.pipeline_name, len(spec.rules), len(spec.filters), True, None))
                 else:
                     rules = rules_from_yaml_list(load_document(path))
-                    from sluice.operators.rules import check_rules
-
                     check_rules(rules, landed.schema)
                     rows.append((name, kind, None, len(rules), 0, True, None))
             except (SpecError, ValueError) as exc:

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.scd import apply_scd2, latest_per_key
