@@ -32,7 +32,9 @@ def write_parquet(
 
     ``overwrite`` replaces the whole table (partitions absent from the new
     data disappear); with ``dynamic=True`` it replaces only the partitions the
-    new data touches.  A partitioned write is rebalanced on the partition
+    new data touches.  Spark stores NULL and the empty string in the same
+    default partition, so an empty-string partition value reads back as NULL.
+    A partitioned write is rebalanced on the partition
     columns first so each partition gets a few right-sized files instead of
     one small file per task; adaptive execution splits an oversized one.
     """

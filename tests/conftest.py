@@ -44,7 +44,7 @@ def sf01():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.path.dirname(DATA_DIR.rstrip("/")) if False else DATA_DIR, "odd")
+    return os.path.join(DATA_DIR, "odd")
 
 
 @pytest.fixture(scope="session")

@@ -107,6 +107,19 @@ def test_dense_key_matches_row_number(spark):
     assert with_dense_key(df.limit(0), ["a"], "k").count() == 0
 
 
+def test_later_arrivals_get_higher_dense_keys(spark):
+    import datetime as dt
+
+    from sluice.plans.key_jobs import extend_dense_keys
+
+    schema = "file_name string, line_no int, ingested_at timestamp_ntz"
+    first = spark.createDataFrame([("b", 1, dt.datetime(2024, 4, 1)), ("a", 2, dt.datetime(2024, 4, 1))], schema)
+    keyed = with_dense_key(first, ["ingested_at", "file_name", "line_no"], "row_key")
+    assert sorted((r["file_name"], r["row_key"]) for r in keyed.collect()) == [("a", 1), ("b", 2)]
+    later = spark.createDataFrame([("a", 1, dt.datetime(2024, 4, 2))], schema)
+    assert [r["row_key"] for r in extend_dense_keys(keyed, later).collect()] == [3]
+
+
 def test_linked_write_agrees_between_sinks_and_is_idempotent(spark):
     rows = [("a", "1", "01"), ("a", "1", "01"), ("b", None, "02"), ("O'Neil", "3", None), ("ä", " x ", "03")]
     df = spark.createDataFrame(rows, "column1 string, column2 string, partition_column string").repartition(2)
