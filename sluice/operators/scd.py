@@ -197,33 +197,40 @@ def merge_into(
     insert_if: Column | None,
     inserts: Mapping[str, Column],
 ) -> DataFrame:
-    """The target after a MERGE, as one full outer join and one projection.
+    """The target after a MERGE.
 
     Column expressions refer to the target as ``t`` and the source as ``s``
     (``F.col("t.x")``, ``F.col("s.y")``).  A matched target row takes
     ``updates`` where ``update_if`` is TRUE; an unmatched source row is
     inserted with ``inserts`` where ``insert_if`` is TRUE; everything else in
     the target stays.  The source must hold at most one row per key.
+
+    The target is joined to the source with a left join (the batch is the
+    side that can be broadcast, so the large target is never shuffled for
+    it), and the source rows to insert are those whose key a semi join does
+    not find in the target.
     """
-    t = target.withColumn("_in_t", F.lit(True)).alias("t")
+    t = target.alias("t")
     s = source.withColumn("_in_s", F.lit(True)).alias("s")
     cond = None
     for k in keys:
         c = F.col(f"t.{k}") == F.col(f"s.{k}")
         cond = c if cond is None else cond & c
-    joined = t.join(s, cond, "full_outer")
-    in_t = F.coalesce(F.col("t._in_t"), F.lit(False))
-    in_s = F.coalesce(F.col("s._in_s"), F.lit(False))
-    upd = in_t & in_s & F.coalesce(update_if if update_if is not None else F.lit(True), F.lit(False))
-    ins = ~in_t & in_s & F.coalesce(insert_if if insert_if is not None else F.lit(True), F.lit(False))
-    out = []
-    for c in target.columns:
-        current = F.col(f"t.{c}")
-        if c in updates:
-            current = F.when(upd, updates[c]).otherwise(current)
-        inserted = inserts.get(c, F.lit(None)).cast(target.schema[c].dataType)
-        out.append(F.when(in_t, current).otherwise(inserted).alias(c))
-    return joined.filter(in_t | ins).select(*out)
+    matched = F.coalesce(F.col("s._in_s"), F.lit(False))
+    upd = matched & F.coalesce(update_if if update_if is not None else F.lit(True), F.lit(False))
+    kept = t.join(s, cond, "left").select(
+        *[
+            (F.when(upd, updates[c]).otherwise(F.col(f"t.{c}")) if c in updates else F.col(f"t.{c}")).alias(c)
+            for c in target.columns
+        ]
+    )
+    found = target.select(*keys).join(source.select(*keys), list(keys), "left_semi").distinct()
+    new = source.join(found, list(keys), "left_anti").alias("s")
+    ins = F.coalesce(insert_if if insert_if is not None else F.lit(True), F.lit(False))
+    inserted = new.filter(ins).select(
+        *[inserts.get(c, F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in target.columns]
+    )
+    return kept.unionByName(inserted)
 
 
 def merge_expire_or_insert(target: DataFrame, source: DataFrame, as_of, dim: Dimension = DEFAULT) -> DataFrame:
@@ -262,14 +269,15 @@ def upsert_latest(
     A key in the feed takes the feed's values (even NULL) and stamp; others
     keep theirs.
     """
-    s = feed.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values], F.col(stamp).alias("_new_stamp"),
-                    F.lit(True).alias("_hit"))
-    joined = state.join(s, list(keys), "full_outer")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return joined.select(
-        *keys,
-        *[F.when(hit, F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v) for v in values],
-        F.when(hit, F.col("_new_stamp")).otherwise(F.col(stamp)).alias(stamp),
+    fields = [*values, stamp]
+    return merge_into(
+        state.select(*keys, *fields),
+        feed.select(*keys, *fields),
+        keys,
+        update_if=None,
+        updates={c: F.col(f"s.{c}") for c in fields},
+        insert_if=None,
+        inserts={c: F.col(f"s.{c}") for c in [*keys, *fields]},
     )
 
 
