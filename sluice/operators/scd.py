@@ -7,8 +7,10 @@ half-open validity interval ``[effective_date, expiry_date)`` plus a
 Every operator here is a handful of joins and aggregates keyed on the
 dimension key.  The batch is usually far smaller than the dimension, so the
 joins against it become broadcast joins once adaptive execution sees its
-size; when it is not small they stay sort-merge joins.  Closed history rows
-never take part in a join: they are carried through unchanged.
+size, and the large dimension is streamed through them without a shuffle;
+when the batch is not small they stay sort-merge joins.  Change detection
+reads current rows only; closed history rows are passed through unchanged
+by the one rewrite pass.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import arrival_date, ntz
@@ -26,6 +26,7 @@ from sluice.operators.rules import (
     rule_offenders,
     rules_from_yaml_list,
     validation_samples,
+    violation,
 )
 from sluice.operators.relational import apply_filters
 from sluice.plans.pipeline import plan_pipeline, run_pipeline, run_pipelines
@@ -444,3 +445,78 @@ def rule_failure_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     spec = sample_spec(tables_dir, new_run_dir(spark, "rule_failure_values"))
     return failure_values(table(spark, tables_dir, "landed_rows"), spec.rules)
+
+
+# A day drifts when its reject share is this many times the share of the
+# week before it, with at least this many rejected lines.
+DRIFT_FACTOR = 2.0
+DRIFT_MIN_LINES = 10
+
+SPEC_REJECT_TREND_SQL = f"""{_LANDED_TYPED},
+d AS (
+  SELECT CAST(ingested_at AS DATE) AS arrival_date, count(*) AS n,
+         count(*) FILTER (WHERE column1 IS NULL) AS v0,
+         count(*) FILTER (WHERE column2 IS NULL) AS v1,
+         count(*) FILTER (WHERE column2 IS NOT NULL AND c2i IS NULL) AS v2,
+         count(*) FILTER (WHERE c2i < 0 OR c2i > 100) AS v3
+  FROM t GROUP BY 1),
+r AS (
+  SELECT arrival_date, n, 'column1:required' AS rule_id, v0 AS v FROM d
+  UNION ALL SELECT arrival_date, n, 'column2:required', v1 FROM d
+  UNION ALL SELECT arrival_date, n, 'column2:data_type', v2 FROM d
+  UNION ALL SELECT arrival_date, n, 'column2:range', v3 FROM d),
+w AS (
+  SELECT *,
+    sum(v) OVER (PARTITION BY rule_id ORDER BY arrival_date
+                 RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS pv,
+    sum(n) OVER (PARTITION BY rule_id ORDER BY arrival_date
+                 RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS pn
+  FROM r)
+SELECT arrival_date, rule_id, v AS violations, n AS lines, v::DOUBLE / n AS share,
+       CASE WHEN pn > 0 THEN pv::DOUBLE / pn END AS prior_week_share,
+       coalesce(v >= {DRIFT_MIN_LINES} AND pn > 0 AND v::DOUBLE / n > {DRIFT_FACTOR} * (pv::DOUBLE / pn), false)
+         AS drifting
+FROM w"""
+
+
+def spec_reject_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day and sample-spec rule: violations, lines, share, and the prior week's share.
+
+    ``drifting`` marks a day whose share is more than twice the share of
+    the seven calendar days before it (with at least ten violations), so a
+    feed whose quality slips is noticed on the day it happens.  One scan
+    aggregates the days; the trailing sums are windows over each rule's
+    days, a group no larger than the calendar.
+    """
+    spec = sample_spec(tables_dir, new_run_dir(spark, "spec_reject_trend"))
+    rows = table(spark, tables_dir, "landed_rows")
+    rules = list(spec.rules)
+    daily = rows.groupBy(arrival_date("ingested_at").alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(violation(r, rows.schema)).alias(f"v{i}") for i, r in enumerate(rules)],
+    )
+    per_rule = daily.select(
+        "arrival_date",
+        "lines",
+        F.explode(
+            F.array(*[F.struct(F.lit(r.rule_id).alias("rule_id"), F.col(f"v{i}").alias("violations"))
+                      for i, r in enumerate(rules)])
+        ).alias("e"),
+    ).select("arrival_date", "e.rule_id", "e.violations", "lines")
+    day_no = F.datediff(F.col("arrival_date"), F.lit("1970-01-01").cast("date"))
+    week_before = Window.partitionBy("rule_id").orderBy(day_no).rangeBetween(-7, -1)
+    prior_v = F.sum("violations").over(week_before)
+    prior_n = F.sum("lines").over(week_before)
+    share = F.col("violations").cast("double") / F.col("lines")
+    prior = F.when(prior_n > 0, prior_v.cast("double") / prior_n)
+    return per_rule.select(
+        "arrival_date",
+        "rule_id",
+        "violations",
+        "lines",
+        share.alias("share"),
+        prior.alias("prior_week_share"),
+        F.coalesce(
+            (F.col("violations") >= DRIFT_MIN_LINES) & (share > F.lit(DRIFT_FACTOR) * prior), F.lit(False)
+        ).alias("drifting"),
+    )

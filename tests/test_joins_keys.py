@@ -157,3 +157,13 @@ def test_credentials_stay_with_their_bucket():
                     "fs.s3a.bucket.landing.secret.key": "not-a-real-secret"}
     assert "not-a-real-secret" not in repr(keys)
     assert credential_options("/local/path", keys) == {}
+
+
+def test_bucket_keys_stay_out_of_plans(spark, tmp_path):
+    # Made-up keys for the test; the options are passed exactly as for a bucket read.
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(1,)], "a int").write.parquet(path)
+    opts = {"fs.s3a.bucket.landing.access.key": "AKIA-MADE-UP", "fs.s3a.bucket.landing.secret.key": "made-up-secret"}
+    df = spark.read.format("parquet").options(**opts).load(path)
+    text = plan_text(spark, df)
+    assert "made-up-secret" not in text and "AKIA-MADE-UP" not in text
