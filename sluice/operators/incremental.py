@@ -12,10 +12,13 @@ from sluice.functions.text import arrival_date, ntz
 from sluice.operators.ingest import delivery_lines
 from sluice.sources.writers import write_parquet
 
+LINE, LEDGER = "line", "ledger"
 
-def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
+
+def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    full = T.StructType([*schema.fields, T.StructField("load_day", T.DateType()), T.StructField("kind", T.StringType())])
     try:
-        return spark.read.schema("delivery_id bigint, load_day date").parquet(path)
+        return spark.read.schema(full).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
@@ -27,29 +30,33 @@ def incremental_ingest(
     rows: DataFrame,
     manifest: DataFrame,
     target: str,
-    ledger: str,
     days: list[dt.date] | None = None,
 ) -> DataFrame:
     """Run one load per arrival day; each loads every delivery not yet in the ledger.
 
-    A day's lines are written as partition ``load_day=<day>`` of the target
-    with dynamic partition overwrite, then its deliveries are recorded in the
-    ledger the same way.  A run stopped anywhere is simply rerun: a day
-    already in the ledger is skipped, and a day whose lines were written but
-    not recorded is rewritten to identical content before it is recorded,
-    so no line is lost or loaded twice.
+    A day's lines and one ledger entry per delivery it loads are written by
+    a single job into partitions ``load_day=<day>/kind=line`` and
+    ``kind=ledger`` of ``target`` (dynamic partition overwrite), so a
+    delivery's lines and its ledger entry commit together.  A stopped run is
+    simply run again: days already in the ledger are skipped, and a day that
+    never committed is loaded in full.  Returns the loaded lines with their
+    ``delivery_id``.
     """
+    line_schema = T.StructType([*rows.schema.fields, T.StructField("delivery_id", T.LongType())])
     if days is None:
         days = sorted(r["d"] for r in manifest.select(arrival_date("arrived_at").alias("d")).distinct().collect())
-    recorded = _ledger(spark, ledger)
-    done = set() if recorded is None else {r["load_day"] for r in recorded.select("load_day").distinct().collect()}
+    written = _written(spark, target, line_schema)
+    done = set()
+    if written is not None:
+        done = {r["load_day"] for r in written.filter(F.col("kind") == LEDGER).select("load_day").distinct().collect()}
     for day in days:
         if day in done:
             continue
         pending = manifest.filter(arrival_date("arrived_at") <= F.lit(day))
-        recorded = _ledger(spark, ledger)
-        if recorded is not None:
-            pending = pending.join(recorded.select("delivery_id"), "delivery_id", "left_anti")
+        written = _written(spark, target, line_schema)
+        if written is not None:
+            loaded = written.filter(F.col("kind") == LEDGER).select("delivery_id")
+            pending = pending.join(loaded, "delivery_id", "left_anti")
         pending = pending.select("delivery_id", "file_name", "arrived_at")
         # A delivery's lines carry its arrival time, so only that time range of
         # the landed rows is read; Parquet statistics skip everything else.
@@ -57,10 +64,13 @@ def incremental_ingest(
         if span["lo"] is None:
             continue
         window = rows.filter((F.col("ingested_at") >= ntz(span["lo"])) & (F.col("ingested_at") <= ntz(span["hi"])))
-        lines = delivery_lines(window, pending, ["delivery_id"]).withColumn("load_day", F.lit(day))
-        write_parquet(lines, target, partition_by=["load_day"], mode="overwrite", dynamic=True)
-        marks = pending.select("delivery_id", F.lit(day).alias("load_day"))
-        write_parquet(marks, ledger, partition_by=["load_day"], mode="overwrite", dynamic=True)
-    schema = T.StructType([*rows.schema.fields, T.StructField("delivery_id", T.LongType())])
-    written = T.StructType([*schema.fields, T.StructField("load_day", T.DateType())])
-    return spark.read.schema(written).parquet(target).select(*schema.fieldNames())
+        lines = delivery_lines(window, pending, ["delivery_id"]).withColumn("kind", F.lit(LINE))
+        entries = pending.select("delivery_id", "file_name", F.col("arrived_at").alias("ingested_at")).withColumn(
+            "kind", F.lit(LEDGER)
+        )
+        batch = lines.unionByName(entries, allowMissingColumns=True).withColumn("load_day", F.lit(day))
+        write_parquet(batch, target, partition_by=["load_day", "kind"], mode="overwrite", dynamic=True)
+    final = _written(spark, target, line_schema)
+    if final is None:
+        return spark.createDataFrame([], line_schema)
+    return final.filter(F.col("kind") == LINE).select(*line_schema.fieldNames())

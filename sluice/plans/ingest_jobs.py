@@ -236,9 +236,7 @@ def incremental_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = new_run_dir(spark, "incremental_file_ingest")
     manifest = table(spark, tables_dir, "landed_files")
-    return incremental_ingest(
-        spark, table(spark, tables_dir, "landed_rows"), manifest, f"{out}/target", f"{out}/ledger"
-    )
+    return incremental_ingest(spark, table(spark, tables_dir, "landed_rows"), manifest, f"{out}/target")
 
 
 # ---------------------------------------------------------------------------

@@ -128,3 +128,30 @@ def test_named_files_are_read_in_one_scan(spark, tmp_path):
         read_named_files(spark, str(tmp_path), ["../a.csv"])
     with pytest.raises(Exception):
         read_named_files(spark, str(tmp_path), ["missing.csv"]).collect()
+
+
+def test_incremental_ingest_restarts_without_loss_or_repeats(spark):
+    from sluice.operators.incremental import incremental_ingest
+    from sluice.session import new_run_dir
+
+    t = dt.datetime
+    manifest = spark.createDataFrame(
+        [(1, "a.csv", t(2024, 4, 1, 9)), (2, "b.csv", t(2024, 4, 2, 9)), (3, "a.csv", t(2024, 4, 3, 9)),
+         (4, "empty.csv", t(2024, 4, 3, 10))],
+        "delivery_id bigint, file_name string, arrived_at timestamp_ntz",
+    )
+    rows = spark.createDataFrame(
+        [("a.csv", 1, t(2024, 4, 1, 9)), ("a.csv", 1, t(2024, 4, 1, 9)), ("b.csv", 1, t(2024, 4, 2, 9)),
+         ("a.csv", 1, t(2024, 4, 3, 9)), ("orphan.csv", 1, t(2024, 4, 2, 9))],
+        "file_name string, line_no int, ingested_at timestamp_ntz",
+    )
+    days = [dt.date(2024, 4, d) for d in (1, 2, 3)]
+    whole = incremental_ingest(spark, rows, manifest, new_run_dir(spark, "test-incr-a"), days)
+    target = new_run_dir(spark, "test-incr-b")
+    incremental_ingest(spark, rows, manifest, target, days[:1])        # a run that stops after day one
+    resumed = incremental_ingest(spark, rows, manifest, target, days)  # and its restart
+    again = incremental_ingest(spark, rows, manifest, target, days)    # a rerun adds nothing
+    want = [("a.csv", 1, t(2024, 4, 1, 9), 1), ("a.csv", 1, t(2024, 4, 1, 9), 1),
+            ("a.csv", 1, t(2024, 4, 3, 9), 3), ("b.csv", 1, t(2024, 4, 2, 9), 2)]
+    for df in (whole, resumed, again):
+        assert sorted(map(tuple, df.collect())) == want
