@@ -50,7 +50,15 @@ def with_dense_key(
     ensure_checkpoint_dir(df.sparkSession)
     order = _order(order_by)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Rows equal in the order (exact copies) are split by the task that read
+    # them, so a large group of copies does not fall into one range.
+    tie = "_sluice_tie"
+    ranged = (
+        df.withColumn(tie, F.spark_partition_id())
+        .repartitionByRange(n, *order, F.col(tie))
+        .sortWithinPartitions(*order, F.col(tie))
+        .drop(tie)
+    )
     mid = "_sluice_mid"
     stable = ranged.withColumn(mid, F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col(mid), _LOCAL_BITS)
