@@ -8,12 +8,10 @@ from sluice.sources.readers import (
     read_snapshot,
     read_source,
     read_table,
-    read_tables,
 )
 from sluice.sources.writers import (
     UpdatableTable,
     append_table,
-    create_or_replace_external_table,
     replace_table,
     write_jdbc,
     write_parquet,
@@ -24,7 +22,6 @@ __all__ = [
     "BucketCredentials",
     "UpdatableTable",
     "append_table",
-    "create_or_replace_external_table",
     "credential_options",
     "read_bucket",
     "read_csv",
@@ -32,7 +29,6 @@ __all__ = [
     "read_snapshot",
     "read_source",
     "read_table",
-    "read_tables",
     "replace_table",
     "write_jdbc",
     "write_parquet",

@@ -85,11 +85,6 @@ def read_source(spark: SparkSession, source, credentials: BucketCredentials | No
     return read_bucket(spark, source.location, source.format, credentials, source.options)
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Tables stored as ``<folder>/<name>.parquet``."""
-    return [spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in names]
-
-
 def file_name_column() -> F.Column:
     """Base name of the file each row was read from.
 

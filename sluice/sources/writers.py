@@ -112,18 +112,6 @@ def append_table(
     writer.saveAsTable(name)
 
 
-def create_or_replace_external_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` and register it as catalog table ``name``."""
-    df.write.mode("overwrite").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-
-
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location")
-    return rows.first()["data_type"]
-
-
 def replace_table(spark: SparkSession, name: str, df: DataFrame, stage_root: str) -> str:
     """Replace an unpartitioned catalog table with a result derived from it.
 
