@@ -34,6 +34,7 @@ from sluice.plans.spec import PipelineSpec, SpecError, check_spec, load_document
 from sluice.plans.tables import (
     LANDED_COLUMNS,
     LANDING_SPECS,
+    ORDERS_SPEC,
     REQUIRED_RULES,
     SAMPLE_SPEC,
     SPEC_DIR,
@@ -520,3 +521,27 @@ def spec_reject_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
             (F.col("violations") >= DRIFT_MIN_LINES) & (share > F.lit(DRIFT_FACTOR) * prior), F.lit(False)
         ).alias("drifting"),
     )
+
+
+LARGE_FINISHED_ORDERS_SQL = """
+SELECT 'large_finished_orders' AS pipeline_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE NOT (o_orderpriority IS NOT NULL AND o_totalprice IS NOT NULL
+                                   AND o_totalprice BETWEEN 0 AND 400000)) AS rows_rejected,
+       count(*) FILTER (WHERE o_orderpriority IS NOT NULL AND o_totalprice IS NOT NULL
+                          AND o_totalprice BETWEEN 0 AND 400000
+                          AND NOT (o_orderstatus = 'F' AND o_totalprice > 100000)) AS rows_filtered,
+       count(*) FILTER (WHERE o_orderpriority IS NOT NULL AND o_totalprice BETWEEN 0 AND 400000
+                          AND o_orderstatus = 'F' AND o_totalprice > 100000) AS rows_written
+FROM orders"""
+
+
+def large_finished_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row accounting of the packaged orders spec: finished orders above 100,000, by priority.
+
+    The same engine on a second source, with a numeric range on a double
+    column; the written target is partitioned by order priority.
+    """
+    out = new_run_dir(spark, "large_finished_orders")
+    counts = run_pipeline(spark, load_spec(ORDERS_SPEC, _variables(tables_dir, out)))
+    return spark.createDataFrame([counts.as_row()], "pipeline_name string, rows_read bigint, "
+                                 "rows_rejected bigint, rows_filtered bigint, rows_written bigint")

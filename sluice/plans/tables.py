@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 SPEC_DIR = os.path.join(os.path.dirname(__file__), "specs")
 LANDING_SPECS = os.path.join(SPEC_DIR, "landing")
 SAMPLE_SPEC = os.path.join(LANDING_SPECS, "sample_pipeline.json")
+ORDERS_SPEC = os.path.join(SPEC_DIR, "orders", "large_finished_orders.json")
 VALIDATE_RULES = os.path.join(SPEC_DIR, "validate.yaml")
 REQUIRED_RULES = os.path.join(SPEC_DIR, "required.yaml")
 
