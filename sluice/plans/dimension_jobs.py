@@ -74,8 +74,9 @@ st AS (
   FROM src s)"""
 _KEPT_HISTORY = """
 SELECT v.id, v.column_to_check, v.effective_date,
-       CASE WHEN v.current_flag AND st.change = 'changed' THEN DATE '2024-04-01' ELSE v.expiry_date END,
-       CASE WHEN v.current_flag AND st.change = 'changed' THEN false ELSE v.current_flag END
+       CASE WHEN v.current_flag AND st.change = 'changed' THEN DATE '2024-04-01' ELSE v.expiry_date END
+         AS expiry_date,
+       CASE WHEN v.current_flag AND st.change = 'changed' THEN false ELSE v.current_flag END AS current_flag
 FROM dim_versions v LEFT JOIN st ON v.id = st.id"""
 
 SCD_DETECT_CHANGES_SQL = f"{_STATUS} SELECT id, column_to_check, change FROM st WHERE change <> 'unchanged'"
@@ -100,9 +101,9 @@ WHERE change = 'changed' OR (change = 'new' AND column_to_check IS NOT NULL)"""
 MERGE_CONDITIONAL_SQL = f"""WITH {_SRC}
 SELECT v.id, v.column_to_check, v.effective_date,
        CASE WHEN v.current_flag AND v.column_to_check <> s.column_to_check THEN DATE '2024-04-01'
-            ELSE v.expiry_date END,
+            ELSE v.expiry_date END AS expiry_date,
        CASE WHEN v.current_flag AND v.column_to_check <> s.column_to_check THEN false
-            ELSE v.current_flag END
+            ELSE v.current_flag END AS current_flag
 FROM dim_versions v LEFT JOIN src s ON v.id = s.id
 UNION ALL
 SELECT s.id, s.column_to_check, DATE '2024-04-01', CAST(NULL AS DATE), true FROM src s
@@ -191,8 +192,9 @@ opens AS (SELECT *, lead(batch_date) OVER (PARTITION BY id ORDER BY batch_date)
           FROM st WHERE change IN ('new', 'changed')),
 first_change AS (SELECT id, min(batch_date) AS closed_on FROM st WHERE change = 'changed' GROUP BY id)
 SELECT v.id, v.column_to_check, v.effective_date,
-       CASE WHEN v.current_flag AND f.closed_on IS NOT NULL THEN f.closed_on ELSE v.expiry_date END,
-       CASE WHEN v.current_flag AND f.closed_on IS NOT NULL THEN false ELSE v.current_flag END
+       CASE WHEN v.current_flag AND f.closed_on IS NOT NULL THEN f.closed_on ELSE v.expiry_date END
+         AS expiry_date,
+       CASE WHEN v.current_flag AND f.closed_on IS NOT NULL THEN false ELSE v.current_flag END AS current_flag
 FROM dim_versions v LEFT JOIN first_change f ON v.id = f.id
 UNION ALL
 SELECT id, column_to_check, batch_date, nxt, nxt IS NULL FROM opens"""

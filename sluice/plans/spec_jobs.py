@@ -529,7 +529,7 @@ SELECT 'large_finished_orders' AS pipeline_name, count(*) AS rows_read,
                                    AND o_totalprice BETWEEN 0 AND 400000)) AS rows_rejected,
        count(*) FILTER (WHERE o_orderpriority IS NOT NULL AND o_totalprice IS NOT NULL
                           AND o_totalprice BETWEEN 0 AND 400000
-                          AND NOT (o_orderstatus = 'F' AND o_totalprice > 100000)) AS rows_filtered,
+                          AND NOT coalesce(o_orderstatus = 'F' AND o_totalprice > 100000, false)) AS rows_filtered,
        count(*) FILTER (WHERE o_orderpriority IS NOT NULL AND o_totalprice BETWEEN 0 AND 400000
                           AND o_orderstatus = 'F' AND o_totalprice > 100000) AS rows_written
 FROM orders"""

@@ -49,12 +49,12 @@ def rows_of_sql(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
 
 
-def assert_same(df, con, sql: str, columns: list[str] | None = None) -> int:
-    """Assert equal multisets; returns the row count."""
+def assert_same(df, con, sql: str) -> int:
+    """Assert equal column names and equal multisets of rows; returns the row count."""
+    names = [c[0] for c in con.execute(f"DESCRIBE {sql}").fetchall()]
+    assert df.columns == names, (df.columns, names)
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
-    if columns is not None:
-        assert df.columns == columns, (df.columns, columns)
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
