@@ -198,3 +198,54 @@ def test_replay_loop_resumes_and_matches_one_pass(spark):
     one_pass = replayed_dimension(start, batch_statuses(start, feed, "batch_date", ["extracted_at"]), "batch_date")
     assert sorted(map(tuple, looped.collect()), key=str) == sorted(map(tuple, one_pass.collect()), key=str)
     assert UpdatableTable(spark, folder + "/dimension").latest_version() == 4
+
+
+def _py_merge(target, source, as_of):
+    """The expire-or-insert MERGE in plain Python, statement by statement."""
+    src = dict(source)
+    out = []
+    for i, v, eff, exp, cur in target:
+        s = src.get(i, "<absent>")
+        if i in src and cur and v is not None and s is not None and v != s:
+            out.append((i, v, eff, as_of, False))
+        else:
+            out.append((i, v, eff, exp, cur))
+    known = {r[0] for r in target}
+    out += [(i, v, as_of, None, True) for i, v in source if i not in known and v is not None]
+    return sorted(out, key=str)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    target=st.lists(st.tuples(st.integers(1, 5), values, st.booleans()), max_size=8),
+    source=st.lists(st.tuples(st.integers(1, 7), values), max_size=6, unique_by=lambda x: x[0]),
+)
+def test_merge_matches_plain_python(spark, target, source):
+    rows = [(i, v, D(2024, 1, 1), None if cur else D(2024, 2, 1), cur) for i, v, cur in target]
+    got = merge_expire_or_insert(spark.createDataFrame(rows, DIM), spark.createDataFrame(source, SRC), AS_OF)
+    assert sorted(map(tuple, got.collect()), key=str) == _py_merge(rows, source, AS_OF)
+
+
+def _py_overlaps(rows):
+    far = D(9999, 12, 31)
+    hits = {}
+    for a in range(len(rows)):
+        for b in range(len(rows)):
+            ra, rb = rows[a], rows[b]
+            if a == b or ra[0] != rb[0]:
+                continue
+            ea, eb = ra[3] or far, rb[3] or far
+            if ra[2] < ea and rb[2] < eb and ra[2] < eb and rb[2] < ea:
+                hits.setdefault(ra[0], set()).add(a)
+    return {i: len(s) for i, s in hits.items()}
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 20), st.one_of(st.none(), st.integers(0, 25))),
+                max_size=10, unique=True))
+def test_overlap_detection_matches_pairwise_check(spark, spans):
+    rows = [(i, "v", D(2024, 1, 1) + dt.timedelta(days=s), None if e is None else D(2024, 1, 1) + dt.timedelta(days=e),
+             e is None) for i, s, e in spans]
+    got = {r["id"]: r["row_count"] for r in integrity_problems(spark.createDataFrame(rows, DIM)).collect()
+           if r["problem"] == "overlap"}
+    assert got == _py_overlaps(rows)
