@@ -169,16 +169,18 @@ def routed_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, f"{out}/routed", lines.schema)
 
 
-_PARSED = f"""WITH r AS (
-  SELECT run_id, dag_id, requested_at, conf,
-         coalesce(json_valid(conf) AND json_type(conf) = 'OBJECT', false) AS obj FROM run_requests),
+_PARSED = f"""WITH v AS (
+  SELECT run_id, dag_id, requested_at, CASE WHEN json_valid(conf) THEN conf END AS j FROM run_requests),
+r AS (
+  SELECT run_id, dag_id, requested_at,
+         CASE WHEN json_type(j) = 'OBJECT' THEN j END AS jo,
+         coalesce(json_type(j) = 'OBJECT', false) AS obj FROM v),
 n AS (
   SELECT *,
-         CASE WHEN obj THEN coalesce(json_extract_string(conf, '$.filename'),
-                                     json_extract_string(conf, '$.file_name')) END AS one,
-         CASE WHEN obj AND json_type(conf, '$.filenames') = 'ARRAY'
-              THEN CAST(json_extract(conf, '$.filenames') AS VARCHAR[]) END AS many,
-         CASE WHEN obj THEN json_extract_string(conf, '$.effective_date') END AS eff_text
+         coalesce(json_extract_string(jo, '$.filename'), json_extract_string(jo, '$.file_name')) AS one,
+         CASE WHEN json_type(jo, '$.filenames') = 'ARRAY'
+              THEN CAST(json_extract(jo, '$.filenames') AS VARCHAR[]) END AS many,
+         json_extract_string(jo, '$.effective_date') AS eff_text
   FROM r),
 l AS (
   SELECT *, CASE WHEN NOT obj THEN NULL WHEN one IS NOT NULL THEN [one]
