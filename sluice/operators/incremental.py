@@ -10,19 +10,15 @@ from pyspark.sql import types as T
 
 from sluice.functions.text import arrival_date, ntz
 from sluice.operators.ingest import delivery_lines
-from sluice.sources.writers import write_parquet
+from sluice.sources.writers import ensure_table, write_parquet
 
 LINE, LEDGER = "line", "ledger"
 
 
-def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     full = T.StructType([*schema.fields, T.StructField("load_day", T.DateType()), T.StructField("kind", T.StringType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
+    ensure_table(spark, path, full, ["load_day", "kind"])
+    return spark.read.schema(full).parquet(path)
 
 
 def incremental_ingest(
@@ -46,17 +42,13 @@ def incremental_ingest(
     if days is None:
         days = sorted(r["d"] for r in manifest.select(arrival_date("arrived_at").alias("d")).distinct().collect())
     written = _written(spark, target, line_schema)
-    done = set()
-    if written is not None:
-        done = {r["load_day"] for r in written.filter(F.col("kind") == LEDGER).select("load_day").distinct().collect()}
+    done = {r["load_day"] for r in written.filter(F.col("kind") == LEDGER).select("load_day").distinct().collect()}
     for day in days:
         if day in done:
             continue
         pending = manifest.filter(arrival_date("arrived_at") <= F.lit(day))
-        written = _written(spark, target, line_schema)
-        if written is not None:
-            loaded = written.filter(F.col("kind") == LEDGER).select("delivery_id")
-            pending = pending.join(loaded, "delivery_id", "left_anti")
+        loaded = _written(spark, target, line_schema).filter(F.col("kind") == LEDGER).select("delivery_id")
+        pending = pending.join(loaded, "delivery_id", "left_anti")
         pending = pending.select("delivery_id", "file_name", "arrived_at")
         # A delivery's lines carry its arrival time, so only that time range of
         # the landed rows is read; Parquet statistics skip everything else.
@@ -71,6 +63,4 @@ def incremental_ingest(
         batch = lines.unionByName(entries, allowMissingColumns=True).withColumn("load_day", F.lit(day))
         write_parquet(batch, target, partition_by=["load_day", "kind"], mode="overwrite", dynamic=True)
     final = _written(spark, target, line_schema)
-    if final is None:
-        return spark.createDataFrame([], line_schema)
     return final.filter(F.col("kind") == LINE).select(*line_schema.fieldNames())

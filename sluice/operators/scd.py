@@ -21,9 +21,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
 
+# Ledger of the change batches applied one by one, and the snapshot each produced.
+BATCH_LEDGER_SCHEMA = T.StructType(
+    [T.StructField("batch_date", T.DateType()), T.StructField("snapshot", T.IntegerType())]
+)
+
 
 @dataclass(frozen=True)
 class Dimension:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.rules import Rule, violation
 from sluice.operators.scd import (
+    BATCH_LEDGER_SCHEMA,
     DEFAULT,
     apply_scd2,
     as_of_view,
@@ -31,7 +32,7 @@ from sluice.operators.scd import (
 )
 from sluice.plans.tables import table, table_path
 from sluice.session import new_run_dir
-from sluice.sources.writers import UpdatableTable, replace_table
+from sluice.sources.writers import UpdatableTable, ensure_table, replace_table
 
 # Batch loaded by the single-batch jobs, and the day it is applied as of.
 BATCH_DATE = dt.date(2024, 4, 1)
@@ -40,7 +41,6 @@ VIEW_DAY = dt.date(2024, 1, 1)
 # Account segments a change batch may carry.
 SEGMENTS = ("retail", "wholesale", "public", "partner", "internal", "reseller")
 
-DIM_SCHEMA = "id bigint, column_to_check string, effective_date date, expiry_date date, current_flag boolean"
 
 
 def batch_source(feed: DataFrame, batch_date) -> DataFrame:
@@ -248,9 +248,10 @@ def scd2_join_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _bootstrap(spark: SparkSession, tables_dir: str, path: str) -> UpdatableTable:
-    t = UpdatableTable(spark, path)
+    start = table(spark, tables_dir, "dim_versions")
+    t = UpdatableTable(spark, path, start.schema)
     if t.latest_version() is None:
-        t.commit(table(spark, tables_dir, "dim_versions"))
+        t.commit(start)
     return t
 
 
@@ -309,23 +310,19 @@ def scd2_replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_batches(spark: SparkSession, start: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Replay a change feed batch by batch into an updatable table under ``folder``."""
-    dim = UpdatableTable(spark, f"{folder}/dimension")
+    dim = UpdatableTable(spark, f"{folder}/dimension", start.schema)
     ledger = f"{folder}/applied_batches"
     if dim.latest_version() is None:
         dim.commit(start)
-    try:
-        applied = {r["batch_date"] for r in spark.read.parquet(ledger).select("batch_date").collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        applied = set()
+    ensure_table(spark, ledger, BATCH_LEDGER_SCHEMA)
+    applied = {r["batch_date"] for r in spark.read.schema(BATCH_LEDGER_SCHEMA).parquet(ledger).collect()}
     batches = sorted(r["batch_date"] for r in feed.select("batch_date").distinct().collect())
     for day in batches:
         if day in applied:
             continue
         source = batch_source(feed, day)
         version = dim.commit(apply_scd2(dim.read(), source, day))
-        spark.createDataFrame([(day, version)], "batch_date date, snapshot int").write.mode("append").parquet(ledger)
+        spark.createDataFrame([(day, version)], BATCH_LEDGER_SCHEMA).write.mode("append").parquet(ledger)
     return dim.read()
 
 
@@ -369,7 +366,7 @@ def upsert_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = latest_per_key(
         versions.filter(F.col("current_flag")), ["id"], ["effective_date"], ["column_to_check"]
     ).withColumn("last_batch", F.lit(None).cast("date"))
-    state = UpdatableTable(spark, f"{out}/latest_values")
+    state = UpdatableTable(spark, f"{out}/latest_values", start.schema)
     state.commit(start)
     winners = latest_per_key(
         table(spark, tables_dir, "dim_updates"),

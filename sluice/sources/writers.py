@@ -130,6 +130,25 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, stage_root: str
 _SNAPSHOT = re.compile(r"/snapshot=([0-9]+)/")
 
 
+def ensure_table(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    partition_by: Sequence[str] = (),
+    format: str = "parquet",
+) -> None:
+    """Create an empty table at ``path`` unless something is already there.
+
+    A write in ``ignore`` mode does nothing when the path exists, so later
+    reads with ``schema`` always find a table and never have to probe for
+    one.
+    """
+    writer = spark.createDataFrame([], schema).write.format(format).mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(normalize_uri(path))
+
+
 class UpdatableTable:
     """A table at a path that is updated by committing whole snapshots.
 
@@ -138,27 +157,34 @@ class UpdatableTable:
     that fails never commits its partition, so readers keep seeing the
     previous state.  Readers prune to one snapshot by partition filter.
     Old snapshots stay for audit until a retention job removes them.
+
+    With a ``schema`` the table is created empty on first use; without one
+    it must already exist and its schema is read from its files.
     """
 
     column = "snapshot"
 
-    def __init__(self, spark: SparkSession, path: str, format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None, format: str = "parquet"):
         self.spark = spark
         self.path = normalize_uri(path)
+        self.schema = schema
         self.format = format
+        self._ready = False
+
+    def _stored(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(self.column, T.IntegerType())])
 
     def _all(self) -> DataFrame:
-        return self.spark.read.format(self.format).load(self.path)
+        if self.schema is None:
+            return self.spark.read.format(self.format).load(self.path)
+        if not self._ready:
+            ensure_table(self.spark, self.path, self._stored(), [self.column], self.format)
+            self._ready = True
+        return self.spark.read.format(self.format).schema(self._stored()).load(self.path)
 
     def latest_version(self) -> int | None:
         """Highest committed snapshot, found by listing files (no Spark job)."""
-        try:
-            files = self._all().inputFiles()
-        except Exception as exc:  # no table yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        versions = [int(m.group(1)) for f in files if (m := _SNAPSHOT.search(f))]
+        versions = [int(m.group(1)) for f in self._all().inputFiles() if (m := _SNAPSHOT.search(f))]
         return max(versions) if versions else None
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -169,10 +195,13 @@ class UpdatableTable:
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next snapshot and return its number."""
+        if self.schema is None:
+            self.schema = df.schema
         current = self.latest_version()
         nxt = 1 if current is None else current + 1
         (
-            df.withColumn(self.column, F.lit(nxt))
+            df.select(*self.schema.fieldNames())
+            .withColumn(self.column, F.lit(nxt))
             .write.format(self.format)
             .mode("append")
             .partitionBy(self.column)
@@ -213,12 +242,8 @@ class LakeTable:
         self.path = normalize_uri(path)
 
     def existing(self, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        ensure_table(self.spark, self.path, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path)

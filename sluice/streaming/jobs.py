@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.text import arrival_date, ntz
 from sluice.operators.rules import RuleSet, violation
-from sluice.operators.scd import apply_scd2, latest_per_key
+from sluice.operators.scd import BATCH_LEDGER_SCHEMA, apply_scd2, latest_per_key
 from sluice.plans.pipeline import plan_pipeline
 from sluice.plans.spec import PipelineSpec
-from sluice.sources.writers import UpdatableTable, read_back
+from sluice.sources.writers import UpdatableTable, ensure_table, read_back
 
 
 def _await(queries: list[StreamingQuery]) -> None:
@@ -107,7 +107,10 @@ class _SnapshotAggregate(_Stream):
 
     @property
     def table(self) -> UpdatableTable:
-        return UpdatableTable(self.spark, f"{self.out}/{self.name}")
+        if getattr(self, "_table", None) is None:
+            schema = self.aggregate(self.source()).schema
+            self._table = UpdatableTable(self.spark, f"{self.out}/{self.name}", schema)
+        return self._table
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -204,13 +207,10 @@ class DailyCountsStream(_SnapshotAggregate):
         ready = state.filter(
             F.col("date_column").isNotNull() & (F.col("row_count") > 0) & (self._deadline() <= ntz(clock))
         ).select("date_column", "row_count")
-        try:
-            done = self.spark.read.schema("date_column date, row_count bigint").parquet(self.final_days)
-            ready = ready.join(done.select("date_column"), "date_column", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-        ready.write.mode("append").parquet(self.final_days)
+        schema = ready.schema
+        ensure_table(self.spark, self.final_days, schema)
+        done = self.spark.read.schema(schema).parquet(self.final_days).select("date_column")
+        ready.join(done, "date_column", "left_anti").write.mode("append").parquet(self.final_days)
 
     def result(self) -> DataFrame:
         counted = F.col("date_column").isNotNull() & (F.col("row_count") > 0)
@@ -233,19 +233,17 @@ class Scd2BatchStream(_Stream):
 
     @property
     def dimension(self) -> UpdatableTable:
-        return UpdatableTable(self.spark, f"{self.out}/dimension")
+        if getattr(self, "_dimension", None) is None:
+            self._dimension = UpdatableTable(self.spark, f"{self.out}/dimension", self.start_dimension.schema)
+        return self._dimension
 
     @property
     def ledger(self) -> str:
         return f"{self.out}/applied_batches"
 
     def _applied(self) -> set:
-        try:
-            return {r["batch_date"] for r in self.spark.read.parquet(self.ledger).select("batch_date").collect()}
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return set()
+        ensure_table(self.spark, self.ledger, BATCH_LEDGER_SCHEMA)
+        return {r["batch_date"] for r in self.spark.read.schema(BATCH_LEDGER_SCHEMA).parquet(self.ledger).collect()}
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         dim = self.dimension
@@ -260,9 +258,7 @@ class Scd2BatchStream(_Stream):
                 batch.filter(F.col("batch_date") == F.lit(day)), ["id"], ["extracted_at"], ["column_to_check"]
             )
             version = dim.commit(apply_scd2(dim.read(), source, day))
-            self.spark.createDataFrame([(day, version)], "batch_date date, snapshot int").write.mode(
-                "append"
-            ).parquet(self.ledger)
+            self.spark.createDataFrame([(day, version)], BATCH_LEDGER_SCHEMA).write.mode("append").parquet(self.ledger)
 
     def start(self) -> list[StreamingQuery]:
         q = (

@@ -112,7 +112,7 @@ def test_catalog_load_replaces_only_when_complete(spark, f1):
 
 def test_updatable_table_keeps_last_good_snapshot(spark, f1):
     target, _ = f1
-    table = UpdatableTable(spark, new_run_dir(spark, "test-snapshots") + "/dim")
+    table = UpdatableTable(spark, new_run_dir(spark, "test-snapshots") + "/dim", target.schema)
     assert table.latest_version() is None
     assert table.commit(target) == 1
     with pytest.raises(Exception):
@@ -197,7 +197,7 @@ def test_replay_loop_resumes_and_matches_one_pass(spark):
     looped = replay_batches(spark, start, feed, folder)
     one_pass = replayed_dimension(start, batch_statuses(start, feed, "batch_date", ["extracted_at"]), "batch_date")
     assert sorted(map(tuple, looped.collect()), key=str) == sorted(map(tuple, one_pass.collect()), key=str)
-    assert UpdatableTable(spark, folder + "/dimension").latest_version() == 4
+    assert UpdatableTable(spark, folder + "/dimension", start.schema).latest_version() == 4
 
 
 def _py_merge(target, source, as_of):
