@@ -84,6 +84,17 @@ def check_source(source: DataFrame, keys: Sequence[str]) -> None:
         raise SourceError("the source has more than one row for some key")
 
 
+def check_as_of(target: DataFrame, source: DataFrame, as_of, dim: Dimension = DEFAULT) -> None:
+    """Raise when a load on ``as_of`` could close a current version that starts after it.
+
+    Such a version would be left with an expiry before its start.  One
+    semi join of the late-starting current rows with the batch's keys.
+    """
+    late = target.filter(F.col(dim.current) & (F.col(dim.effective) > F.lit(as_of).cast("date")))
+    if late.join(source.select(*dim.keys), list(dim.keys), "left_semi").limit(1).count():
+        raise SourceError(f"a current version of a key in the batch starts after {as_of}")
+
+
 def _differs(a: Column, b: Column, null_safe: bool) -> Column:
     if null_safe:
         return ~a.eqNullSafe(b)

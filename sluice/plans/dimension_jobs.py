@@ -20,6 +20,7 @@ from sluice.operators.scd import (
     apply_scd2,
     as_of_view,
     batch_statuses,
+    check_as_of,
     check_source,
     detect_changes,
     expired_versions,
@@ -234,6 +235,7 @@ def _register_dimension(spark: SparkSession, tables_dir: str, out: str) -> str:
 def load_scd2_table(spark: SparkSession, name: str, source: DataFrame, as_of, stage_root: str) -> DataFrame:
     """Type 2 load of a catalog dimension table, replacing it once the result is complete."""
     check_source(source, DEFAULT.keys)
+    check_as_of(spark.table(name), source, as_of)
     result = apply_scd2(spark.table(name), source, as_of)
     replace_table(spark, name, result, stage_root)
     return spark.table(name)
@@ -264,6 +266,7 @@ def scd2_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     dim = _bootstrap(spark, tables_dir, f"{out}/dimension")
     source = batch_source(table(spark, tables_dir, "dim_updates"), BATCH_DATE)
     check_source(source, DEFAULT.keys)
+    check_as_of(dim.read(), source, BATCH_DATE)
     dim.commit(apply_scd2(dim.read(), source, BATCH_DATE, skip_null_new=True))
     return dim.read()
 

@@ -85,6 +85,15 @@ def test_plain_merge_expires_but_never_reopens(spark, f1):
     assert {r["id"] for r in rows if r["effective_date"] == AS_OF} == {7}
 
 
+def test_load_refuses_to_close_a_version_before_it_starts(spark, f1):
+    from sluice.operators.scd import check_as_of
+
+    target, source = f1
+    check_as_of(target, source, AS_OF)
+    with pytest.raises(SourceError):
+        check_as_of(target, source, D(2023, 12, 31))
+
+
 def test_bad_batches_raise(spark):
     with pytest.raises(SourceError):
         check_source(spark.createDataFrame([(1, "a"), (1, "b")], SRC), ["id"])
