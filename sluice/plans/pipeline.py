@@ -10,6 +10,7 @@ broke, go to the quarantine in a second job when the spec names one.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -87,18 +88,31 @@ def run_pipeline(
     parts = list(spec.target.partition_by)
     kept = plan.kept.hint("rebalance", *parts) if parts else plan.kept
     kept = kept.observe(counted, F.count(F.lit(1)).alias("written"))
-    write_target(kept, spec.target, creds.get("target"), rebalance=False)
+    jobs = [lambda: write_target(kept, spec.target, creds.get("target"), rebalance=False)]
+    totals: dict[str, int] = {}
     if spec.rejects is not None and not spec.rejects.partition_by:
         seen = Observation(f"{spec.pipeline_name}_read")
         observed = src.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(plan.bad).alias("rejected"))
         rejected = observed.filter(plan.bad).withColumn("violations", violations_column(src, spec.rules))
-        write_target(rejected, spec.rejects, creds.get("rejects"))
-        read, bad = int(seen.get["read"]), int(seen.get["rejected"])
+        jobs.append(lambda: write_target(rejected, spec.rejects, creds.get("rejects")))
     else:
+        seen = None
         if spec.rejects is not None:
-            write_target(plan.rejected, spec.rejects, creds.get("rejects"))
-        row = src.agg(F.count(F.lit(1)).alias("read"), F.count_if(plan.bad).alias("rejected")).first()
-        read, bad = int(row["read"]), int(row["rejected"])
+            jobs.append(lambda: write_target(plan.rejected, spec.rejects, creds.get("rejects")))
+
+        def count_source() -> None:
+            row = src.agg(F.count(F.lit(1)).alias("read"), F.count_if(plan.bad).alias("rejected")).first()
+            totals.update(read=int(row["read"]), rejected=int(row["rejected"]))
+
+        jobs.append(count_source)
+    # The writes are independent jobs over the same source; submitted together
+    # they share the cluster instead of waiting for each other.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()
+    if seen is not None:
+        totals.update(read=int(seen.get["read"]), rejected=int(seen.get["rejected"]))
+    read, bad = totals["read"], totals["rejected"]
     written = int(counted.get["written"])
     return RunCounts(spec.pipeline_name, read, bad, read - bad - written, written)
 
