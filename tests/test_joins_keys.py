@@ -1,6 +1,8 @@
 """Joins, surrogate keys and linked writes on small hand-built rows."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import broadcast_if_small, hot_keys, salted_join, skew_safe_join
@@ -167,3 +169,22 @@ def test_bucket_keys_stay_out_of_plans(spark, tmp_path):
     df = spark.read.format("parquet").options(**opts).load(path)
     text = plan_text(spark, df)
     assert "made-up-secret" not in text and "AKIA-MADE-UP" not in text
+
+
+keys = st.one_of(st.none(), st.sampled_from(["h", "k1", "k2", "k3"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    big=st.lists(st.tuples(keys, st.integers(0, 3)), max_size=30),
+    small=st.lists(st.tuples(keys, st.sampled_from(["x", "y"])), max_size=6),
+    hot=st.lists(st.sampled_from(["h", "k1", "zz"]), unique=True, max_size=2),
+    buckets=st.integers(1, 5),
+    how=st.sampled_from(["inner", "left"]),
+)
+def test_salted_join_equals_plain_join_always(spark, big, small, hot, buckets, how):
+    b = spark.createDataFrame(big, "k string, v int").repartition(3)
+    s = spark.createDataFrame(small, "sk string, s string")
+    salted = salted_join(b, s, [F.col("k")], ["sk"], how, [(h,) for h in hot], buckets=buckets)
+    plain = b.join(s, b["k"] == s["sk"], how)
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
