@@ -241,3 +241,13 @@ def test_allowed_values_compare_the_declared_type(spark):
     assert counts == {"v:data_type": 1, "v:valid_values": 1}
     with pytest.raises(RuleError):
         count_violations(df, rules_from_business_map({"v": {"data_type": "integer", "valid_values": ["1"]}}))
+
+
+def test_command_line_runs_a_spec(spark, f3_source, tmp_path, capsys):
+    from sluice.__main__ import main
+
+    out = new_run_dir(spark, "test-cli")
+    (tmp_path / "s.json").write_text(json.dumps(_spec_doc("${src}", "${out}/t")))
+    main([str(tmp_path / "s.json"), "--var", f"src={f3_source}", "--var", f"out={out}"])
+    line = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert (line["rows_read"], line["rows_rejected"], line["rows_filtered"], line["rows_written"]) == (8, 4, 2, 2)
