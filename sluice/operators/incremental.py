@@ -16,7 +16,9 @@ LINE, LEDGER = "line", "ledger"
 
 
 def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField("load_day", T.DateType()), T.StructField("kind", T.StringType())])
+    full = T.StructType(
+        [*schema.fields, T.StructField("load_day", T.DateType()), T.StructField("kind", T.StringType())]
+    )
     ensure_table(spark, path, full, ["load_day", "kind"])
     return spark.read.schema(full).parquet(path)
 

@@ -71,8 +71,9 @@ def ingest_files(rows: DataFrame, manifest: DataFrame, names: Sequence[str]) ->
     """
     names = check_file_names(names)
     if not names:
-        return rows.limit(0).join(manifest.select("delivery_id").limit(0), F.lit(False), "left")
-    present = {r["file_name"] for r in manifest.filter(F.col("file_name").isin(names)).select("file_name").distinct().collect()}
+        return rows.limit(0)
+    listed = manifest.filter(F.col("file_name").isin(names)).select("file_name").distinct()
+    present = {r["file_name"] for r in listed.collect()}
     missing = sorted(set(names) - present)
     if missing:
         raise FileNotFoundError(f"files not in the manifest: {missing}")

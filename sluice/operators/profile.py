@@ -25,13 +25,18 @@ def approx_distinct_by(df: DataFrame, group: Sequence, column: str, name: str) -
     return df.groupBy(*group).agg(F.approx_count_distinct(column, DISTINCT_RSD).alias(name))
 
 
-def approx_quantiles_by(df: DataFrame, group: Sequence, value, fractions: Sequence[float], names: Sequence[str]) -> DataFrame:
+def approx_quantiles_by(
+    df: DataFrame, group: Sequence, value, fractions: Sequence[float], names: Sequence[str]
+) -> DataFrame:
     q = F.percentile_approx(value, list(fractions), QUANTILE_ACCURACY)
     return (
         df.filter(value.isNotNull() if not isinstance(value, str) else F.col(value).isNotNull())
         .groupBy(*group)
         .agg(q.alias("_q"))
-        .select(*[F.col(g) if isinstance(g, str) else g for g in group], *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+        .select(
+            *[F.col(g) if isinstance(g, str) else g for g in group],
+            *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
+        )
     )
 
 

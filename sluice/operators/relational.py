@@ -22,7 +22,9 @@ def apply_filters(df: DataFrame, filters: Sequence[str | Column]) -> DataFrame:
     return df
 
 
-def project(df: DataFrame, columns: Sequence[str | Column], constants: Mapping[str, Column] | None = None) -> DataFrame:
+def project(
+    df: DataFrame, columns: Sequence[str | Column], constants: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Keep the given columns and add named constant (or computed) columns."""
     out = df.select(*columns)
     return out.withColumns(dict(constants)) if constants else out

@@ -135,7 +135,9 @@ def change_status(
     )
 
 
-def detect_changes(target: DataFrame, source: DataFrame, dim: Dimension = DEFAULT, null_safe: bool = True) -> DataFrame:
+def detect_changes(
+    target: DataFrame, source: DataFrame, dim: Dimension = DEFAULT, null_safe: bool = True
+) -> DataFrame:
     """Source rows whose key is new or whose tracked value changed, with ``change``."""
     return change_status(target, source, dim, null_safe).filter(F.col("change") != UNCHANGED).select(
         *dim.keys, *dim.tracked, "change"
@@ -158,7 +160,9 @@ def _opened(status: DataFrame, as_of, dim: Dimension, skip_null_new: bool) -> Da
     )
 
 
-def new_versions(target: DataFrame, source: DataFrame, as_of, dim: Dimension = DEFAULT, null_safe: bool = True) -> DataFrame:
+def new_versions(
+    target: DataFrame, source: DataFrame, as_of, dim: Dimension = DEFAULT, null_safe: bool = True
+) -> DataFrame:
     """The current versions a type 2 load adds: one per new or changed key."""
     return _opened(change_status(target, source, dim, null_safe), as_of, dim, skip_null_new=False)
 
@@ -167,7 +171,9 @@ def _changed_keys(status: DataFrame, dim: Dimension) -> DataFrame:
     return status.filter(F.col("change") == CHANGED).select(*dim.keys).withColumn("_chg", F.lit(True))
 
 
-def expired_versions(target: DataFrame, source: DataFrame, as_of, dim: Dimension = DEFAULT, null_safe: bool = True) -> DataFrame:
+def expired_versions(
+    target: DataFrame, source: DataFrame, as_of, dim: Dimension = DEFAULT, null_safe: bool = True
+) -> DataFrame:
     """Closed copies of the current versions that changed keys supersede."""
     changed = _changed_keys(change_status(target, source, dim, null_safe), dim)
     return (

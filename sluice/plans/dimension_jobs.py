@@ -308,7 +308,8 @@ def scd2_replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     and record) changes nothing, so a restart is safe at any point.
     """
     out = new_run_dir(spark, "scd2_replay_batches")
-    return replay_batches(spark, table(spark, tables_dir, "dim_versions"), table(spark, tables_dir, "dim_updates"), out)
+    start = table(spark, tables_dir, "dim_versions")
+    return replay_batches(spark, start, table(spark, tables_dir, "dim_updates"), out)
 
 
 def replay_batches(spark: SparkSession, start: DataFrame, feed: DataFrame, folder: str) -> DataFrame:

@@ -267,7 +267,8 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EFFECTIVE_DATE_CHECK_SQL = f"""
 SELECT delivery_id, file_name, effective_date,
-       CASE WHEN effective_date IS NULL OR effective_date = '' THEN NULL ELSE {_strict('effective_date')} END AS parsed,
+       CASE WHEN effective_date IS NULL OR effective_date = '' THEN NULL
+            ELSE {_strict('effective_date')} END AS parsed,
        CASE WHEN effective_date IS NULL OR effective_date = '' THEN 'missing'
             WHEN NOT regexp_full_match(effective_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'bad_format'
             WHEN TRY_CAST(effective_date AS DATE) IS NULL THEN 'bad_date'

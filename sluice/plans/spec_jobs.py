@@ -272,7 +272,8 @@ SELECT {_RAW_COLUMNS} FROM landed_rows WHERE column1 IS NOT NULL AND column1 NOT
 
 def rule_allowed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose column1 is set but not exactly a, b or c."""
-    return rule_offenders(table(spark, tables_dir, "landed_rows"), Rule("column1", "valid_values", values=("a", "b", "c")))
+    rule = Rule("column1", "valid_values", values=("a", "b", "c"))
+    return rule_offenders(table(spark, tables_dir, "landed_rows"), rule)
 
 
 YAML_RULE_VALIDATION_SQL = f"""

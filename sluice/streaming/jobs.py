@@ -258,7 +258,8 @@ class Scd2BatchStream(_Stream):
                 batch.filter(F.col("batch_date") == F.lit(day)), ["id"], ["extracted_at"], ["column_to_check"]
             )
             version = dim.commit(apply_scd2(dim.read(), source, day))
-            self.spark.createDataFrame([(day, version)], BATCH_LEDGER_SCHEMA).write.mode("append").parquet(self.ledger)
+            entry = self.spark.createDataFrame([(day, version)], BATCH_LEDGER_SCHEMA)
+            entry.write.mode("append").parquet(self.ledger)
 
     def start(self) -> list[StreamingQuery]:
         q = (

@@ -29,7 +29,8 @@ INVALID = ["bad name.csv", "../x.csv", "é.csv", ".", "..", "", None, "name.csv\
 @pytest.fixture(scope="module")
 def manifest(spark):
     names = [n for n, *_ in F6] + INVALID
-    return spark.createDataFrame([(n, dt.datetime(2024, 4, 1, 1)) for n in names], "file_name string, arrived_at timestamp_ntz")
+    rows = [(n, dt.datetime(2024, 4, 1, 1)) for n in names]
+    return spark.createDataFrame(rows, "file_name string, arrived_at timestamp_ntz")
 
 
 def test_names_routes_and_labels(spark, manifest):
@@ -38,11 +39,13 @@ def test_names_routes_and_labels(spark, manifest):
         assert verdicts[name] is valid
     for name in INVALID:
         assert verdicts[name] is False
-    routes = {r["file_name"]: r["r"] for r in manifest.select("file_name", route_column("file_name", "condition").alias("r")).collect()}
+    routed = manifest.select("file_name", route_column("file_name", "condition").alias("r"))
+    routes = {r["file_name"]: r["r"] for r in routed.collect()}
     for name, _, route, _ in F6:
         assert routes[name] == route
     rows = manifest.limit(0).select("file_name")
-    ledger = file_ledger(manifest.filter(F.col("file_name").isin([n for n, *_ in F6])), rows, dt.date(2024, 4, 1), with_dense_key)
+    valid = manifest.filter(F.col("file_name").isin([n for n, *_ in F6]))
+    ledger = file_ledger(valid, rows, dt.date(2024, 4, 1), with_dense_key)
     got = {r["file_name"]: (r["label"], r["seq"], r["rows_landed"]) for r in ledger.collect()}
     ordered = sorted(n for n, *_ in F6)
     for name, _, _, label in F6:

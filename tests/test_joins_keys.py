@@ -131,7 +131,8 @@ def test_linked_write_agrees_between_sinks_and_is_idempotent(spark):
     schema = lake.select("unique_id", "column1", "column2").schema
     linked = lake.join(sink.read(schema).withColumnsRenamed({"column1": "c1", "column2": "c2"}), "unique_id")
     assert linked.count() == 5
-    assert linked.filter(~F.col("column1").eqNullSafe(F.col("c1")) | ~F.col("column2").eqNullSafe(F.col("c2"))).count() == 0
+    differ = ~F.col("column1").eqNullSafe(F.col("c1")) | ~F.col("column2").eqNullSafe(F.col("c2"))
+    assert linked.filter(differ).count() == 0
     # A retried insert of the same rows adds nothing.
     from sluice.sources.writers import insert_new_keys
 

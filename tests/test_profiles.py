@@ -17,7 +17,8 @@ def folder(request):
 def test_distinct_accounts_within_ten_percent(spark, folder):
     exact = dict(duck_for(folder).execute(
         "SELECT CAST(ingested_at AS DATE), count(DISTINCT common_column) FROM landed_rows GROUP BY 1").fetchall())
-    got = {r["arrival_date"]: r["accounts"] for r in profile_jobs.approx_distinct_accounts_per_day(spark, folder).collect()}
+    estimates = profile_jobs.approx_distinct_accounts_per_day(spark, folder)
+    got = {r["arrival_date"]: r["accounts"] for r in estimates.collect()}
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.1 * n
