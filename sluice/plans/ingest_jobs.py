@@ -337,9 +337,8 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FILE_VOLUME_ANOMALIES_SQL = """
 WITH d AS (SELECT CAST(ingested_at AS DATE) AS arrival_date, count(*) AS lines FROM landed_rows GROUP BY 1),
-m AS (SELECT median(lines) AS m FROM d),
-mad AS (SELECT median(abs(lines - m)) AS mad FROM d, m)
-SELECT arrival_date, lines, abs(lines - m) > 3 * mad AS anomalous FROM d, m, mad"""
+dev AS (SELECT arrival_date, lines, abs(lines - (SELECT median(lines) FROM d)) AS dev FROM d)
+SELECT arrival_date, lines, dev > 3 * (SELECT median(dev) FROM dev) AS anomalous FROM dev"""
 
 
 def file_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
