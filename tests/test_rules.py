@@ -251,3 +251,12 @@ def test_command_line_runs_a_spec(spark, f3_source, tmp_path, capsys):
     main([str(tmp_path / "s.json"), "--var", f"src={f3_source}", "--var", f"out={out}"])
     line = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert (line["rows_read"], line["rows_rejected"], line["rows_filtered"], line["rows_written"]) == (8, 4, 2, 2)
+
+
+def test_partitioned_quarantine_counts_the_same(spark, f3_source):
+    out = new_run_dir(spark, "test-f3-parted")
+    spec = parse_spec(_spec_doc(f3_source, out + "/target", rejects_table={
+        "location": out + "/rejects", "format": "parquet", "partition_by": ["date_column"]}))
+    counts = run_pipeline(spark, spec)
+    assert (counts.rows_read, counts.rows_rejected, counts.rows_filtered, counts.rows_written) == (8, 4, 2, 2)
+    assert spark.read.parquet(out + "/rejects").count() == 4
