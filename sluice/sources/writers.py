@@ -57,7 +57,21 @@ def write_target(
     partition columns.
     """
     if target.location is None:
-        append_table(df, target.name, partition_by=target.partition_by, format=target.format)
+        spark = df.sparkSession
+        if target.mode == "overwrite" and spark.catalog.tableExists(target.name):
+            # Replace the table's rows (or only the partitions written, when
+            # dynamic), with the columns lined up by name.
+            parts = list(target.partition_by)
+            out = df.hint("rebalance", *parts) if parts and rebalance else df
+            (
+                out.select(*spark.table(target.name).columns)
+                .write.option("partitionOverwriteMode", "dynamic" if target.dynamic else "static")
+                .insertInto(target.name, overwrite=True)
+            )
+            return
+        # A catalog table named by the spec is stored as Parquet unless a file format is given.
+        stored = "parquet" if target.format == "table" else target.format
+        append_table(df, target.name, partition_by=target.partition_by, format=stored)
         return
     opts = dict(target.options)
     opts.update(credential_options(normalize_uri(target.location), credentials))

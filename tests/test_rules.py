@@ -260,3 +260,28 @@ def test_partitioned_quarantine_counts_the_same(spark, f3_source):
     counts = run_pipeline(spark, spec)
     assert (counts.rows_read, counts.rows_rejected, counts.rows_filtered, counts.rows_written) == (8, 4, 2, 2)
     assert spark.read.parquet(out + "/rejects").count() == 4
+
+
+def test_csv_source_and_catalog_target(spark, tmp_path):
+    # A made-up delivered CSV file for the test.
+    src = tmp_path / "in.csv"
+    src.write_text("column1,column2,date_column\nvalue,51,2024-04-01\nvalue,abc,2024-04-01\nother,70,2024-04-02\n")
+    name = "csv_target_" + new_run_dir(spark, "test-csv").rsplit("/", 1)[-1][:8]
+    doc = _spec_doc(str(src), "unused")
+    doc["source_table"] = {"name": "incoming", "location": str(src), "format": "csv"}
+    doc["target_table"] = {"name": name, "format": "table", "partition_by": ["date_column"]}
+    counts = run_pipeline(spark, parse_spec(doc))
+    assert (counts.rows_read, counts.rows_rejected, counts.rows_filtered, counts.rows_written) == (3, 1, 1, 1)
+    assert [(r["column2"], r["date_column"]) for r in spark.table(name).collect()] == [(51, "2024-04-01")]
+    run_pipeline(spark, parse_spec(doc))  # overwrite: a rerun replaces rather than adds
+    assert spark.table(name).count() == 1
+
+
+def test_catalog_source(spark, f3_source):
+    name = "catalog_src_" + new_run_dir(spark, "test-catalog-src").rsplit("/", 1)[-1][:8]
+    spark.catalog.createTable(name, path=f3_source, source="parquet")
+    out = new_run_dir(spark, "test-catalog-out")
+    doc = _spec_doc("unused", out + "/t")
+    doc["source_table"] = {"name": name, "format": "table"}
+    counts = run_pipeline(spark, parse_spec(doc))
+    assert (counts.rows_read, counts.rows_written) == (8, 2)
