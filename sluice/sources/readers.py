@@ -50,7 +50,7 @@ def read_snapshot(spark: SparkSession, path: str, format: str = "parquet") -> Da
         return spark.read.format("delta").load(path)
     from sluice.sources.writers import UpdatableTable
 
-    return UpdatableTable(spark, path, format).read()
+    return UpdatableTable(spark, path, format=format).read()
 
 
 def read_bucket(

@@ -258,3 +258,16 @@ def test_overlap_detection_matches_pairwise_check(spark, spans):
     got = {r["id"]: r["row_count"] for r in integrity_problems(spark.createDataFrame(rows, DIM)).collect()
            if r["problem"] == "overlap"}
     assert got == _py_overlaps(rows)
+
+
+def test_latest_snapshot_is_read_by_path(spark, f1):
+    from sluice.sources.readers import read_snapshot
+
+    target, source = f1
+    path = new_run_dir(spark, "test-read-snapshot") + "/dim"
+    table = UpdatableTable(spark, path, target.schema)
+    table.commit(target)
+    table.commit(apply_scd2(table.read(), source, AS_OF))
+    latest = read_snapshot(spark, path)
+    assert latest.columns == target.columns
+    assert _summary(latest) == (14, 9, 6, 3)
