@@ -285,3 +285,26 @@ def test_catalog_source(spark, f3_source):
     doc["source_table"] = {"name": name, "format": "table"}
     counts = run_pipeline(spark, parse_spec(doc))
     assert (counts.rows_read, counts.rows_written) == (8, 2)
+
+
+def test_declared_types_beyond_integer(spark):
+    text = spark.createDataFrame(
+        [("1", "1.5", "2024-02-29", "true", "99999999999"),
+         ("x", "1e2", "2024-02-30", "maybe", "-5"),
+         (None, "NaN", "2024/03/01", " FALSE ", "1.0")],
+        "a string, d string, day string, flag string, big string",
+    )
+    rules = rules_from_business_map({
+        "d": {"data_type": "double"}, "day": {"data_type": "date"},
+        "flag": {"data_type": "boolean"}, "big": {"data_type": "long"},
+    })
+    counts = {r["rule_id"]: r["violations"] for r in count_violations(text, rules).collect()}
+    assert counts == {"d:data_type": 1, "day:data_type": 2, "flag:data_type": 1, "big:data_type": 1}
+    accepted, _ = enforce(text.drop("a"), rules)
+    import datetime as dt
+
+    assert [tuple(r) for r in accepted.collect()] == [(1.5, dt.date(2024, 2, 29), True, 99999999999)]
+    assert dict(accepted.dtypes) == {"d": "double", "day": "date", "flag": "boolean", "big": "bigint"}
+    numbers = spark.createDataFrame([(1.0,), (1.7,), (None,), (3e10,)], "v double")
+    as_int = rules_from_business_map({"v": {"data_type": "integer"}})
+    assert count_violations(numbers, as_int).first()["violations"] == 2
