@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from sluice.llm.common import IN_WORD, documents, packed, slabs, stage, unpacked, word_spans
 
 BYTES_PER_ANCHOR = 30  # roughly, in prose; only sizes the sketch
-SLICES = 16  # a sketch is merged in so many parts
-MAX_CELL_BITS = 30  # the merged sketch takes 2 * 2**30 bits, 256 MB, at most
+SLICES = 64  # a sketch is merged in so many parts
+SLAB = 2 << 20  # bytes of text that a task looks at together
+COMMON = 1000  # windows with an anchor in more places go to buckets one by one
+MAX_CELL_BITS = 30  # the merged sketch takes 3 * 2**30 bits, 384 MB, at most
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -76,56 +78,62 @@ class Windows:
         return [(anchors * k >> np.uint64(64 - bits)).astype(np.int64) for k in _odd(2, 3)]
 
 
-def _sketch(texts: DataFrame, width: int, bits: int):
-    """Which cells of the count-min sketch at least two anchors share, as packed bits by row.
+def _sketch(texts: DataFrame, width: int, bits: int) -> np.ndarray:
+    """A count-min sketch of all anchors, reduced to what is asked of it, as packed bits.
 
-    Every task sketches its own texts.  The sparse partition sketches are merged slice
-    by slice, and a merged cell counts up to two, which is all that is asked.
+    Three rows of cells: those of the first and of the second hash function that count
+    two or more, and those of the first that count more than ``COMMON``.  Every task
+    sketches its own texts; the sparse partition sketches are merged slice by slice.
     """
     per_slice = (1 << bits) // SLICES
 
     def own(batches):
         for batch in batches:
-            for _, _, data, ends in slabs(batch.column("text")):
+            for _, _, data, ends in slabs(batch.column("text"), SLAB):
                 w = Windows(data, ends, width)
                 new = np.flatnonzero(np.r_[True, (w.anchor[1:] != w.anchor[:-1]) | (w.owner[1:] != w.owner[:-1])][: len(w.at)])
                 rows = []
                 for row, cells in enumerate(w.cells(bits, w.anchor[new])):
                     cells, n = np.unique(cells, return_counts=True)
                     cuts = np.searchsorted(cells, np.arange(SLICES + 1) * per_slice)
-                    for s in range(SLICES):
+                    for s in np.flatnonzero(np.diff(cuts)):
                         part = slice(cuts[s], cuts[s + 1])
-                        if cuts[s + 1] > cuts[s]:
-                            # Small differences between sorted cells compress well.
-                            steps = np.diff(cells[part] - s * per_slice, prepend=0) << 1 | (n[part] > 1)
-                            rows.append((row * SLICES + s, len(steps), pa.compress(steps.astype("<u4").tobytes(), "zstd", asbytes=True)))
+                        # Small differences between sorted cells compress well.
+                        steps = np.diff(cells[part] - s * per_slice, prepend=0)
+                        both = np.stack([steps, n[part]]).astype("<u4").tobytes()
+                        rows.append((row * SLICES + s, len(both), pa.compress(both, "zstd", asbytes=True)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["slice", "n", "cells"])
 
     def merge(batches):
-        now, once, twice = -1, None, None
+        now, count = -1, None
         for batch in batches:
-            for s, n, packed_cells in zip(*[c.to_pylist() for c in batch.columns]):
+            for s, n, cells in zip(*[c.to_pylist() for c in batch.columns]):
                 if s != now:
-                    if once is not None:
-                        yield finished(now, twice)
-                    now, once, twice = s, np.zeros(per_slice, bool), np.zeros(per_slice, bool)
-                steps = np.frombuffer(pa.decompress(packed_cells, 4 * n, "zstd", asbytes=True), "<u4")
-                cells = np.cumsum(steps >> 1)
-                twice[cells[once[cells] | (steps & 1 > 0)]] = True
-                once[cells] = True
-        if once is not None:
-            yield finished(now, twice)
-
-    def finished(s, twice):
-        return pa.RecordBatch.from_arrays([pa.array([s]), pa.array([np.packbits(twice).tobytes()])], ["slice", "repeated"])
+                    if count is not None:
+                        yield finished(now, count)
+                    now, count = s, np.zeros(per_slice, np.uint32)
+                steps, more = np.frombuffer(pa.decompress(cells, n, "zstd", asbytes=True), "<u4").reshape(2, -1)
+                count[np.cumsum(steps, dtype=np.int64)] += more
+        if count is not None:
+            yield finished(now, count)
+
+    def finished(s, count):
+        marks = [pa.array([np.packbits(count > least).tobytes()]) for least in (1, COMMON)]
+        return pa.RecordBatch.from_arrays([pa.array([s]), *marks], ["slice", "repeated", "common"])
 
     parts = texts.mapInArrow(own, "slice long, n long, cells binary")
-    merged = parts.repartition(2 * SLICES, "slice").sortWithinPartitions("slice").mapInArrow(merge, "slice long, repeated binary")
-    found = np.zeros((2 * SLICES, per_slice // 8), np.uint8)
-    for s, repeated in merged.toLocalIterator():
+    ordered = parts.repartition("slice").sortWithinPartitions("slice")
+    found = np.zeros((3 * SLICES, per_slice // 8), np.uint8)
+    for s, repeated, common in ordered.mapInArrow(merge, "slice long, repeated binary, common binary").collect():
         found[s] = np.frombuffer(repeated, np.uint8)
-    return found.reshape(2, -1)
+        if s < SLICES:
+            found[2 * SLICES + s] = np.frombuffer(common, np.uint8)
+    return found.reshape(3, -1)
+
+
+def _marked(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _merge_bucket(table: pa.Table) -> pa.Table:
@@ -153,13 +161,15 @@ def _merge_bucket(table: pa.Table) -> pa.Table:
     )
 
 
-def repeated_windows(texts: DataFrame, width: int, total_bytes: int, bucket_bytes: int = 12 << 20) -> DataFrame:
+def repeated_windows(texts: DataFrame, width: int, total_bytes: int, bucket_bytes: int = 1 << 19) -> DataFrame:
     """Per document (``id``), the word numbers at which a window starts that an earlier document has.
 
     ``texts`` has unique ids and texts.  Only windows whose anchor the sketch estimates
-    as repeated are grouped, by 96 bits of hash.  A task first settles the repeats among
-    its own texts, so a passage that very many documents share sends one entry per run of
-    texts to its bucket.  The number of buckets follows the input.
+    as repeated are grouped, by 96 bits of hash.  The anchor also picks the bucket, so
+    that neighbouring windows stay together; where an anchor is common, each window goes
+    its own way.  A task first settles the repeats among its own texts, so a passage that
+    very many documents share sends one entry per run of texts to its bucket.  The number
+    of buckets follows the input.
     """
     cells = max(4 * total_bytes // BYTES_PER_ANCHOR, 1 << 16)
     bits = min(int(cells - 1).bit_length(), MAX_CELL_BITS)
@@ -169,11 +179,10 @@ def repeated_windows(texts: DataFrame, width: int, total_bytes: int, bucket_byte
     def candidates(batches):
         for batch in batches:
             all_ids = batch.column("id").to_numpy(zero_copy_only=False)
-            for row, rows, data, ends in slabs(batch.column("text")):
+            for row, rows, data, ends in slabs(batch.column("text"), SLAB):
                 w = Windows(data, ends, width)
-                hit = np.ones(len(w.at), bool)
-                for repeated, c in zip(sketch.value, w.cells(bits, w.anchor)):
-                    hit &= (repeated[c >> 3] >> (7 - (c & 7)).astype(np.uint8) & 1).astype(bool)
+                cells, marks = w.cells(bits, w.anchor), sketch.value
+                hit = _marked(marks[0], cells[0]) & _marked(marks[1], cells[1])
                 at, owner = w.at[hit], w.owner[hit]
                 if not len(at):
                     continue
@@ -181,13 +190,14 @@ def repeated_windows(texts: DataFrame, width: int, total_bytes: int, bucket_byte
                 checks = (_mixed(_sums(w.words, width, 5))[at] >> np.uint64(32)).astype("<u4")
                 ids = all_ids[row : row + rows][owner].astype("<i8")
                 places = (at - w.first[owner]).astype("<u4")
-                order = np.lexsort((ids, checks, keys))
-                keys, checks, ids, places = keys[order], checks[order], ids[order], places[order]
+                route = np.where(_marked(marks[2], cells[0][hit]), keys, _mixed(w.anchor[hit]))
+                bucket = (route >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                order = np.lexsort((ids, checks, keys, bucket))
+                bucket, keys, checks, ids, places = (x[order] for x in (bucket, keys, checks, ids, places))
                 new = np.r_[True, (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])]
                 later = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]
                 known = np.stack([ids[later], places[later].astype("<i8")], 1)
-                keys, checks, ids, places = keys[~later], checks[~later], ids[~later], places[~later]
-                bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                bucket, keys, checks, ids, places = (x[~later] for x in (bucket, keys, checks, ids, places))
                 cuts = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(keys)]
                 spans = list(zip(cuts[:-1], cuts[1:]))
                 blobs = [[x[a:b].tobytes() for a, b in spans] for x in (keys.astype("<u8"), checks, ids, places)]
@@ -208,7 +218,7 @@ def _without_windows(width: int):
     @F.arrow_udf("text string, n_words long, n_removed long")
     def clean(texts: pa.Array, places: pa.Array) -> pa.Array:
         out, before, removed = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for row, rows, data, ends in slabs(texts):
+        for row, rows, data, ends in slabs(texts, SLAB):
             starts, stops, first = word_spans(data, ends)
             change = np.zeros(len(starts) + 1, np.int64)
             for i in range(rows):
