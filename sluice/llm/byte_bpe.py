@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluice.llm.common import documents, packed, slabs, unpacked
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-CACHED = 200_000  # pieces whose ids a worker remembers
+CACHED = 500_000  # pieces whose ids a worker remembers
 
 OTHER, LETTER, NUMBER, WHITE, LAST_WHITE = range(5)
 # Letters and numbers assigned since Unicode 15.1, which the character data of older Pythons lack.
@@ -105,14 +105,34 @@ def piece_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero((state[:n] == FREE) & (changed | contraction_over) | new_text[:n])
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Join the neighbours with the lowest rank, again and again, and return the ids."""
+def merge(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """Join the neighbours with the lowest rank, the first of equals, until no pair has a rank."""
     if piece in ranks:
-        return [ranks[piece]]
+        return [piece]
+    return _merge_short(piece, ranks.get) if len(piece) <= 64 else _merge_long(piece, ranks.get)
+
+
+def _merge_short(piece: bytes, rank) -> list[bytes]:
+    """With a list of the ranks of all pairs, which is fastest for words."""
+    none = 1 << 60
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    pairs = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+    while pairs and (low := min(pairs)) < none:
+        i = pairs.index(low)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        del pairs[i]
+        if i:
+            pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+        if i < len(pairs):
+            pairs[i] = rank(parts[i] + parts[i + 1], none)
+    return parts
+
+
+def _merge_long(piece: bytes, rank) -> list[bytes]:
+    """With a heap of pairs, whose time barely grows faster than the piece."""
     n = len(piece)
     end, left = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that begins here; -1: none begins
-    get = ranks.get
-    queue = [(r, i, i + 2) for i in range(n - 1) if (r := get(piece[i : i + 2])) is not None]
+    queue = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
     heapq.heapify(queue)
     while queue:
         _, i, stop = heapq.heappop(queue)
@@ -122,35 +142,40 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         end[i], end[j] = stop, -1
         if stop < n:
             left[stop] = i
-            if (r := get(piece[i : end[stop]])) is not None:
+            if (r := rank(piece[i : end[stop]])) is not None:
                 heapq.heappush(queue, (r, i, end[stop]))
-        if i and (r := get(piece[left[i] : stop])) is not None:
+        if i and (r := rank(piece[left[i] : stop])) is not None:
             heapq.heappush(queue, (r, left[i], stop))
     out, i = [], 0
     while i < n:
-        out.append(ranks[piece[i : end[i]]])
+        out.append(piece[i : end[i]])
         i = end[i]
     return out
 
 
+class Pieces(dict):
+    """The ids of pieces as packed 32-bit numbers; a piece is merged when it is first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+
+    def __missing__(self, piece: bytes) -> bytes:
+        found = b"".join([self.packed[part] for part in merge(piece, self.ranks)])
+        if len(self) >= CACHED:
+            self.clear()
+        if len(piece) <= 64:
+            self[piece] = found
+        return found
+
+
 class Tokenizer:
     """Encodes and decodes with the ranks of a vocabulary file: a base64 token and its rank per line."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.cache: dict[bytes, bytes] = {}
-
-    def ids(self, piece: bytes) -> bytes:
-        """The ids of one piece as packed 32-bit numbers."""
-        found = self.cache.get(piece)
-        if found is None:
-            if len(self.cache) >= CACHED:
-                self.cache.clear()
-            found = np.array(merge(piece, self.ranks), "<i4").tobytes()
-            if len(piece) <= 64:
-                self.cache[piece] = found
-        return found
+        self.pieces = Pieces(self.ranks)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -174,11 +199,11 @@ class Tokenizer:
             points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
             starts = np.unique(np.searchsorted(lead, ends[:-1][np.diff(ends) > 0]))
             cuts = np.r_[lead[piece_starts(points, starts)], len(data)]
-            text, own = data.tobytes(), self.ids
+            text, ids_of = data.tobytes(), self.pieces.__getitem__
             of_text = np.searchsorted(cuts, ends).tolist()
             cuts = cuts.tolist()
             for a, b in zip(of_text[:-1], of_text[1:]):
-                found = b"".join([own(text[i:j]) for i, j in zip(cuts[a:b], cuts[a + 1 : b + 1])])
+                found = b"".join([ids_of(text[i:j]) for i, j in zip(cuts[a:b], cuts[a + 1 : b + 1])])
                 ids.append(found)
                 counts.append(len(found) // 4)
         flat = np.frombuffer(b"".join(ids), "<i4")
