@@ -52,7 +52,7 @@ def test_against_sql(spark, sf001, job, sql):
 
 def test_equal_texts(spark, odd_docs):
     got = {r.doc_id: r for r in exact_dedup.mark_equal_texts(odd_docs).collect()}
-    assert (got[25].keep_id, got[25].kept, got[25].group_size) == (25, True, 1)  # the tab stands before a line's first space
+    assert (got[25].keep_id, got[25].kept, got[25].group_size) == (0, False, 2)  # runs of white space count as one space
     assert (got[21].keep_id, got[21].group_size) == (20, 2) and not got[21].kept
     assert got[23].kept and got[23].group_size == 2
     assert exact_dedup.mark_equal_texts(empty(spark)).count() == 0
