@@ -165,10 +165,17 @@ def parse_run_requests(requests: DataFrame, known_names: DataFrame) -> DataFrame
     one 'no_file' row; a named file is 'invalid_name', 'unknown_file' or 'ok'.
     Nothing here can fail the batch.
     """
-    v = F.try_parse_json(F.col("conf"))
+    # The parser stops behind the first value; the mark behind conf is found only if nothing else follows it.
+    whole = F.try_parse_json(F.concat(F.lit('{"conf":'), F.col("conf"), F.lit(',"conf_ends":true}')))
+    v = F.when(F.try_variant_get(whole, "$.conf_ends", "boolean"), F.try_variant_get(whole, "$.conf", "variant"))
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    one = F.coalesce(F.try_variant_get(v, "$.filename", "string"), F.try_variant_get(v, "$.file_name", "string"))
-    many = F.try_variant_get(v, "$.filenames", "array<string>")
+
+    def text(value: Column) -> Column:
+        """A JSON string; numbers and other values are no names."""
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    one = F.coalesce(*[text(F.try_variant_get(v, f"$.{key}", "variant")) for key in ("filename", "file_name")])
+    many = F.transform(F.try_variant_get(v, "$.filenames", "array<variant>"), text)
     names = (
         F.when(~is_object, F.lit(None))
         .when(one.isNotNull(), F.array(one))

@@ -31,7 +31,7 @@ DATA_TYPES = {
     "bigint": T.LongType(),
     "double": T.DoubleType(),
     "float": T.DoubleType(),
-    "decimal": T.DoubleType(),
+    "decimal": T.DecimalType(38, 10),
     "boolean": T.BooleanType(),
     "date": T.DateType(),
 }
@@ -210,6 +210,9 @@ def typed_value(column: str, dtype: str | None, source_type: T.DataType) -> Colu
             return int64_text(c)
         if isinstance(target, T.DoubleType):
             return decimal_text(c)
+        if isinstance(target, T.DecimalType):
+            # Read exactly; the same texts count as numbers as for a double.
+            return F.when(decimal_text(c).isNotNull(), F.trim(c).try_cast(target))
         if isinstance(target, T.DateType):
             return strict_date(c)
         if isinstance(target, T.BooleanType):
@@ -224,7 +227,7 @@ def typed_value(column: str, dtype: str | None, source_type: T.DataType) -> Colu
 
 
 def _range_value(rule: Rule, source_type: T.DataType) -> Column:
-    if rule.data_type is not None:
+    if rule.data_type not in (None, "string"):
         return typed_value(rule.column, rule.data_type, source_type)
     if isinstance(source_type, T.StringType):
         return decimal_text(rule.column)
@@ -236,7 +239,7 @@ def violation(rule: Rule, schema: T.StructType) -> Column:
 
     NULL fails only ``required``; a value that cannot be read fails only
     ``data_type`` when a type is declared, and fails ``range`` when a range is
-    set on undeclared text.  Bounds are inclusive; NaN exceeds every bound.
+    set on text, undeclared or declared ``string``.  Bounds are inclusive; NaN exceeds every bound.
     """
     source_type = schema[rule.column].dataType
     c = F.col(rule.column)
@@ -257,7 +260,7 @@ def violation(rule: Rule, schema: T.StructType) -> Column:
             outside = outside | (v < F.lit(rule.min_value))
         if rule.max_value is not None:
             outside = outside | (v > F.lit(rule.max_value))
-        if rule.data_type is not None:
+        if rule.data_type not in (None, "string"):
             return F.coalesce(v.isNotNull() & outside, F.lit(False))
         return c.isNotNull() & (v.isNull() | F.coalesce(outside, F.lit(False)))
     raise RuleError(f"unknown rule kind {rule.kind!r}")

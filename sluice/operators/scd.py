@@ -228,13 +228,17 @@ def merge_into(
     (``F.col("t.x")``, ``F.col("s.y")``).  A matched target row takes
     ``updates`` where ``update_if`` is TRUE; an unmatched source row is
     inserted with ``inserts`` where ``insert_if`` is TRUE; everything else in
-    the target stays.  The source must hold at most one row per key.
+    the target stays.  A source with several rows for a key raises
+    an error, since any of them could win.
 
     The target is joined to the source with a left join (the batch is the
     side that can be broadcast, so the large target is never shuffled for
     it), and the source rows to insert are those whose key a semi join does
     not find in the target.
     """
+    repeated = source.dropna(subset=list(keys)).groupBy(*keys).count().filter("count > 1").limit(1).collect()
+    if repeated:
+        raise ValueError(f"the source of a merge has several rows for key {tuple(repeated[0])[:-1]}")
     t = target.alias("t")
     s = source.withColumn("_in_s", F.lit(True)).alias("s")
     cond = None

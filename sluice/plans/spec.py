@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import json
 import os
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from string import Template
+from urllib.parse import urlsplit
 
 from pyspark.sql import types as T
 
@@ -157,19 +159,23 @@ def load_spec(path: str, variables: Mapping[str, str] | None = None) -> Pipeline
     return parse_spec(load_document(path, variables))
 
 
-def _norm(location: str) -> str:
-    loc = location.replace("s3://", "s3a://").rstrip("/")
-    if "://" not in loc:
-        loc = "file://" + os.path.abspath(loc)
-    return loc + "/"
+def _place(location: str) -> tuple[str, str]:
+    """The store and the path of a location.
+
+    The store is empty without a host or bucket: ``/x``, ``file:/x`` and ``hdfs:///x`` may all
+    be the same place, depending on the cluster's default file system.
+    """
+    parts = urlsplit(location.replace("s3://", "s3a://"))
+    path = posixpath.normpath("/" + (parts.path if parts.scheme else os.path.abspath(location)).lstrip("/"))
+    return f"{parts.scheme}://{parts.netloc}" if parts.netloc else "", path.rstrip("/") + "/"
 
 
 def overlaps(a: TableRef, b: TableRef) -> bool:
     """True when two tables share storage (one location inside the other)."""
     if a.location is None or b.location is None:
         return a.location is None and b.location is None and a.name == b.name
-    x, y = _norm(a.location), _norm(b.location)
-    return x.startswith(y) or y.startswith(x)
+    (store, x), (other, y) = _place(a.location), _place(b.location)
+    return (store == other or not (store and other)) and (x.startswith(y) or y.startswith(x))
 
 
 def check_spec(spec: PipelineSpec, source_schema: T.StructType) -> None:

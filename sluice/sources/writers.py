@@ -58,6 +58,10 @@ def write_target(
     """
     if target.location is None:
         spark = df.sparkSession
+        if target.mode in ("error", "errorifexists", "ignore") and spark.catalog.tableExists(target.name):
+            if target.mode == "ignore":
+                return
+            raise ValueError(f"table {target.name} exists already")
         if target.mode == "overwrite" and spark.catalog.tableExists(target.name):
             # Replace the table's rows (or only the partitions written, when
             # dynamic), with the columns lined up by name.
@@ -113,10 +117,8 @@ def append_table(
     parts = list(partition_by or [])
     out = df.hint("rebalance", *parts) if parts else df
     if spark.catalog.tableExists(name):
-        writer = out.write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.saveAsTable(name)
+        # Inserting keeps the table's own format, whichever it is.
+        out.select(*spark.table(name).columns).write.insertInto(name)
         return
     writer = out.write.format(format).mode("append")
     if parts:
