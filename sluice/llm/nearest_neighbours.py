@@ -146,7 +146,7 @@ def nearest(
     vector: str = "embedding",
     vec_id: str = "vec_id",
     buckets: dict | None = None,
-    probes: int = 32,
+    probes: int = 48,
     block: int = 1 << 16,
 ) -> DataFrame:
     """The ``k`` nearest found for each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -156,7 +156,7 @@ def nearest(
     buckets of each.  What it finds in all tables is merged and ranked by exact cosine.
     ``buckets`` sets tables, functions and width: more functions leave fewer candidates,
     more tables and probes raise recall.  The defaults suit data without any clusters,
-    the hardest case, where half of all vectors must be looked at for a recall of 0.9.
+    the hardest case, where more than half of all vectors must be looked at for a recall of 0.9.
 
     Equal vectors are searched once and count as one candidate with several ids.
     Queries that find fewer than ``k`` are compared with all vectors, in blocks.
