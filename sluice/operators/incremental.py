@@ -10,19 +10,11 @@ from pyspark.sql import types as T
 
 from sluice.functions.text import arrival_date, ntz
 from sluice.operators.ingest import delivery_lines
-from sluice.sources.writers import ensure_table, write_parquet
+from sluice.sources.commits import CommitLog
 
 LINE, LEDGER = "line", "ledger"
 
 
-def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(
-        [*schema.fields, T.StructField("load_day", T.DateType()), T.StructField("kind", T.StringType())]
-    )
-    ensure_table(spark, path, full, ["load_day", "kind"])
-    return spark.read.schema(full).parquet(path)
-
-
 def incremental_ingest(
     spark: SparkSession,
     rows: DataFrame,
@@ -32,37 +24,38 @@ def incremental_ingest(
 ) -> DataFrame:
     """Run one load per arrival day; each loads every delivery not yet in the ledger.
 
-    A day's lines and one ledger entry per delivery it loads are written by
-    a single job into partitions ``load_day=<day>/kind=line`` and
-    ``kind=ledger`` of ``target`` (dynamic partition overwrite), so a
-    delivery's lines and its ledger entry commit together.  A stopped run is
-    simply run again: days already in the ledger are skipped, and a day that
-    never committed is loaded in full.  Returns the loaded lines with their
-    ``delivery_id``.
+    A load writes its lines and one ledger entry per delivery as one commit, so
+    they become visible together.  A stopped run is simply run again: deliveries
+    in the ledger are skipped, and a load that never committed is made in full.
+    A delivery that arrives after its day's load is part of the next run.
+    Returns the loaded lines with their ``delivery_id``.
     """
     line_schema = T.StructType([*rows.schema.fields, T.StructField("delivery_id", T.LongType())])
-    if days is None:
-        days = sorted(r["d"] for r in manifest.select(arrival_date("arrived_at").alias("d")).distinct().collect())
-    written = _written(spark, target, line_schema)
-    done = {r["load_day"] for r in written.filter(F.col("kind") == LEDGER).select("load_day").distinct().collect()}
-    for day in days:
-        if day in done:
+    stored = T.StructType([*line_schema.fields, T.StructField("kind", T.StringType())])
+    log = CommitLog(spark, target)
+    loaded = log.read(log.entries(), stored).filter(F.col("kind") == LEDGER).select("delivery_id")
+    missing = manifest.join(loaded, "delivery_id", "left_anti").select("delivery_id", "file_name", "arrived_at")
+    # The first and last arrival of each day with deliveries to load.
+    spans = (
+        missing.groupBy(arrival_date("arrived_at").alias("day"))
+        .agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi"))
+        .filter("day is not null")
+        .collect()
+    )
+    for day in sorted(days if days is not None else [s["day"] for s in spans]):
+        due = [s for s in spans if s["day"] <= day]
+        spans = [s for s in spans if s["day"] > day]
+        if not due:
             continue
-        pending = manifest.filter(arrival_date("arrived_at") <= F.lit(day))
-        loaded = _written(spark, target, line_schema).filter(F.col("kind") == LEDGER).select("delivery_id")
-        pending = pending.join(loaded, "delivery_id", "left_anti")
-        pending = pending.select("delivery_id", "file_name", "arrived_at")
         # A delivery's lines carry its arrival time, so only that time range of
         # the landed rows is read; Parquet statistics skip everything else.
-        span = pending.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
-        if span["lo"] is None:
-            continue
-        window = rows.filter((F.col("ingested_at") >= ntz(span["lo"])) & (F.col("ingested_at") <= ntz(span["hi"])))
-        lines = delivery_lines(window, pending, ["delivery_id"]).withColumn("kind", F.lit(LINE))
-        entries = pending.select("delivery_id", "file_name", F.col("arrived_at").alias("ingested_at")).withColumn(
-            "kind", F.lit(LEDGER)
+        lo, hi = ntz(min(s["lo"] for s in due)), ntz(max(s["hi"] for s in due))
+        pending = missing.filter(F.col("arrived_at").between(lo, hi))
+        lines = delivery_lines(rows.filter(F.col("ingested_at").between(lo, hi)), pending, ["delivery_id"])
+        entries = pending.select("delivery_id", "file_name", F.col("arrived_at").alias("ingested_at"))
+        batch = lines.withColumn("kind", F.lit(LINE)).unionByName(
+            entries.withColumn("kind", F.lit(LEDGER)), allowMissingColumns=True
         )
-        batch = lines.unionByName(entries, allowMissingColumns=True).withColumn("load_day", F.lit(day))
-        write_parquet(batch, target, partition_by=["load_day", "kind"], mode="overwrite", dynamic=True)
-    final = _written(spark, target, line_schema)
+        log.commit(batch.select(*stored.fieldNames()))
+    final = log.read(log.entries(), stored)
     return final.filter(F.col("kind") == LINE).select(*line_schema.fieldNames())

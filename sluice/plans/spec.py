@@ -21,10 +21,11 @@ import json
 import os
 import posixpath
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from string import Template
 from urllib.parse import urlsplit
 
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from sluice.operators.rules import RuleError, RuleSet, check_rules, rules_from_business_map
@@ -170,8 +171,18 @@ def _place(location: str) -> tuple[str, str]:
     return f"{parts.scheme}://{parts.netloc}" if parts.netloc else "", path.rstrip("/") + "/"
 
 
+def _stored(ref: TableRef) -> TableRef:
+    """A catalog table with the location of its files, if the session knows the table."""
+    spark = SparkSession.getActiveSession()
+    if ref.location is not None or spark is None or not spark.catalog.tableExists(ref.name):
+        return ref
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {ref.name}").filter("col_name = 'Location'").first()
+    return replace(ref, location=details["data_type"]) if details else ref
+
+
 def overlaps(a: TableRef, b: TableRef) -> bool:
     """True when two tables share storage (one location inside the other)."""
+    a, b = _stored(a), _stored(b)
     if a.location is None or b.location is None:
         return a.location is None and b.location is None and a.name == b.name
     (store, x), (other, y) = _place(a.location), _place(b.location)

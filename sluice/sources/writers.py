@@ -7,7 +7,6 @@ made current, so a failure at any point leaves the old table readable.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.sources.commits import CommitLog
 from sluice.sources.credentials import BucketCredentials, credential_options, normalize_uri
 
 
@@ -143,9 +143,6 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, stage_root: str
     return location
 
 
-_SNAPSHOT = re.compile(r"/snapshot=([0-9]+)/")
-
-
 def ensure_table(
     spark: SparkSession,
     path: str,
@@ -168,62 +165,33 @@ def ensure_table(
 class UpdatableTable:
     """A table at a path that is updated by committing whole snapshots.
 
-    Each commit writes the complete new state as partition
-    ``snapshot=<n+1>``; the latest committed snapshot is the table.  A write
-    that fails never commits its partition, so readers keep seeing the
-    previous state.  Readers prune to one snapshot by partition filter.
-    Old snapshots stay for audit until a retention job removes them.
-
-    With a ``schema`` the table is created empty on first use; without one
-    it must already exist and its schema is read from its files.
+    The latest commit in the table's :class:`CommitLog` is the table, so a
+    write that fails leaves readers with the previous state.  Old snapshots
+    stay for audit until a retention job removes them.  Without a ``schema``
+    it is read from the files.
     """
 
-    column = "snapshot"
-
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None, format: str = "parquet"):
-        self.spark = spark
         self.path = normalize_uri(path)
         self.schema = schema
-        self.format = format
-        self._ready = False
-
-    def _stored(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(self.column, T.IntegerType())])
-
-    def _all(self) -> DataFrame:
-        if self.schema is None:
-            return self.spark.read.format(self.format).load(self.path)
-        if not self._ready:
-            ensure_table(self.spark, self.path, self._stored(), [self.column], self.format)
-            self._ready = True
-        return self.spark.read.format(self.format).schema(self._stored()).load(self.path)
+        self.log = CommitLog(spark, path, format)
 
     def latest_version(self) -> int | None:
-        """Highest committed snapshot, found by listing files (no Spark job)."""
-        versions = [int(m.group(1)) for f in self._all().inputFiles() if (m := _SNAPSHOT.search(f))]
-        return max(versions) if versions else None
+        """Number of the latest snapshot; None before the first."""
+        return max((e["version"] for e in self.log.entries()), default=None)
 
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest_version() if version is None else version
-        if v is None:
+        entries = self.log.entries()
+        chosen = [e for e in entries if version is None or e["version"] == version][-1:]
+        if not chosen:
             raise FileNotFoundError(f"no committed snapshot at {self.path}")
-        return self._all().filter(F.col(self.column) == F.lit(v)).drop(self.column)
+        return self.log.read(chosen, self.schema)
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next snapshot and return its number."""
         if self.schema is None:
             self.schema = df.schema
-        current = self.latest_version()
-        nxt = 1 if current is None else current + 1
-        (
-            df.select(*self.schema.fieldNames())
-            .withColumn(self.column, F.lit(nxt))
-            .write.format(self.format)
-            .mode("append")
-            .partitionBy(self.column)
-            .save(self.path)
-        )
-        return nxt
+        return self.log.commit(df.select(*self.schema.fieldNames()))["version"]
 
 
 def write_jdbc(
@@ -306,18 +274,26 @@ def write_linked(
     sink,
     columns: Sequence[str],
     key_fn=None,
+    run: str | None = None,
 ) -> DataFrame:
     """Write full rows to the lake and a projection to a keyed table under one id.
 
     The id is generated once, while writing the lake copy; the projection is
     then read back from that copy, so both sinks carry the same id for the
-    same row.  Rows already in the sink (same id) are not inserted again.
-    Returns the lake copy as written.
+    same row.  Ids continue after the highest one of earlier runs, so new rows
+    are never taken for old ones.  ``run`` names the run: a retry under the same
+    name reuses its lake copy and adds only the rows that the sink lacks.
+    Returns this run's lake copy.
     """
     from sluice.operators.keys import with_unique_key
 
-    keyed = (key_fn or with_unique_key)(df, key)
-    write_parquet(keyed, lake_path)
-    written = read_back(df.sparkSession, lake_path, keyed.schema)
+    log = CommitLog(df.sparkSession, lake_path)
+    earlier = log.entries()
+    mine = [e for e in earlier if run is not None and e["run"] == run]
+    if not mine:
+        start = max((e["highest"] for e in earlier if e["highest"] is not None), default=-1) + 1
+        keyed = (key_fn or with_unique_key)(df, key).withColumn(key, F.col(key) + F.lit(start))
+        mine = [log.commit(keyed, run, key)]
+    written = log.read(mine[:1])
     insert_new_keys(sink, written.select(key, *columns), key)
     return written

@@ -12,7 +12,7 @@ from sluice.operators.rules import RuleSet, violation
 from sluice.operators.scd import BATCH_LEDGER_SCHEMA, apply_scd2, latest_per_key
 from sluice.plans.pipeline import plan_pipeline
 from sluice.plans.spec import PipelineSpec
-from sluice.sources.writers import UpdatableTable, ensure_table, read_back
+from sluice.sources.writers import UpdatableTable, ensure_table, read_back, write_parquet
 
 
 def _await(queries: list[StreamingQuery]) -> None:
@@ -218,48 +218,75 @@ class DailyCountsStream(_SnapshotAggregate):
 
 
 class Scd2BatchStream(_Stream):
-    """Apply each daily change batch to the dimension as it lands.
-
-    Every micro-batch is split by batch date and the batches are applied in
-    date order, each as one type 2 load committed as a new dimension
-    snapshot and then recorded in a ledger.  A batch already in the ledger is
-    skipped, so a replayed micro-batch or a restart never applies a batch
-    twice (and a second application would change nothing anyway).
+    """Apply each daily change batch to the dimension once all its files have landed.
+
+    A day's rows may come in any number of files and micro-batches.  They are
+    held until a row of a later day arrives, or until :meth:`complete` says that
+    the feed is complete so far; then the day is applied as one type 2 load,
+    committed as a new dimension snapshot and recorded in a ledger.  Days in the
+    ledger are skipped, so a replayed micro-batch or a restart never applies one
+    twice.  Rows that land after their day or a later one was applied can't
+    change history any more; :meth:`late_rows` returns them.
     """
 
-    def __init__(self, spark, start: DataFrame, landing, schema, out, max_files_per_trigger: int = 1):
+    LEDGER_SCHEMA = T.StructType([*BATCH_LEDGER_SCHEMA.fields, T.StructField("last_micro_batch", T.LongType())])
+
+    def __init__(self, spark, start: DataFrame, landing, schema, out, max_files_per_trigger=None):
         super().__init__(spark, landing, schema, out, max_files_per_trigger)
         self.start_dimension = start
+        self.dimension = UpdatableTable(spark, f"{self.out}/dimension", start.schema)
 
-    @property
-    def dimension(self) -> UpdatableTable:
-        if getattr(self, "_dimension", None) is None:
-            self._dimension = UpdatableTable(self.spark, f"{self.out}/dimension", self.start_dimension.schema)
-        return self._dimension
-
-    @property
-    def ledger(self) -> str:
-        return f"{self.out}/applied_batches"
+    def _ledger(self) -> DataFrame:
+        path = f"{self.out}/applied_batches"
+        ensure_table(self.spark, path, self.LEDGER_SCHEMA)
+        return self.spark.read.schema(self.LEDGER_SCHEMA).parquet(path)
 
-    def _applied(self) -> set:
-        ensure_table(self.spark, self.ledger, BATCH_LEDGER_SCHEMA)
-        return {r["batch_date"] for r in self.spark.read.schema(BATCH_LEDGER_SCHEMA).parquet(self.ledger).collect()}
+    def _landed(self) -> DataFrame:
+        """All rows seen so far, by day and micro-batch."""
+        schema = T.StructType([*self.schema.fields, T.StructField("micro_batch", T.LongType())])
+        ensure_table(self.spark, f"{self.out}/landed", schema, ["batch_date", "micro_batch"])
+        return self.spark.read.schema(schema).parquet(f"{self.out}/landed")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        dim = self.dimension
-        if dim.latest_version() is None:
-            dim.commit(self.start_dimension)
-        applied = self._applied()
-        days = sorted(r["batch_date"] for r in batch.select("batch_date").distinct().collect())
-        for day in days:
-            if day in applied:
+        self._landed()
+        # A replayed micro-batch replaces the rows it wrote before.
+        write_parquet(
+            batch.withColumn("micro_batch", F.lit(batch_id).cast("long")),
+            f"{self.out}/landed",
+            partition_by=["batch_date", "micro_batch"],
+            dynamic=True,
+        )
+        self._apply(newest_too=False)
+
+    def complete(self) -> None:
+        """Apply the newest day as well: the feed has delivered all of it."""
+        self._apply(newest_too=True)
+
+    def _apply(self, newest_too: bool) -> None:
+        if self.dimension.latest_version() is None:
+            self.dimension.commit(self.start_dimension)
+        landed = self._landed()
+        seen = landed.filter("batch_date is not null").groupBy("batch_date").agg(F.max("micro_batch").alias("last"))
+        days = sorted(map(tuple, seen.collect()))
+        applied = self._ledger().agg(F.max("batch_date")).first()[0]
+        for day, last in days if newest_too else days[:-1]:
+            if applied is not None and day <= applied:
                 continue
             source = latest_per_key(
-                batch.filter(F.col("batch_date") == F.lit(day)), ["id"], ["extracted_at"], ["column_to_check"]
+                landed.filter(F.col("batch_date") == F.lit(day)), ["id"], ["extracted_at"], ["column_to_check"]
             )
-            version = dim.commit(apply_scd2(dim.read(), source, day))
-            entry = self.spark.createDataFrame([(day, version)], BATCH_LEDGER_SCHEMA)
-            entry.write.mode("append").parquet(self.ledger)
+            version = self.dimension.commit(apply_scd2(self.dimension.read(), source, day))
+            entry = self.spark.createDataFrame([(day, version, last)], self.LEDGER_SCHEMA)
+            entry.write.mode("append").parquet(f"{self.out}/applied_batches")
+
+    def late_rows(self) -> DataFrame:
+        """Rows that landed too late to be applied."""
+        ledger = self._ledger()
+        applied = ledger.agg(F.max("batch_date")).first()[0]
+        known = ledger.groupBy("batch_date").agg(F.max("last_micro_batch").alias("last"))
+        rows = self._landed().filter(F.col("batch_date") <= F.lit(applied).cast("date")).join(known, "batch_date", "left")
+        late = F.col("last").isNull() | (F.col("micro_batch") > F.col("last"))
+        return rows.filter(late).select(*self.schema.fieldNames())
 
     def start(self) -> list[StreamingQuery]:
         q = (

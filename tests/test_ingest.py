@@ -158,3 +158,21 @@ def test_incremental_ingest_restarts_without_loss_or_repeats(spark):
             ("a.csv", 1, t(2024, 4, 3, 9), 3), ("b.csv", 1, t(2024, 4, 2, 9), 2)]
     for df in (whole, resumed, again):
         assert sorted(map(tuple, df.collect())) == want
+
+
+def test_a_delivery_after_its_days_load_is_loaded_next(spark):
+    from sluice.operators.incremental import incremental_ingest
+    from sluice.session import new_run_dir
+
+    t = dt.datetime
+    times = [t(2024, 4, 1, 9), t(2024, 4, 1, 15)]
+    manifest = spark.createDataFrame(
+        [(i, "a.csv", x) for i, x in enumerate(times)], "delivery_id bigint, file_name string, arrived_at timestamp_ntz"
+    )
+    rows = spark.createDataFrame([("a.csv", x) for x in times], "file_name string, ingested_at timestamp_ntz")
+    target = new_run_dir(spark, "test-incr-late")
+    early = incremental_ingest(spark, rows.limit(1), manifest.filter("delivery_id = 0"), target, [dt.date(2024, 4, 1)])
+    assert [r["delivery_id"] for r in early.collect()] == [0]
+    for _ in range(2):
+        late = incremental_ingest(spark, rows, manifest, target, [dt.date(2024, 4, 1)])
+        assert sorted(r["delivery_id"] for r in late.collect()) == [0, 1]

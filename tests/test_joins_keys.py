@@ -62,13 +62,13 @@ def test_salted_join_equals_plain_join(spark):
         "k string, v int",
     )
     small = spark.createDataFrame([("hot", "H1"), ("hot", "H2"), ("k1", "one"), (None, "null")], "sk string, s string")
-    hot = hot_keys(big, ["k"], min_rows=100)
+    hot = hot_keys(big, ["k"], share=0.3)
     assert hot == [("hot",)]
     for how in ("inner", "left"):
         salted = salted_join(big, small, [F.col("k")], ["sk"], how, hot, buckets=7)
         plain = big.join(small, big["k"] == small["sk"], how)
         assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    forced = skew_safe_join(big, small, [F.col("k")], ["sk"], "left", broadcast_max_rows=1, hot_rows=100)
+    forced = skew_safe_join(big, small, [F.col("k")], ["sk"], "left", broadcast_max_rows=1, hot_share=0.3)
     assert forced.count() == big.join(small, big["k"] == small["sk"], "left").count()
 
 
@@ -140,6 +140,17 @@ def test_linked_write_agrees_between_sinks_and_is_idempotent(spark):
     assert sink.read(schema).count() == 5
 
 
+def test_linked_writes_continue_across_runs(spark):
+    out = new_run_dir(spark, "test-linked-runs")
+    sink = LakeTable(spark, out + "/exceptions")
+    days = [spark.createDataFrame([(f"{d}{i}", str(i)) for i in range(3)], "column1 string, column2 string") for d in "ab"]
+    for run in ("first", "second", "second"):  # the second run is tried twice
+        lake = write_linked(days[run == "second"], "unique_id", out + "/lake", sink, ["column1", "column2"], run=run)
+    stored = sorted(map(tuple, sink.read(lake.schema).select("column1", "column2").collect()))
+    assert stored == [(f"{d}{i}", str(i)) for d in "ab" for i in range(3)]
+    assert lake.join(sink.read(lake.schema), ["unique_id", "column1", "column2"]).count() == 3
+
+
 def test_reordered_csv_header_raises(spark, tmp_path):
     # Made-up CSV files for the test.
     good = tmp_path / "good.csv"

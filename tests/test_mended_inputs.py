@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sluice.operators.ingest import parse_run_requests
 from sluice.operators.rules import typed_value
 from sluice.operators.scd import merge_into
-from sluice.plans.spec import _place
+from sluice.plans.spec import TableRef, _place, overlaps
+from sluice.session import new_run_dir
 
 
 def test_conf_must_be_one_object_and_names_strings(spark):
@@ -34,3 +35,10 @@ def test_merge_refuses_repeated_source_keys(spark):
 
 def test_places_that_may_be_the_same():
     assert _place("/x") == _place("file:/x") == _place("hdfs:///x/") != _place("s3://bucket/x") == _place("s3a://bucket/x")
+
+
+def test_a_catalog_source_overlaps_the_folder_that_stores_it(spark):
+    path = new_run_dir(spark, "test-stored-table")
+    spark.range(3).write.option("path", path).saveAsTable("stored_source")
+    assert overlaps(TableRef("stored_source", None), TableRef("t", path))
+    assert not overlaps(TableRef("stored_source", None), TableRef("t", path + "-other"))

@@ -129,6 +129,17 @@ def test_updatable_table_keeps_last_good_snapshot(spark, f1):
     assert table.latest_version() == 1 and table.read().count() == 8
 
 
+def test_half_written_snapshots_are_ignored_and_empty_ones_count(spark, f1):
+    target, _ = f1
+    path = new_run_dir(spark, "test-half-written") + "/dim"
+    table = UpdatableTable(spark, path, target.schema)
+    table.commit(target)
+    target.limit(1).write.parquet(path + "/data/stopped")  # files of a write that never committed
+    assert table.read().count() == 8
+    assert table.commit(target.limit(0)) == 2
+    assert table.read().count() == 0 and table.read(1).count() == 8
+
+
 def test_integrity_report_finds_each_problem(spark):
     rows = [
         (1, "a", D(2024, 1, 1), None, True), (1, "b", D(2024, 2, 1), None, True),       # two current, overlap

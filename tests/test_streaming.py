@@ -101,12 +101,22 @@ def test_dimension_stream_applies_batches_in_order(spark):
         (1, "c", dt.date(2024, 4, 2), dt.datetime(2024, 4, 2, 2)),
     ]
     feed_df = spark.createDataFrame(feed, feed_schema)
-    job = Scd2BatchStream(spark, start, out + "/landing", feed_df.schema, out + "/stream")
-    for day in (dt.date(2024, 4, 1), dt.date(2024, 4, 2)):
-        feed_df.filter(F.col("batch_date") == day).coalesce(1).write.mode("append").parquet(out + "/landing")
-        job.run_available()
+    days = (dt.date(2024, 4, 1), dt.date(2024, 4, 2))
+    for day in days:
+        for row in feed_df.filter(F.col("batch_date") == day).collect():
+            # Every row is a file and a micro-batch of its own, read by a restarted job.
+            spark.createDataFrame([row], feed_schema).coalesce(1).write.mode("append").parquet(out + "/landing")
+            job = Scd2BatchStream(spark, start, out + "/landing", feed_df.schema, out + "/stream", 1)
+            job.run_available()
+    assert job.result().filter("expiry_date = '2024-04-02'").count() == 0  # the second day may go on
+    job.complete()
     want = start
     for day in (dt.date(2024, 4, 1), dt.date(2024, 4, 2)):
         src = latest_per_key(feed_df.filter(F.col("batch_date") == day), ["id"], ["extracted_at"], ["column_to_check"])
         want = apply_scd2(want, src, day)
     assert sorted(map(tuple, job.result().collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert job.late_rows().count() == 0
+    late = spark.createDataFrame([(9, "z", dt.date(2024, 4, 1), dt.datetime(2024, 4, 3, 1))], feed_schema)
+    late.write.mode("append").parquet(out + "/landing")
+    job.run_available()
+    assert [r["id"] for r in job.late_rows().collect()] == [9]
