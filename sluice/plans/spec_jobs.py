@@ -176,12 +176,12 @@ def spec_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     variables = _variables(tables_dir, out)
     rows = []
     landed = table(spark, tables_dir, "landed_rows")
-    for folder in (LANDING_SPECS, SPEC_DIR):
+    for folder in (LANDING_SPECS, os.path.join(SPEC_DIR, "orders"), SPEC_DIR):
         for name in sorted(os.listdir(folder)):
             path = os.path.join(folder, name)
             if os.path.isdir(path):
                 continue
-            kind = "spec" if folder == LANDING_SPECS else "rules"
+            kind = "rules" if folder == SPEC_DIR else "spec"
             try:
                 if kind == "spec":
                     spec = parse_spec(load_document(path, variables))

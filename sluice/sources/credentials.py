@@ -10,6 +10,7 @@ names matching ``secret`` or ``access.key`` in plans and logs.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -50,3 +51,14 @@ def credential_options(uri: str, credentials: BucketCredentials | None) -> dict[
             "org.apache.hadoop.fs.s3a.TemporaryAWSCredentialsProvider"
         )
     return opts
+
+
+def options_for_all(
+    uris: Sequence[str], credentials: BucketCredentials | Mapping[str, BucketCredentials] | None
+) -> dict[str, str]:
+    """Options for one read over several buckets: keys by bucket name, or the same keys for each."""
+    opts: dict[str, str] = {}
+    for uri in uris:
+        own = credentials.get(bucket_of(uri)) if isinstance(credentials, Mapping) else credentials
+        opts.update(credential_options(uri, own))
+    return opts

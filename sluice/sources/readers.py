@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sources.credentials import BucketCredentials, credential_options, normalize_uri
+from sluice.sources.credentials import BucketCredentials, credential_options, normalize_uri, options_for_all
 
 
 def read_parquet(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
@@ -100,13 +100,14 @@ def read_files(
     paths: list[str],
     format: str = "csv",
     schema: T.StructType | None = None,
-    credentials: BucketCredentials | None = None,
+    credentials: BucketCredentials | Mapping[str, BucketCredentials] | None = None,
 ) -> DataFrame:
     """Read many files in one scan, with each row's ``file_name`` and ``file_modified``.
 
     One job packs all files into tasks by size instead of one task per
     file.  CSV files need their header, and with a schema a header naming
-    other columns (or the same ones reordered) fails the read.
+    other columns (or the same ones reordered) fails the read.  Files in
+    several buckets take a mapping from bucket name to its keys.
     """
     if not paths:
         raise ValueError("no files to read")
@@ -114,7 +115,7 @@ def read_files(
     if format == "csv":
         opts = {"header": "true", "enforceSchema": "false"}
     locations = [normalize_uri(p) for p in paths]
-    opts.update(credential_options(locations[0], credentials))
+    opts.update(options_for_all(locations, credentials))
     reader = spark.read.format(format).options(**opts)
     if schema is not None:
         reader = reader.schema(schema)

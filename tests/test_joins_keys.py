@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice.operators.joins import broadcast_if_small, hot_keys, salted_join, skew_safe_join
 from sluice.operators.keys import with_dense_key, with_unique_key
 from sluice.session import new_run_dir
-from sluice.sources.credentials import BucketCredentials, credential_options
+from sluice.sources.credentials import BucketCredentials, credential_options, options_for_all
 from sluice.sources.readers import read_csv
 from sluice.sources.writers import LakeTable, read_back, write_linked, write_parquet
 from tests.compare import plan_text
@@ -173,6 +173,16 @@ def test_credentials_stay_with_their_bucket():
     assert credential_options("/local/path", keys) == {}
 
 
+def test_each_bucket_of_one_read_gets_its_own_keys():
+    # Made-up keys for the test.
+    keys = {"a": BucketCredentials("KEY-A", "made-up-a"), "b": BucketCredentials("KEY-B", "made-up-b")}
+    opts = options_for_all(["s3://a/x.csv", "s3a://b/y.csv", "s3://open/z.csv"], keys)
+    assert {k: v for k, v in opts.items() if k.endswith("access.key")} == {
+        "fs.s3a.bucket.a.access.key": "KEY-A",
+        "fs.s3a.bucket.b.access.key": "KEY-B",
+    }
+
+
 def test_bucket_keys_stay_out_of_plans(spark, tmp_path):
     # Made-up keys for the test; the options are passed exactly as for a bucket read.
     path = str(tmp_path / "t")
