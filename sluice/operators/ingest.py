@@ -8,10 +8,12 @@ file name and load time, and one Spark job handles every file at once.
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import arrival_date, file_stem, strict_date, valid_file_name
@@ -269,15 +271,16 @@ def late_rows(rows: DataFrame, days: int) -> DataFrame:
 def volume_anomalies(rows: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Arrival days whose line count is more than ``threshold`` median deviations from the median.
 
-    The per-day counts are one row per calendar day, so the two medians are
-    computed over that small table.
+    The landed rows are counted once.  The counts are one row per calendar
+    day, few enough to sit in one row while both medians are taken.
     """
     daily = rows.groupBy(arrival_date("ingested_at").alias("arrival_date")).agg(F.count(F.lit(1)).alias("lines"))
-    m = daily.agg(F.median("lines")).first()[0]
-    if m is None:
-        return daily.withColumn("anomalous", F.lit(False))
-    mad = daily.agg(F.median(F.abs(F.col("lines") - F.lit(m)))).first()[0]
-    return daily.withColumn("anomalous", F.abs(F.col("lines") - F.lit(m)) > F.lit(threshold * mad))
+    days = daily.agg(F.collect_list(F.struct("arrival_date", "lines")).alias("days"), F.median("lines").alias("m"))
+    off = days.select("m", F.explode("days").alias("d")).select("d.*", F.abs(F.col("d.lines") - F.col("m")).alias("off"))
+    spread = off.agg(F.collect_list(F.struct("*")).alias("days"), F.median("off").alias("mad"))
+    return spread.select("mad", F.explode("days").alias("d")).select(
+        "d.arrival_date", "d.lines", (F.col("d.off") > threshold * F.col("mad")).alias("anomalous")
+    )
 
 
 def latest_delivery_rows(rows: DataFrame) -> DataFrame:
@@ -287,6 +290,102 @@ def latest_delivery_rows(rows: DataFrame) -> DataFrame:
     return rows.join(latest, cond, "left_semi").distinct()
 
 
+def redelivery_changes(rows: DataFrame, line_key: str = "line_no") -> DataFrame:
+    """Line by line, what each re-delivery of a file changed against the delivery before it.
+
+    A row stands for its line in its own delivery and, as the old state, in
+    the file's next one.  One aggregate brings both states of a line
+    together; exact copies of a row collapse before the shuffle.  Returns the
+    lines that differ: ``change`` is 'added', 'removed' or 'changed', and
+    ``changed_columns`` names the differing columns of changed lines.
+    """
+    values = [c for c in rows.columns if c not in ("file_name", "ingested_at", line_key)]
+    by_time = Window.partitionBy("file_name").orderBy("ingested_at")
+    deliveries = (
+        rows.select("file_name", "ingested_at").distinct()
+        .withColumn("_before", F.lag("ingested_at").over(by_time))
+        .withColumn("_next", F.lead("ingested_at").over(by_time))
+    )
+    state = F.struct(*values)
+    roles = F.array(
+        F.when(F.col("_before").isNotNull(), F.struct(F.col("ingested_at").alias("at"), state.alias("new"), F.lit(None).alias("old"))),
+        F.when(F.col("_next").isNotNull(), F.struct(F.col("_next").alias("at"), F.lit(None).alias("new"), state.alias("old"))),
+    )
+    lines = (
+        rows.join(deliveries, ["file_name", "ingested_at"])
+        .select("file_name", line_key, F.explode(F.filter(roles, lambda r: r.isNotNull())).alias("r"))
+        .groupBy("file_name", F.col("r.at").alias("ingested_at"), line_key)
+        .agg(F.max("r.new").alias("new"), F.max("r.old").alias("old"))
+    )
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in values])
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (
+        lines.withColumn("change", change)
+        .withColumn("changed_columns", F.when(F.col("change") == "changed", differing))
+        .filter((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+        .select("file_name", "ingested_at", line_key, "change", "changed_columns")
+    )
+
+
+def _running_medians(batches):
+    """Add to deliveries sorted by file and time the median ratio of the file's earlier ones.
+
+    Two heaps hold the lower and the upper half of the ratios seen, so each
+    delivery costs a few steps however many the file has had.
+    """
+    name, at, waiting = None, None, []
+    low, high = [], []  # low holds negated numbers: its top is the largest of the lower half
+    for batch in batches:
+        usual = []
+        for file, time, ratio in zip(*(batch.column(c).to_pylist() for c in ("file_name", "arrived_at", "bytes_per_line"))):
+            if file != name:
+                name, at, waiting, low, high = file, time, [], [], []
+            if time != at:  # deliveries of the same moment don't count for each other
+                for x in waiting:
+                    heapq.heappush(high, -heapq.heappushpop(low, -x))
+                    if len(high) > len(low):
+                        heapq.heappush(low, -heapq.heappop(high))
+                at, waiting = time, []
+            if ratio is not None:
+                waiting.append(ratio)
+            usual.append(None if not low else -low[0] if len(low) > len(high) else (high[0] - low[0]) / 2)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("delivery_id"), batch.column("file_name"), batch.column("bytes_per_line"), pa.array(usual, pa.float64())],
+            ["delivery_id", "file_name", "bytes_per_line", "usual_bytes_per_line"],
+        )
+
+
+def size_verdicts(deliveries: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Compare each delivery's bytes per line with the median of the file's earlier deliveries.
+
+    ``status`` is 'no_lines' or 'no_history' when there is nothing to compare,
+    'truncated' below 1 / ``factor`` of the usual ratio, 'padded' above
+    ``factor`` times it, else 'ok'.  Later deliveries never change a verdict.
+    Spark sorts the deliveries by file and time; a task streams through them
+    and keeps only the numbers of the file at hand.
+    """
+    ratio = F.when(F.col("landed_lines") > 0, F.col("size_bytes") / F.col("landed_lines"))
+    compared = (
+        deliveries.select("delivery_id", "file_name", "arrived_at", ratio.alias("bytes_per_line"))
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "arrived_at")
+        .mapInArrow(
+            _running_medians, "delivery_id long, file_name string, bytes_per_line double, usual_bytes_per_line double"
+        )
+    )
+    mine, usual = F.col("bytes_per_line"), F.col("usual_bytes_per_line")
+    return compared.withColumn(
+        "status",
+        F.when(mine.isNull(), "no_lines")
+        .when(usual.isNull(), "no_history")
+        .when(mine < usual / factor, "truncated")
+        .when(mine > usual * factor, "padded")
+        .otherwise("ok"),
+    )
+
+
 def duplicate_rows(rows: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) with more than one member."""
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)

@@ -8,9 +8,8 @@ Every operator here is a handful of joins and aggregates keyed on the
 dimension key.  The batch is usually far smaller than the dimension, so the
 joins against it become broadcast joins once adaptive execution sees its
 size, and the large dimension is streamed through them without a shuffle;
-when the batch is not small they stay sort-merge joins.  Change detection
-reads current rows only; closed history rows are passed through unchanged
-by the one rewrite pass.
+when the batch is not small they stay sort-merge joins.  Only current rows
+are ever joined; closed history rows are carried over as they are.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.session import new_run_dir
+
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
 
 # Ledger of the change batches applied one by one, and the snapshot each produced.
@@ -185,6 +186,22 @@ def expired_versions(
     )
 
 
+def _split_history(target: DataFrame, dim: Dimension) -> tuple[DataFrame, DataFrame]:
+    """The current rows and all others; both filters reach the scan."""
+    current = F.coalesce(F.col(dim.current), F.lit(False))
+    return target.filter(F.col(dim.current)), target.filter(~current)
+
+
+def _closed(df: DataFrame, hit: Column, as_of: Column, dim: Dimension) -> DataFrame:
+    """``df`` with an end on ``as_of`` for the rows that ``hit`` names."""
+    return df.withColumns(
+        {
+            dim.expiry: F.when(hit, as_of.cast("date")).otherwise(F.col(dim.expiry)),
+            dim.current: F.when(hit, F.lit(False)).otherwise(F.col(dim.current)),
+        }
+    )
+
+
 def apply_scd2(
     target: DataFrame,
     source: DataFrame,
@@ -200,17 +217,53 @@ def apply_scd2(
     ``skip_null_new`` a new key whose tracked values are not all set gains
     nothing.  Keys absent from the batch are untouched, so applying the same
     batch twice changes nothing.
+
+    The batch's statuses are computed once and written to the shared folder;
+    the load then joins current rows to that small table.
     """
-    status = change_status(target, source, dim, null_safe)
-    changed = _changed_keys(status, dim)
-    hit = F.col(dim.current) & F.coalesce(F.col("_chg"), F.lit(False))
-    kept = (
-        target.join(changed, list(dim.keys), "left")
-        .withColumn(dim.expiry, F.when(hit, F.lit(as_of).cast("date")).otherwise(F.col(dim.expiry)))
-        .withColumn(dim.current, F.when(hit, F.lit(False)).otherwise(F.col(dim.current)))
-        .select(*target.columns)
+    spark = target.sparkSession
+    found = change_status(target, source, dim, null_safe).select(*dim.keys, *dim.tracked, "change")
+    path = new_run_dir(spark, "change-status")
+    found.write.parquet(path)
+    status = spark.read.schema(found.schema).parquet(path)
+    current, history = _split_history(target, dim)
+    joined = current.join(_changed_keys(status, dim), list(dim.keys), "left")
+    kept = _closed(joined, F.col("_chg").isNotNull(), F.lit(as_of), dim).select(*target.columns)
+    return history.unionByName(kept).unionByName(_opened(status, as_of, dim, skip_null_new).select(*target.columns))
+
+
+def close_vanished(target: DataFrame, listed: DataFrame, as_of, dim: Dimension = DEFAULT) -> DataFrame:
+    """The dimension after closing, on ``as_of``, the current versions of keys that ``listed`` lacks.
+
+    ``listed`` has the key columns of everything that still exists, repeats
+    allowed.  No row is added, and a second run with the same list changes
+    nothing.
+    """
+    current, history = _split_history(target, dim)
+    known = listed.select(*dim.keys).distinct().withColumn("_known", F.lit(True))
+    joined = current.join(known, list(dim.keys), "left")
+    return history.unionByName(_closed(joined, F.col("_known").isNull(), F.lit(as_of), dim).select(*target.columns))
+
+
+def repair_history(target: DataFrame, dim: Dimension = DEFAULT) -> DataFrame:
+    """One gap-free line of versions per key, from rows that overlap or repeat.
+
+    Versions without a day are dropped.  Of several with one start, that with
+    the earliest end stays, then the one with the smallest values (NULL last).
+    A version ends where the next begins, and the open ones are the current
+    ones.  A sound dimension comes back unchanged.
+
+    An aggregate leaves one version per key and day before any key's rows
+    meet in the window, so repeated rows never pile up in one task.
+    """
+    eff, exp = F.col(dim.effective), F.col(dim.expiry)
+    order = [x for c in (dim.expiry, *dim.tracked) for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    first = (
+        target.filter(exp.isNull() | (exp > eff)).groupBy(*dim.keys, dim.effective).agg(F.min(F.struct(*order)).alias("_v"))
     )
-    return kept.unionByName(_opened(status, as_of, dim, skip_null_new).select(*target.columns))
+    follower = F.lead(dim.effective).over(Window.partitionBy(*dim.keys).orderBy(dim.effective))
+    kept = first.select(*dim.keys, dim.effective, "_v.*").withColumn(dim.expiry, F.least(dim.expiry, follower))
+    return kept.withColumn(dim.current, F.col(dim.expiry).isNull()).select(*target.columns)
 
 
 def merge_into(
@@ -365,14 +418,10 @@ def replayed_dimension(
     first_change = (
         statuses.filter(F.col("change") == CHANGED).groupBy(*dim.keys).agg(F.min(batch).alias("_closed_on"))
     )
-    hit = F.col(dim.current) & F.col("_closed_on").isNotNull()
-    kept = (
-        target.join(first_change, list(dim.keys), "left")
-        .withColumn(dim.expiry, F.when(hit, F.col("_closed_on")).otherwise(F.col(dim.expiry)))
-        .withColumn(dim.current, F.when(hit, F.lit(False)).otherwise(F.col(dim.current)))
-        .select(*target.columns)
-    )
-    return kept.unionByName(versions.select(*target.columns))
+    current, history = _split_history(target, dim)
+    joined = current.join(first_change, list(dim.keys), "left")
+    kept = _closed(joined, F.col("_closed_on").isNotNull(), F.col("_closed_on"), dim).select(*target.columns)
+    return history.unionByName(kept).unionByName(versions.select(*target.columns))
 
 
 def as_of_view(target: DataFrame, day, dim: Dimension = DEFAULT) -> DataFrame:

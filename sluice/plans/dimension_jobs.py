@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.text import ascii_trim
 from sluice.operators.rules import Rule, violation
 from sluice.operators.scd import (
     BATCH_LEDGER_SCHEMA,
@@ -22,12 +23,14 @@ from sluice.operators.scd import (
     batch_statuses,
     check_as_of,
     check_source,
+    close_vanished,
     detect_changes,
     expired_versions,
     integrity_problems,
     latest_per_key,
     merge_expire_or_insert,
     new_versions,
+    repair_history,
     replayed_dimension,
     upsert_latest,
 )
@@ -295,6 +298,35 @@ def validated_scd2_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_scd2_table(spark, name, source.filter(~bad), BATCH_DATE, out)
 
 
+SCD2_CLOSE_VANISHED_SQL = """
+WITH listed AS (
+  SELECT DISTINCT TRY_CAST(trim(common_column, ' ') AS BIGINT) AS id FROM partner_accounts
+  WHERE regexp_full_match(trim(common_column, ' '), '[0-9]+')),
+v AS (SELECT v.*, v.current_flag AND l.id IS NULL AS gone FROM dim_versions v LEFT JOIN listed l ON v.id = l.id)
+SELECT id, column_to_check, effective_date, CASE WHEN gone THEN DATE '2024-04-01' ELSE expiry_date END AS expiry_date,
+       CASE WHEN gone THEN false ELSE current_flag END AS current_flag FROM v"""
+
+
+def scd2_close_vanished(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End the accounts that the full partner file no longer lists.
+
+    A type 2 load of changes never does this, as vanished accounts send no change.
+    """
+    out = new_run_dir(spark, "scd2_close_vanished")
+    name = _register_dimension(spark, tables_dir, out)
+    code = ascii_trim("common_column")
+    number = F.when(code.rlike(r"\A[0-9]+\z"), code.try_cast("bigint"))
+    listed = table(spark, tables_dir, "partner_accounts").select(number.alias("id"))
+    replace_table(spark, name, close_vanished(spark.table(name), listed, BATCH_DATE), out)
+    return spark.table(name)
+
+
+def repair_dimension(spark: SparkSession, name: str, stage_root: str) -> DataFrame:
+    """Repair the versions of a catalog dimension table, replacing it once the result is complete."""
+    replace_table(spark, name, repair_history(spark.table(name)), stage_root)
+    return spark.table(name)
+
+
 # ---------------------------------------------------------------------------
 # All batches.
 

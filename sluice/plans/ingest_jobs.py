@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import strict_date, valid_file_name
+from sluice.operators import ingest
 from sluice.operators.ingest import (
     check_file_names,
     daily_arrivals as daily_arrival_counts,
@@ -365,6 +366,56 @@ def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_rows(table(spark, tables_dir, "landed_rows"))
 
 
+_VALUES = [c for c in LANDED_COLUMNS if c not in ("file_name", "line_no", "ingested_at")]
+_CHANGED = ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _VALUES)
+
+REDELIVERY_CHANGES_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM landed_rows),
+d AS (SELECT file_name, ingested_at, lag(ingested_at) OVER (PARTITION BY file_name ORDER BY ingested_at) AS before
+      FROM (SELECT DISTINCT file_name, ingested_at FROM r)),
+n AS (SELECT r.* FROM r JOIN d USING (file_name, ingested_at) WHERE d.before IS NOT NULL),
+o AS (SELECT r.* EXCLUDE (ingested_at), d.ingested_at FROM r JOIN d ON r.file_name = d.file_name AND r.ingested_at = d.before),
+c AS (
+  SELECT coalesce(n.file_name, o.file_name) AS file_name, coalesce(n.ingested_at, o.ingested_at) AS ingested_at,
+         coalesce(n.line_no, o.line_no) AS line_no,
+         CASE WHEN o.file_name IS NULL THEN 'added' WHEN n.file_name IS NULL THEN 'removed' ELSE 'changed' END AS change,
+         list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS names
+  FROM n FULL JOIN o ON n.file_name = o.file_name AND n.ingested_at = o.ingested_at AND n.line_no = o.line_no)
+SELECT file_name, ingested_at, line_no, change, CASE WHEN change = 'changed' THEN names END AS changed_columns
+FROM c WHERE change <> 'changed' OR len(names) > 0"""
+
+
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each re-delivery of a file changed against the delivery before it, to correct loaded data."""
+    return ingest.redelivery_changes(table(spark, tables_dir, "landed_rows"))
+
+
+DELIVERY_SIZE_CHECK_SQL = """
+WITH d AS (
+  SELECT *, CASE WHEN landed_lines > 0 THEN size_bytes / landed_lines END AS bytes_per_line FROM recurring_deliveries),
+u AS (
+  SELECT *, median(bytes_per_line) OVER (PARTITION BY file_name ORDER BY arrived_at
+    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS usual_bytes_per_line FROM d)
+SELECT delivery_id, file_name, bytes_per_line, usual_bytes_per_line,
+       CASE WHEN bytes_per_line IS NULL THEN 'no_lines' WHEN usual_bytes_per_line IS NULL THEN 'no_history'
+            WHEN bytes_per_line < usual_bytes_per_line / 2 THEN 'truncated'
+            WHEN bytes_per_line > usual_bytes_per_line * 2 THEN 'padded' ELSE 'ok' END AS status
+FROM u"""
+
+
+def delivery_size_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find deliveries that look cut off or padded, before they load.
+
+    The verdicts are written in two partitions.  A load reads ``held=false``;
+    truncated and padded deliveries wait under ``held=true``.
+    """
+    out = new_run_dir(spark, "delivery_size_check")
+    verdicts = ingest.size_verdicts(table(spark, tables_dir, "recurring_deliveries"))
+    held = verdicts.withColumn("held", F.col("status").isin("truncated", "padded"))
+    write_parquet(held, f"{out}/verdicts", partition_by=["held"])
+    return read_back(spark, f"{out}/verdicts", held.schema).select(*verdicts.columns)
+
+
 # ---------------------------------------------------------------------------
 # Quality gate.
 
@@ -400,22 +451,20 @@ def file_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = sample_spec(tables_dir, out)
     manifest = table(spark, tables_dir, "landed_files")
     rows = table(spark, tables_dir, "landed_rows")
-    lines = delivery_lines(rows, manifest, ["delivery_id"])
     bad = any_violation(rows, spec.rules)
-    per_delivery = lines.groupBy("delivery_id").agg(
+    per_delivery = rows.groupBy("file_name", F.col("ingested_at").alias("arrived_at")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("rejected")
     )
     max_pct = int(round(MAX_REJECT_RATE * 100))
     verdicts = (
-        manifest.select("delivery_id", "file_name", "header_line")
-        .join(per_delivery, "delivery_id", "left")
+        manifest.select("delivery_id", "file_name", "arrived_at", "header_line")
+        .join(per_delivery, ["file_name", "arrived_at"], "left")
         .fillna(0, ["lines", "rejected"])
         .withColumn("header_ok", header_problem("header_line", EXPECTED_HEADER).isNull())
         .withColumn("passed", F.col("header_ok") & (F.col("rejected") * 100 <= F.col("lines") * max_pct))
     )
     write_parquet(verdicts, f"{out}/verdicts")
-    verdicts = spark.read.parquet(f"{out}/verdicts").select("delivery_id", "passed")
-    gated = lines.join(verdicts, "delivery_id")
-    write_parquet(gated.filter(~F.col("passed")).drop("passed"), f"{out}/quarantine")
-    passing = gated.filter(F.col("passed")).select(*LANDED_COLUMNS)
+    verdicts = read_back(spark, f"{out}/verdicts", verdicts.schema)
+    write_parquet(delivery_lines(rows, verdicts.filter(~F.col("passed")), ["delivery_id"]), f"{out}/quarantine")
+    passing = delivery_lines(rows, verdicts.filter("passed"), ["delivery_id"]).select(*LANDED_COLUMNS)
     return plan_pipeline(spec, passing).kept

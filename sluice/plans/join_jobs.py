@@ -163,6 +163,29 @@ def partner_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+PARTNER_ACCOUNTS_RESOLVED_SQL = """
+SELECT common_column, account_name, account_tier, opened_on FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY common_column
+    ORDER BY (account_name IS NULL)::INT + (account_tier IS NULL)::INT + (opened_on IS NULL)::INT,
+             account_tier NULLS LAST, account_name NULLS LAST, opened_on NULLS LAST) AS n
+  FROM partner_accounts WHERE common_column IS NOT NULL) WHERE n = 1"""
+
+
+def partner_accounts_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One partner row per account code, so that joins to it don't multiply landed rows.
+
+    The most complete copy wins, then the first by tier, name and opening
+    date.  An aggregate picks it, so the order of the file doesn't matter.
+    """
+    partner = _read(spark, tables_dir, "partner_accounts").filter(F.col("common_column").isNotNull())
+    order = ["account_tier", "account_name", "opened_on"]
+    missing = sum((F.col(c).isNull().cast("int") for c in order), F.lit(0))
+    rank = [x for c in order for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    best = partner.groupBy("common_column").agg(F.min(F.struct(missing.alias("missing"), *rank)).alias("best"))
+    return best.select("common_column", "best.account_name", "best.account_tier", "best.opened_on")
+
+
 def credentialed_bucket_read(
     spark: SparkSession,
     tables_dir: str,

@@ -19,6 +19,7 @@ TABLES = [
     "customer",
     "orders",
     "events",
+    "recurring_deliveries",
     "documents",
 ]
 
