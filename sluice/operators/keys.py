@@ -8,6 +8,7 @@ one task.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from sluice.session import ensure_checkpoint_dir
 
+# Rows that one task sorts and numbers; the number of tasks follows from it.
+ROWS_PER_TASK = 2_000_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -49,7 +52,8 @@ def with_dense_key(
     """
     ensure_checkpoint_dir(df.sparkSession)
     order = _order(order_by)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = num_partitions or max(least, df.count() // ROWS_PER_TASK)
     # Rows equal in the order (exact copies) are split by the task that read
     # them, so a large group of copies does not fall into one range.
     tie = "_sluice_tie"
@@ -64,12 +68,13 @@ def with_dense_key(
     part = F.shiftright(F.col(mid), _LOCAL_BITS)
     local = F.col(mid) - F.shiftleft(part, _LOCAL_BITS)
     sizes = stable.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
-    offsets: dict[int, int] = {}
-    running = start
-    for row in sorted(sizes, key=lambda r: r["_p"]):
-        offsets[row["_p"]] = running
-        running += row["_n"]
-    if not offsets:
-        return stable.drop(mid).withColumn(name, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    return stable.withColumn(name, (offset_map[part] + local + 1).cast("bigint")).drop(mid)
+    sizes.sort(key=lambda r: r["_p"])
+    before = itertools.accumulate((r["_n"] for r in sizes), initial=start)
+    offsets = df.sparkSession.createDataFrame(
+        [(r["_p"], b) for r, b in zip(sizes, before)], "_sluice_part long, _sluice_before long"
+    )
+    return (
+        stable.join(F.broadcast(offsets), part == F.col("_sluice_part"))
+        .withColumn(name, F.col("_sluice_before") + local + 1)
+        .drop(mid, "_sluice_part", "_sluice_before")
+    )

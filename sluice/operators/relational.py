@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-
 
 def apply_filters(df: DataFrame, filters: Sequence[str | Column]) -> DataFrame:
     """Keep rows for which every predicate is TRUE (NULL drops the row).
@@ -53,22 +51,19 @@ def join_sources(
     right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    broadcast: bool = False,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    both_keys: bool = False,
 ) -> DataFrame:
     """Equi-join two tables on columns of the same names.
 
-    Without ``broadcast`` the key columns appear once (a using-join).  With
-    ``broadcast`` the right side is broadcast when its row count is within
-    the bound (checked first; a shuffle join otherwise) and both sides' key
-    columns are kept, the right one prefixed ``right_``.  NULL keys never
-    match; repeated keys multiply rows.
+    The key columns appear once (a using-join), or with ``both_keys`` once
+    from each side, the right ones prefixed ``right_``.  NULL keys never
+    match; repeated keys multiply rows.  Spark broadcasts a side that is small
+    enough in bytes.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not broadcast:
+    if not both_keys:
         return left.join(right, keys, how)
-    renamed = right.withColumnsRenamed({k: f"right_{k}" for k in keys})
-    side, _ = broadcast_if_small(renamed, broadcast_max_rows)
+    side = right.withColumnsRenamed({k: f"right_{k}" for k in keys})
     cond = None
     for k in keys:
         c = left[k] == side[f"right_{k}"]

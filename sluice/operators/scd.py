@@ -188,8 +188,8 @@ def expired_versions(
 
 def _split_history(target: DataFrame, dim: Dimension) -> tuple[DataFrame, DataFrame]:
     """The current rows and all others; both filters reach the scan."""
-    current = F.coalesce(F.col(dim.current), F.lit(False))
-    return target.filter(F.col(dim.current)), target.filter(~current)
+    current = F.col(dim.current)
+    return target.filter(current), target.filter(current.isNull() | ~current)
 
 
 def _closed(df: DataFrame, hit: Column, as_of: Column, dim: Dimension) -> DataFrame:

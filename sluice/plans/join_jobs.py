@@ -1,8 +1,8 @@
 """Jobs that join landed rows to partner, reference and dimension data.
 
-Each side is read from its own bucket with its own keys.  Joins to a side
-of checked small size broadcast it; larger sides are shuffle-joined with the
-hot account code spread over several tasks (see ``operators.joins``).
+Each side is read from its own bucket with its own keys.  Spark broadcasts
+sides that are small in bytes; in joins that may shuffle, the hot account code
+is spread over several tasks (see ``operators.joins``).
 """
 
 from __future__ import annotations
@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import account_id
-from sluice.operators.joins import broadcast_if_small, skew_safe_join
+from sluice.operators.joins import skew_safe_join
 from sluice.plans.tables import LANDED_COLUMNS, table_path
 from sluice.sources.credentials import BucketCredentials
 from sluice.sources.readers import read_bucket
 
-# Reference codes are a fixed list of a few hundred rows; this bound is far above it.
-REF_CODES_MAX_ROWS = 100_000
-
 _RAW_R = ", ".join(f"r.{c}" for c in LANDED_COLUMNS)
 _NON_KEY_R = ", ".join(f"r.{c}" for c in LANDED_COLUMNS if c != "common_column")
 
@@ -59,13 +56,12 @@ def cross_bucket_broadcast_join(
     landing_keys: BucketCredentials | None = None,
     reference_keys: BucketCredentials | None = None,
 ) -> DataFrame:
-    """Landed rows joined to the reference codes, broadcast after a size check, both keys kept."""
+    """Landed rows joined to the reference codes, which Spark broadcasts for their small size, both keys kept."""
     rows = _read(spark, tables_dir, "landed_rows", landing_keys)
     ref = _read(spark, tables_dir, "ref_codes", reference_keys).select(
         F.col("some_key").alias("ref_some_key"), "code_label", "category", "active"
     )
-    side, _ = broadcast_if_small(ref, REF_CODES_MAX_ROWS)
-    return rows.join(side, rows["some_key"] == side["ref_some_key"], "inner").select(
+    return rows.join(ref, rows["some_key"] == ref["ref_some_key"], "inner").select(
         *LANDED_COLUMNS, "ref_some_key", "code_label", "category", "active"
     )
 

@@ -18,6 +18,7 @@ from sluice.operators.rules import any_violation, violations_column
 from sluice.plans.spec_jobs import sample_spec
 from sluice.plans.tables import LANDED_COLUMNS, table
 from sluice.session import new_run_dir
+from sluice.sources.commits import CommitLog
 from sluice.sources.writers import LakeTable, read_back, write_linked, write_parquet
 
 log = logging.getLogger(__name__)
@@ -65,17 +66,23 @@ SELECT {_RAW}, row_number() OVER (ORDER BY ingested_at, file_name, line_no) AS r
 
 def dense_surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys 1..N over the landed rows in load-time, file, line order."""
-    return with_dense_key(table(spark, tables_dir, "landed_rows"), list(KEY_ORDER), "row_key")
+    return issue_dense_keys(table(spark, tables_dir, "landed_rows"), new_run_dir(spark, "dense_surrogate_key"))
 
 
-def extend_dense_keys(keyed: DataFrame, arrivals: DataFrame, key: str = "row_key") -> DataFrame:
-    """Key rows that arrived after ``keyed`` was numbered, continuing after its highest key.
+def issue_dense_keys(arrivals: DataFrame, path: str, key: str = "row_key", run: str | None = None) -> DataFrame:
+    """Key new rows after the highest key ever issued at ``path``, and store them there.
 
-    Keys already issued are never reissued, and later arrivals always get
-    higher keys.
+    The commit log keeps the highest key of every run, so a key is never issued
+    again, not even after its row was deleted.  ``run`` names the run: a retry
+    under the same name returns what the first attempt stored.
     """
-    top = keyed.agg(F.max(key)).first()[0] or 0
-    return with_dense_key(arrivals, list(KEY_ORDER), key, start=int(top))
+    log = CommitLog(arrivals.sparkSession, path)
+    earlier = log.entries()
+    mine = [e for e in earlier if run is not None and e["run"] == run]
+    if not mine:
+        start = max((e["highest"] or 0 for e in earlier), default=0)
+        mine = [log.commit(with_dense_key(arrivals, list(KEY_ORDER), key, start=start), run, key)]
+    return log.read(mine[:1])
 
 
 def linked_id_write(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.text import arrival_date, ntz
 from sluice.operators.rules import (
@@ -42,7 +43,7 @@ from sluice.plans.tables import (
     table,
 )
 from sluice.session import new_run_dir
-from sluice.sources.writers import append_table, read_back, write_parquet
+from sluice.sources.writers import append_table, ensure_table, read_back, write_parquet
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) shared pieces.
@@ -396,27 +397,34 @@ CATALOG_TABLE_APPEND_SQL = SPEC_RUN_SQL
 
 
 def append_runs_by_day(spark: SparkSession, spec: PipelineSpec, rows: DataFrame, name: str, path: str) -> None:
-    """Run ``spec`` once per arrival day of ``rows`` and append each output to catalog table ``name``.
-
-    The table is created on the first run and appended to by column name,
-    partitioned as the spec's target says.  Each row carries the day of the
-    run that wrote it (``run_day``); the days already present are read once
-    before the runs and skipped, so rerunning appends nothing twice.  Each
-    day reads only its own load-time range of the source.
+    """Run ``spec`` once per arrival day of ``rows`` and add each output to catalog table ``name``.
+
+    The table is created on the first run and written by column name.  It is
+    partitioned by the day of the run (``run_day``), then as the spec's target
+    says.  A day is recorded in a ledger beside the table once its output is
+    complete, and recorded days are skipped.  A run that stopped half-way is
+    made again and replaces its own partitions, so each day counts exactly
+    once.  Each day reads only its own load-time range of the source.
     """
+    ledger, entry = f"{path}-runs", T.StructType([T.StructField("run_day", T.DateType())])
+    ensure_table(spark, ledger, entry)
+    done = {r["run_day"] for r in spark.read.schema(entry).parquet(ledger).collect()}
     days = sorted(r["d"] for r in rows.select(arrival_date("ingested_at").alias("d")).distinct().collect())
-    done: set = set()
-    if spark.catalog.tableExists(name):
-        done = {r["run_day"] for r in spark.table(name).select("run_day").distinct().collect()}
+    parts = ["run_day", *spec.target.partition_by]
     for day in days:
         if day in done:
             continue
         daily = rows.filter(
             (F.col("ingested_at") >= ntz(day)) & (F.col("ingested_at") < ntz(day + dt.timedelta(days=1)))
         )
-        kept = plan_pipeline(spec, daily).kept.withColumn("run_day", F.lit(day))
-        append_table(kept, name, path=path, partition_by=spec.target.partition_by)
-        done.add(day)
+        kept = plan_pipeline(spec, daily).kept
+        if not spark.catalog.tableExists(name):
+            append_table(kept.limit(0).withColumn("run_day", F.lit(day)), name, path=path, partition_by=parts)
+        columns = [c for c in spark.table(name).columns if c != "run_day"]
+        output = kept.hint("rebalance", *spec.target.partition_by).select(*columns) if parts[1:] else kept.select(*columns)
+        own = ", ".join([f"run_day = DATE '{day}'", *[f"`{p}`" for p in parts[1:]]])
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({own}) SELECT * FROM {{output}}", output=output)
+        spark.range(0, 1, 1, 1).select(F.lit(day).alias("run_day")).write.mode("append").parquet(ledger)
 
 
 def catalog_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:

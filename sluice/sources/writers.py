@@ -67,11 +67,14 @@ def write_target(
             # dynamic), with the columns lined up by name.
             parts = list(target.partition_by)
             out = df.hint("rebalance", *parts) if parts and rebalance else df
-            (
-                out.select(*spark.table(target.name).columns)
-                .write.option("partitionOverwriteMode", "dynamic" if target.dynamic else "static")
-                .insertInto(target.name, overwrite=True)
-            )
+            setting = "spark.sql.sources.partitionOverwriteMode"
+            before = spark.conf.get(setting)
+            # An insert into a catalog table takes this mode from the session only.
+            spark.conf.set(setting, "dynamic" if target.dynamic else "static")
+            try:
+                out.select(*spark.table(target.name).columns).write.insertInto(target.name, overwrite=True)
+            finally:
+                spark.conf.set(setting, before)
             return
         # A catalog table named by the spec is stored as Parquet unless a file format is given.
         stored = "parquet" if target.format == "table" else target.format

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import broadcast_if_small, hot_keys, salted_join, skew_safe_join
+from sluice.operators.joins import hot_keys, salted_join, skew_safe_join
 from sluice.operators.keys import with_dense_key, with_unique_key
 from sluice.session import new_run_dir
 from sluice.sources.credentials import BucketCredentials, credential_options, options_for_all
@@ -25,11 +25,6 @@ def test_join_kinds(spark, f4):
     left, right = f4
     inner = left.join(right, "common_column", "inner")
     assert inner.count() == 2 and len(inner.columns) == 3
-    side, small = broadcast_if_small(right.withColumnRenamed("common_column", "rk"), 10)
-    assert small
-    both = left.join(side, left["common_column"] == side["rk"])
-    assert both.count() == 2 and len(both.columns) == 4
-    assert "BroadcastHashJoin" in plan_text(spark, both)
     assert left.join(right, "common_column", "left").count() == 5
 
 
@@ -39,9 +34,8 @@ def test_join_sources_kinds(spark, f4):
     left, right = f4
     using = join_sources(left, right, "common_column")
     assert sorted(map(tuple, using.collect())) == [("1", "a", "x"), ("1", "a", "y")]
-    both = join_sources(left, right, "common_column", broadcast=True)
+    both = join_sources(left, right, "common_column", both_keys=True)
     assert both.columns == ["common_column", "l", "right_common_column", "r"] and both.count() == 2
-    assert "BroadcastHashJoin" in plan_text(spark, both)
     assert join_sources(left, right, "common_column", how="left").count() == 5
     stamped = project(left, ["l"], {"flag": F.lit(True)})
     assert stamped.columns == ["l", "flag"]
@@ -49,12 +43,6 @@ def test_join_sources_kinds(spark, f4):
     assert [r["l"] for r in preview(left, 2, ["l"]).collect()] == ["a", "b"]
 
 
-def test_broadcast_is_refused_above_the_bound(spark, f4):
-    _, right = f4
-    _, small = broadcast_if_small(right, 3)
-    assert not small
-
-
 def test_salted_join_equals_plain_join(spark):
     # One hot key holding most rows, some keys absent from the other side, NULL keys.
     big = spark.createDataFrame(
@@ -68,8 +56,9 @@ def test_salted_join_equals_plain_join(spark):
         salted = salted_join(big, small, [F.col("k")], ["sk"], how, hot, buckets=7)
         plain = big.join(small, big["k"] == small["sk"], how)
         assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    forced = skew_safe_join(big, small, [F.col("k")], ["sk"], "left", broadcast_max_rows=1, hot_share=0.3)
+    forced = skew_safe_join(big, small, [F.col("k")], ["sk"], "left", hot_share=0.3)
     assert forced.count() == big.join(small, big["k"] == small["sk"], "left").count()
+    assert "32" in plan_text(spark, forced)  # the hot key's salts
 
 
 def test_unique_keys_are_distinct_across_partitions(spark):
@@ -109,17 +98,19 @@ def test_dense_key_matches_row_number(spark):
     assert with_dense_key(df.limit(0), ["a"], "k").count() == 0
 
 
-def test_later_arrivals_get_higher_dense_keys(spark):
+def test_dense_keys_are_never_issued_twice(spark):
     import datetime as dt
 
-    from sluice.plans.key_jobs import extend_dense_keys
+    from sluice.plans.key_jobs import issue_dense_keys
 
+    path = new_run_dir(spark, "test-dense-keys")
     schema = "file_name string, line_no int, ingested_at timestamp_ntz"
     first = spark.createDataFrame([("b", 1, dt.datetime(2024, 4, 1)), ("a", 2, dt.datetime(2024, 4, 1))], schema)
-    keyed = with_dense_key(first, ["ingested_at", "file_name", "line_no"], "row_key")
-    assert sorted((r["file_name"], r["row_key"]) for r in keyed.collect()) == [("a", 1), ("b", 2)]
+    assert sorted((r["file_name"], r["row_key"]) for r in issue_dense_keys(first, path).collect()) == [("a", 1), ("b", 2)]
+    assert issue_dense_keys(first.limit(0), path).count() == 0
     later = spark.createDataFrame([("a", 1, dt.datetime(2024, 4, 2))], schema)
-    assert [r["row_key"] for r in extend_dense_keys(keyed, later).collect()] == [3]
+    for _ in range(2):  # the second call is a retry
+        assert [r["row_key"] for r in issue_dense_keys(later, path, run="second").collect()] == [3]
 
 
 def test_linked_write_agrees_between_sinks_and_is_idempotent(spark):

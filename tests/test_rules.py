@@ -19,9 +19,9 @@ from sluice.operators.rules import (
 )
 from sluice.operators.relational import apply_filters
 from sluice.plans.pipeline import plan_pipeline, run_pipeline, run_pipelines
-from sluice.plans.spec import SpecError, load_spec, parse_spec
+from sluice.plans.spec import SpecError, TableRef, load_spec, parse_spec
 from sluice.session import new_run_dir
-from sluice.sources.writers import read_back
+from sluice.sources.writers import read_back, write_target
 
 YAML_RULES = {
     "data_validation_rules": [
@@ -232,6 +232,20 @@ def test_daily_appends_happen_once(spark, f3_source):
     append_runs_by_day(spark, spec, rows, name, out + "/t")
     append_runs_by_day(spark, spec, rows, name, out + "/t")
     assert sorted(r["column2"] for r in spark.table(name).collect()) == [51, 100]
+    # As after a stop before the days were recorded: they run again and replace their own rows.
+    again = name + "_again"
+    spark.catalog.createTable(again, path=out + "/t", source="parquet")
+    spark.sql(f"MSCK REPAIR TABLE {again}")
+    append_runs_by_day(spark, spec, rows, again, out + "/restarted")
+    assert sorted(r["column2"] for r in spark.table(again).collect()) == [51, 100]
+
+
+def test_a_catalog_target_keeps_partitions_it_does_not_write(spark):
+    name = "kept_" + new_run_dir(spark, "test-kept").rsplit("/", 1)[-1][:8]
+    target = TableRef(name, None, "table", ("p",), "overwrite", dynamic=True)
+    for rows in ([("a", "01"), ("b", "02")], [("c", "02")]):
+        write_target(spark.createDataFrame(rows, "v string, p string"), target)
+    assert sorted(map(tuple, spark.table(name).collect())) == [("a", "01"), ("c", "02")]
 
 
 def test_allowed_values_compare_the_declared_type(spark):

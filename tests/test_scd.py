@@ -1,6 +1,7 @@
 """Type 2 loads, merges and replays on small hand-built dimensions."""
 
 import datetime as dt
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -12,16 +13,19 @@ from sluice.operators.scd import (
     apply_scd2,
     batch_statuses,
     check_source,
+    close_vanished,
     detect_changes,
     expired_versions,
     integrity_problems,
     merge_expire_or_insert,
     new_versions,
+    repair_history,
     replayed_dimension,
 )
 from sluice.plans.dimension_jobs import load_scd2_table, replay_batches
 from sluice.session import new_run_dir
 from sluice.sources.writers import UpdatableTable, replace_table
+from tests.compare import plan_text
 
 DIM = "id bigint, column_to_check string, effective_date date, expiry_date date, current_flag boolean"
 SRC = "id bigint, column_to_check string"
@@ -282,3 +286,39 @@ def test_latest_snapshot_is_read_by_path(spark, f1):
     latest = read_snapshot(spark, path)
     assert latest.columns == target.columns
     assert _summary(latest) == (14, 9, 6, 3)
+
+
+def test_repaired_history_is_sound_and_stays(spark):
+    day = dt.date
+    rows = [
+        (1, "a", day(2024, 1, 1), None, True), (1, "a", day(2024, 1, 1), day(2024, 4, 1), False),
+        (1, "b", day(2024, 4, 1), None, True), (1, "x", day(2024, 4, 1), day(2024, 4, 1), False),
+        (2, None, day(2024, 1, 1), None, True), (2, "c", day(2024, 1, 1), None, True), (3, "d", day(2024, 2, 1), day(2024, 3, 1), True),
+    ]
+    schema = "id long, column_to_check string, effective_date date, expiry_date date, current_flag boolean"
+    once = repair_history(spark.createDataFrame(rows, schema))
+    want = [
+        (1, "a", day(2024, 1, 1), day(2024, 4, 1), False), (1, "b", day(2024, 4, 1), None, True),
+        (2, "c", day(2024, 1, 1), None, True), (3, "d", day(2024, 2, 1), day(2024, 3, 1), False),
+    ]
+    assert sorted(map(tuple, once.collect()), key=str) == want
+    assert sorted(map(tuple, repair_history(once).collect()), key=str) == want
+
+
+def test_vanished_keys_are_closed_once(spark):
+    day = dt.date
+    rows = [(1, "a", day(2024, 1, 1), None, True), (2, "b", day(2024, 1, 1), None, True), (2, "a", day(2023, 1, 1), day(2024, 1, 1), False)]
+    schema = "id long, column_to_check string, effective_date date, expiry_date date, current_flag boolean"
+    listed = spark.createDataFrame([(1,), (1,), (None,)], "id long")
+    once = close_vanished(spark.createDataFrame(rows, schema), listed, day(2024, 4, 1))
+    want = [rows[0], rows[2], (2, "b", day(2024, 1, 1), day(2024, 4, 1), False)]
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, close_vanished(once, listed, day(2024, 5, 1)).collect()), key=str) == sorted(want, key=str)
+
+
+def test_closed_history_stays_outside_the_load_join(spark, odd):
+    target = spark.read.parquet(f"{odd}/dim_versions.parquet")
+    source = spark.createDataFrame([(1, "a")], "id long, column_to_check string")
+    plan = plan_text(spark, apply_scd2(target, source, dt.date(2024, 4, 1)))
+    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*dim_versions[^\n]*\nPushedFilters: \[([^\n]*)\]", plan)
+    assert len(scans) == 2 and all("current_flag" in s for s in scans)
