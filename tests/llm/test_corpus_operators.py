@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from sluice.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, nearest_neighbours, sharding, simhash_dedup, substring_dedup, warc_audit
 from tests.compare import assert_same, duck_for
 
@@ -128,12 +129,26 @@ def test_mix(spark, odd_docs):
     assert np.allclose(fit.sum(axis=1), 0.5) and np.allclose(fit.sum(axis=0), [0.3, 0.7])
     targets = {"source": {"a": 0.5, "b": 0.5}}
     even = spark.range(4000).selectExpr("id doc_id", "if(id % 4 = 0, 'b', 'a') source")
-    got = mixing.mix(even, {"source": even["source"]}, mixing.F.lit(10), targets).groupBy("source").agg({"probability": "sum"}).collect()
-    assert np.allclose([r[1] for r in got], 1000)
+    got = mixing.mix(even, {"source": even["source"]}, mixing.F.lit(10), targets).groupBy("source").agg({"weight": "sum"}).collect()
+    assert np.allclose([r[1] for r in got], 3000)  # the large source stays whole, the small one is repeated
     for docs in (odd_docs, empty(spark)):
         assert mixing.mix(docs, mixing.document_categories(docs), mixing.word_count(docs["text"])).count() == docs.count()
 
 
+def test_small_groups_cost_the_others_nothing(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "case when id < 2 then 'rare' when id % 4 = 0 then 'b' else 'a' end source")
+    got = mixing.mix(docs, {"source": docs["source"]}, mixing.F.lit(10), exponent=0.5)
+    found = {r.source: r for r in got.groupBy("source").agg({"uses": "avg", "weight": "avg"}).collect()}
+    assert np.allclose(found["a"]["avg(weight)"], 1) and got.filter("uses < 1").count() == 0
+    assert abs(found["b"]["avg(uses)"] - 3**0.5) < 0.03 and found["rare"]["avg(uses)"] > 50
+
+
+def test_pipeline_keeps_all_documents_when_balancing(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    got = corpus_pipeline.balance(spark, docs, sf001)
+    assert got.count() == docs.count() and got.filter("uses < 1 or uses is null").count() == 0
+
+
 def test_shards(spark, odd_docs):
     names = [f"s{i}" for i in range(10)]
     table = sharding.lookup_table(names)
