@@ -143,6 +143,21 @@ def test_small_groups_cost_the_others_nothing(spark):
     assert abs(found["b"]["avg(uses)"] - 3**0.5) < 0.03 and found["rare"]["avg(uses)"] > 50
 
 
+@pytest.mark.parametrize("in_memory", [1000, 0])
+def test_rare_values_have_their_own_share(spark, in_memory):
+    docs = spark.range(25_000).selectExpr("id doc_id", "if(id % 2 = 0, 'big', concat('s', id div 2 % 125)) source", "if(id % 3 = 0, 'x', 'y') lang")
+
+    def shares(**options):
+        got = mixing.mix(docs, {"source": docs["source"], "lang": docs["lang"]}, mixing.F.lit(10), in_memory=in_memory, **options)
+        sums = {r.source: r[1] for r in got.groupBy("source").agg({"weight": "sum"}).collect()}
+        return {k: v / sum(sums.values()) for k, v in sums.items()}
+
+    got = shares()
+    assert np.isclose(got["big"], 0.5**0.9 / (0.5**0.9 + 125 * 0.004**0.9), atol=1e-4) and np.isclose(got["s7"], (1 - got["big"]) / 125, atol=1e-4)
+    got = shares(targets={"source": {"big": 0.5, "s1": 0.3, "s2": 0.1}})
+    assert np.allclose([got["big"], got["s1"], got["s2"], got["s3"]], [0.5, 0.3, 0.1, 0.1 / 123], atol=1e-4)
+
+
 def test_pipeline_keeps_all_documents_when_balancing(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = corpus_pipeline.balance(spark, docs, sf001)
