@@ -191,9 +191,9 @@ class Tokenizer:
             self._flat = np.frombuffer(b"".join(tokens), np.uint8), sizes, np.cumsum(sizes) - sizes
         return self._flat
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """For each text its ids, and the byte of the text at which each token ends."""
-        ids, counts = [], []
+    def packed_ids(self, texts: pa.Array) -> list[bytes]:
+        """For each text its ids as packed 32-bit numbers."""
+        ids = []
         for _, rows, data, ends in slabs(texts):
             lead = np.flatnonzero(data & 0xC0 != 0x80)
             points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
@@ -203,9 +203,13 @@ class Tokenizer:
             of_text = np.searchsorted(cuts, ends).tolist()
             cuts = cuts.tolist()
             for a, b in zip(of_text[:-1], of_text[1:]):
-                found = b"".join([ids_of(text[i:j]) for i, j in zip(cuts[a:b], cuts[a + 1 : b + 1])])
-                ids.append(found)
-                counts.append(len(found) // 4)
+                ids.append(b"".join([ids_of(text[i:j]) for i, j in zip(cuts[a:b], cuts[a + 1 : b + 1])]))
+        return ids
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """For each text its ids, and the byte of the text at which each token ends."""
+        ids = self.packed_ids(texts)
+        counts = [len(found) // 4 for found in ids]
         flat = np.frombuffer(b"".join(ids), "<i4")
         offsets = np.r_[0, np.cumsum(counts)].astype(np.int32)
         upto = np.cumsum(self.lengths[flat])
@@ -254,6 +258,17 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     return rows.select(*unpacked(docs.columns, {"tokens": column(F.make_valid_utf8(F.col(f"row.`{text}`")))}))
 
 
+def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
+    """The number of tokens that :func:`encode` gives for ``text``."""
+    tokenizer = _loaded(spark, vocabulary)
+
+    @F.arrow_udf("long")
+    def column(texts: pa.Array) -> pa.Array:
+        return pa.array([len(found) // 4 for found in tokenizer().packed_ids(texts)], pa.int64())
+
+    return column(F.make_valid_utf8(text))
+
+
 def decoded(spark: SparkSession, tokens: Column, vocabulary: str) -> Column:
     """The bytes that ``tokens``, as :func:`encode` gives them, stand for."""
     tokenizer = _loaded(spark, vocabulary)

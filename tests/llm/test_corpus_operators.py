@@ -132,7 +132,7 @@ def test_mix(spark, odd_docs):
     got = mixing.mix(even, {"source": even["source"]}, mixing.F.lit(10), targets).groupBy("source").agg({"weight": "sum"}).collect()
     assert np.allclose([r[1] for r in got], 3000)  # the large source stays whole, the small one is repeated
     for docs in (odd_docs, empty(spark)):
-        assert mixing.mix(docs, mixing.document_categories(docs), mixing.word_count(docs["text"])).count() == docs.count()
+        assert mixing.mix(docs, mixing.document_categories(docs), byte_bpe.token_count(spark, docs["text"], RANKS)).count() == docs.count()
 
 
 def test_small_groups_cost_the_others_nothing(spark):
@@ -158,6 +158,13 @@ def test_rare_values_have_their_own_share(spark, in_memory):
     assert np.allclose([got["big"], got["s1"], got["s2"], got["s3"]], [0.5, 0.3, 0.1, 0.1 / 123], atol=1e-4)
 
 
+def test_languages_without_spaces_weigh_their_tokens(spark):
+    docs = spark.createDataFrame([(1, "日本語の文章には空白がない。" * 20, "ja", "a"), (2, "a short text", "en", "a"), (3, None, "en", "a")], "doc_id long, text string, lang string, source string")
+    got = mixing.mix(docs, mixing.document_categories(docs), byte_bpe.token_count(spark, docs["text"], RANKS)).collect()
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.Tokenizer(RANKS).ranks, special_tokens={})
+    assert {r.doc_id: r.n_tokens for r in got} == {r.doc_id: len(library.encode_ordinary(r.text or "")) for r in got}
+
+
 def test_pipeline_keeps_all_documents_when_balancing(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = corpus_pipeline.balance(spark, docs, sf001)
