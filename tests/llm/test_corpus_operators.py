@@ -123,6 +123,13 @@ def test_languages(spark, sf01, odd_docs):
     assert {r.lang_pred for r in language_id.identify(odd_docs, language_id.learn(empty(spark))).collect()} == {"und"}
 
 
+def test_pipeline_fills_missing_languages(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs = docs.withColumn("lang", mixing.F.expr("if(doc_id % 5 = 0, null, lang)"))
+    got = corpus_pipeline.keep_known_languages(spark, docs, sf001)
+    assert got.columns == docs.columns and got.filter("doc_id % 5 = 0").count() > 0 and got.filter("lang is null").count() == 0
+
+
 def test_mix(spark, odd_docs):
     mass = np.array([[4.0, 1.0], [2.0, 3.0]])
     fit = mixing.rake(mass, [np.array([0.5, 0.5]), np.array([0.3, 0.7])])
