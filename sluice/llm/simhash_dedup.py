@@ -171,13 +171,14 @@ def near_links(prints: DataFrame, max_bits: int = 3, large: int = 2048) -> DataF
 def mark_near_copies(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = 3, max_bits: int = 3, keep_text: bool = True
 ) -> DataFrame:
-    """Add ``fingerprint`` (16 hexadecimal digits) and ``component_id`` to every row.
+    """Add ``fingerprint`` (16 hexadecimal digits), ``component_id`` and ``component_key`` to every row.
 
     Documents belong together if a chain of fingerprints, each within ``max_bits``
     bits of the next, joins them; ``component_id`` is the smallest id among them.
-    Both columns replace input columns of the same name.  Null texts count as
+    These columns replace input columns of the same name.  Null texts count as
     empty, and texts without words share fingerprint zero.  Rows without an id
     never name a component; its id is null only if all its rows lack one.
+    ``component_key`` is never null, and each component has its own.
 
     Copies collapse into one fingerprint before anything is compared, and links are
     sought among distinct fingerprints only.
@@ -193,15 +194,20 @@ def mark_near_copies(
         "print", "first", F.coalesce("root", "print").alias("root")
     )
     components = grouped.groupBy("root").agg(F.min("first").alias("component"))
-    named = stage(grouped.join(components, "root").select("print", "component"), "fingerprint-components")
+    named = stage(grouped.join(components, "root").select("print", "component", "root"), "fingerprint-components")
     return rows.join(named, "print").select(
         *unpacked(
             rest.columns,
-            {"fingerprint": F.lower(F.lpad(F.hex("print"), 16, "0")), "component_id": F.col("component")},
+            {
+                "fingerprint": F.lower(F.lpad(F.hex("print"), 16, "0")),
+                "component_id": F.col("component"),
+                "component_key": F.col("root"),
+            },
         )
     )
 
 
 def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its fingerprint and the group of near-copies that it belongs to."""
-    return mark_near_copies(documents(spark, tables_dir).select("doc_id", "text"), keep_text=False)
+    marked = mark_near_copies(documents(spark, tables_dir).select("doc_id", "text"), keep_text=False)
+    return marked.drop("component_key")

@@ -87,6 +87,13 @@ def test_near_copies(spark, odd_docs):
     assert simhash_dedup.mark_near_copies(empty(spark)).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    texts = [" ".join(words(40, seed)) for seed in (1, 2, 3)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (5, texts[2])]
+    got = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, texts[0]), (None, texts[1]), (5, texts[2])], key=str)
+
+
 def test_crowded_groups_keep_all_links(spark):
     draw = np.random.RandomState(5)
     base = 0x0123456789ABCDEF
