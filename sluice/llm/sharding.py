@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.common import documents, packed, unpacked
+from sluice.session import new_run_dir
 
 TABLE_SIZE = 65537  # prime, so that every step size visits every slot
 
@@ -61,10 +62,13 @@ def assign_shards(docs: DataFrame, shards: list[str], key: str = "doc_id", size:
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write one folder per shard."""
-    placed.write.partitionBy("shard").parquet(path)
+    """Write one folder per shard; large shards are split over several files."""
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, tables_dir: str, n_shards: int = 256) -> DataFrame:
-    """The shard of every document, by id."""
-    return assign_shards(documents(spark, tables_dir).select("doc_id"), [f"shard-{i:05d}" for i in range(n_shards)])
+    """Write all documents by shard to the shared folder, and return them read back."""
+    placed = assign_shards(documents(spark, tables_dir), [f"shard-{i:05d}" for i in range(n_shards)])
+    path = new_run_dir(spark, "document-shards")
+    write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select(*placed.columns)

@@ -196,6 +196,21 @@ def test_shards(spark, odd_docs):
     assert sharding.assign_shards(odd_docs, names).count() == odd_docs.count() and sharding.assign_shards(empty(spark), names).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    got = sharding.document_shards(spark, sf001, 4)
+    assert got.columns == [*docs.columns, "slot", "shard"] and {f.split("/")[-2] for f in got.inputFiles()} == {f"shard=shard-{i:05d}" for i in range(4)}
+    assert got.count() == docs.count() and got.select(*docs.columns).exceptAll(docs).count() == 0
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        sharding.write_shards(sharding.assign_shards(docs.repartition(8), ["all"]), str(tmp_path / "one"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "one/shard=all").glob("*.parquet"))) > 1
+
+
 def test_neighbours(spark):
     draw = np.random.RandomState(2)
     vectors = draw.standard_normal((600, 16)).astype(np.float32)
