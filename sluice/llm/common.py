@@ -70,6 +70,24 @@ def slabs(texts: pa.Array, max_bytes: int = 4 << 20):
         first = last
 
 
+class Recent(dict):
+    """Results of ``make`` for recent keys: at most twice ``size``, and keys in use stay."""
+
+    def __init__(self, make, size: int, longest: int = 64):
+        self.make, self.size, self.longest, self.older = make, size, longest, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.make(key)
+        if len(key) <= self.longest:
+            if len(self) >= self.size:
+                self.older = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+
 def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of all words, and the number of the first word of each text."""
     word = IN_WORD[data]
