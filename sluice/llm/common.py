@@ -101,5 +101,21 @@ def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, stops, np.searchsorted(starts, ends)
 
 
+def join_words(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, first: np.ndarray, keep: np.ndarray) -> list[bytes]:
+    """Each text's words that ``keep`` marks, joined by single spaces; the spans are those of :func:`word_spans`."""
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts[keep]] += 1
+    inside[stops[keep]] -= 1
+    # Every kept word is followed by a space; the last one of a text loses it again.
+    sizes = (stops - starts + 1)[keep]
+    letter = np.ones(int(sizes.sum()), bool)
+    letter[np.cumsum(sizes) - 1] = False
+    joined = np.full(len(letter), 32, np.uint8)
+    joined[letter] = data[np.cumsum(inside, dtype=np.int8)[:-1] > 0]
+    joined = joined.tobytes()
+    at = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(keep)][first]].tolist()
+    return [joined[a : max(a, b - 1)] for a, b in zip(at[:-1], at[1:])]
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
