@@ -80,7 +80,7 @@ class Recent(dict):
         found = self.older.get(key)
         if found is None:
             found = self.make(key)
-        if len(key) <= self.longest:
+        if isinstance(key, int) or len(key) <= self.longest:
             if len(self) >= self.size:
                 self.older = dict(self)
                 self.clear()

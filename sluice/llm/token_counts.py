@@ -21,7 +21,7 @@ VOCABULARY = "word_bpe_49k.json"
 END = "\u0100"  # behind the last byte of a piece; bytes are written as the characters 0 to 255
 NEVER = 1 << 60
 REMEMBERED = 300_000  # recent words, and beginnings of pieces, whose counts a worker keeps
-SHORT = 48
+SHORT = 48  # pieces up to this length are remembered, and their counts fit into bytes
 # The pieces of words in Latin-1, in small letters.  White space beyond ASCII isn't among them.
 LATIN = re.compile(r"[!-~\xa1-\xff]*")
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]|[^a-z0-9\xaa\xb5\xba\xdf-\xf6\xf8-\xff\xb2\xb3\xb9\xbc-\xbe]+")
@@ -59,7 +59,8 @@ class PrefixCounter:
         special = sorted((re.escape(t["content"]) for t in described["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(special) or r"(?!)")
         tokens = map(raw, model["vocab"])
-        self.tokens = {t for t in tokens if t not in self.halves or self._apart(*self.halves[t], self.order[self.halves[t]])}
+        self.names = [t for t in tokens if t not in self.halves or self._apart(*self.halves[t], self.order[self.halves[t]])]
+        self.tokens = {t: i for i, t in enumerate(self.names)}
         self.longest = max(map(len, self.tokens))
         self._remember()
 
@@ -67,7 +68,7 @@ class PrefixCounter:
         self.words = Recent(lambda word: array("i", self.word(word.decode())).tobytes(), REMEMBERED)
         self.pieces = Recent(self._piece, REMEMBERED)
         self.beginnings = Recent(self._beginning, REMEMBERED)
-        self.neighbours = Recent(lambda pair: self._apart(*pair), REMEMBERED)
+        self.neighbours = Recent(lambda pair: self._apart(self.names[pair >> 32], self.names[pair & 0xFFFFFFFF]), REMEMBERED)
         self.normal = Recent(self.library.normalizer.normalize_str, REMEMBERED)
 
     def __getstate__(self) -> dict:
@@ -100,41 +101,41 @@ class PrefixCounter:
                     return False
         return True
 
-    def _last(self, text: str, end: str, ahead) -> tuple[str, int]:
+    def _last(self, text: str, end: str, ahead) -> tuple[int, int]:
         """The last token of ``text`` and the number of its tokens; ``ahead`` tells both for a shorter beginning."""
-        tokens, stop = self.tokens, len(text)
+        token, stop = self.tokens.get, len(text)
         text += end
-        if text in tokens:
-            return text, 1
+        if (found := token(text)) is not None:
+            return found, 1
         for start in range(max(1, stop - self.longest), stop):
-            token = text[start:]
-            if token in tokens:
+            if (found := token(text[start:])) is not None:
                 last, count = ahead(start)
-                if self.neighbours[last, token]:
-                    return token, count + 1
+                if self.neighbours[last << 32 | found]:
+                    return found, count + 1
         raise ValueError(f"the vocabulary has no tokens for {text!r}")
 
-    def _beginning(self, text: str) -> tuple[str, int]:
-        """The last token and the number of tokens of a beginning behind which the piece goes on."""
-        return self._last(text, "", lambda stop: self.beginnings[text[:stop]])
+    def _beginning(self, text: str) -> int:
+        """The last token and the number of tokens of a beginning behind which the piece goes on, in one number."""
+        last, count = self._last(text, "", lambda stop: divmod(self.beginnings[text[:stop]], 256))
+        return last << 8 | count
 
-    def _piece(self, text: str) -> tuple[int, ...]:
+    def _piece(self, text: str) -> bytes:
         """The number of tokens of each beginning of a short piece."""
-        last = self._last(text, END, lambda stop: self.beginnings[text[:stop]])[1]
-        return (*self.pieces[text[:-1]], last) if len(text) > 1 else (last,)
+        last = self._last(text, END, lambda stop: divmod(self.beginnings[text[:stop]], 256))[1]
+        return self.pieces[text[:-1]] + bytes([last]) if len(text) > 1 else bytes([last])
 
-    def piece(self, text: str) -> tuple[int, ...] | list[int]:
+    def piece(self, text: str) -> bytes | list[int]:
         """The number of tokens of each beginning of a piece."""
         if text in ("'re", "'ve", "'ll"):  # cut after two characters, it is two pieces
-            return 1, 2, self.pieces[text][2]
+            return bytes([1, 2, self.pieces[text][2]])
         if len(text) <= SHORT:
             return self.pieces[text]
-        found, counts = [("", 0)], []
+        found, counts = [(0, 0)], []
         for stop in range(1, len(text) + 1):
             skipped = max(0, stop - self.longest - 1)  # the last token begins behind this
             part = text[skipped:stop]
 
-            def ahead(start: int) -> tuple[str, int]:
+            def ahead(start: int) -> tuple[int, int]:
                 return found[skipped + start]
 
             found.append(self._last(part, "", ahead))
