@@ -10,13 +10,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import documents, packed, slabs, unpacked
+from sluice.llm.common import Recent, documents, packed, slabs, unpacked
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-CACHED = 500_000  # pieces whose ids a worker remembers
+REMEMBERED = 200_000  # recent pieces whose ids a worker keeps
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 OTHER, LETTER, NUMBER, WHITE, LAST_WHITE = range(5)
 # Letters and numbers assigned since Unicode 15.1, which the character data of older Pythons lack.
@@ -153,29 +155,24 @@ def _merge_long(piece: bytes, rank) -> list[bytes]:
     return out
 
 
-class Pieces(dict):
-    """The ids of pieces as packed 32-bit numbers; a piece is merged when it is first asked for."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-
-    def __missing__(self, piece: bytes) -> bytes:
-        found = b"".join([self.packed[part] for part in merge(piece, self.ranks)])
-        if len(self) >= CACHED:
-            self.clear()
-        if len(piece) <= 64:
-            self[piece] = found
-        return found
-
-
 class Tokenizer:
     """Encodes and decodes with the ranks of a vocabulary file: a base64 token and its rank per line."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.pieces = Pieces(self.ranks)
+        self._remember()
+
+    def _remember(self) -> None:
+        # The ids of a piece as packed 32-bit numbers.
+        self.pieces = Recent(lambda piece: b"".join([self.ranks[part].to_bytes(4, "little") for part in merge(piece, self.ranks)]), REMEMBERED)
+
+    def __getstate__(self) -> dict:
+        return {"ranks": self.ranks}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        self._remember()
 
     @property
     def lengths(self) -> np.ndarray:
@@ -259,12 +256,18 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 
 
 def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
-    """The number of tokens that :func:`encode` gives for ``text``."""
-    tokenizer = _loaded(spark, vocabulary)
+    """The number of tokens that :func:`encode` gives for ``text``.
+
+    Where only the number counts, the ``tiktoken`` library finds it in half the time.
+    """
+    ranks = spark.sparkContext.broadcast(Tokenizer(vocabulary).ranks)
+    library = []
 
     @F.arrow_udf("long")
     def column(texts: pa.Array) -> pa.Array:
-        return pa.array([len(found) // 4 for found in tokenizer().packed_ids(texts)], pa.int64())
+        if not library:
+            library.append(tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={}))
+        return pa.array([len(library[0].encode_ordinary(t.as_py() or "")) for t in texts], pa.int64())
 
     return column(F.make_valid_utf8(text))
 

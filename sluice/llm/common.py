@@ -52,7 +52,7 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
-def slabs(texts: pa.Array, max_bytes: int = 4 << 20):
+def slabs(texts: pa.Array, max_bytes: int = 1 << 20):
     """Cut a string array into runs of whole texts of about ``max_bytes``.
 
     Yields (first row, number of rows, UTF-8 bytes, offsets); the bytes are a

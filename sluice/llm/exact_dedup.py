@@ -31,28 +31,30 @@ def mark_equal_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     Returns all columns but the text, with ``keep_id`` (the smallest id of the
     group), ``group_size``, ``kept`` and ``text_sha256`` (of the normalised
     text); these replace input columns of the same name.  Null texts count as
-    empty.  Rows with the same id and text share one verdict.  Rows without an
-    id are kept only if their whole group has none.
+    empty.  One row of each group is kept, also where rows repeat an id.  It is one
+    without an id only if the whole group has none.
     """
     rest = docs.drop(text)
     rows = docs.select(packed(rest), F.col(f"`{doc_id}`").alias("id"), normalised(F.col(f"`{text}`")).alias("norm"))
     seed = _distinguishing_seed(rows.select(F.explode(_chunks()).alias("chunk")))
     halves = [F.transform(_chunks(), lambda c, s=s: F.xxhash64(F.lit(s), c)) for s in (seed, seed + 1)]
     recipes = stage(
-        rows.select("row", "id", F.concat(*halves).alias("recipe"), F.sha2(F.col("norm").cast("binary"), 256).alias("sha")),
+        rows.select(
+            "row", F.struct(F.col("id").isNull().alias("last"), "id", F.monotonically_increasing_id().alias("number")).alias("place"),
+            F.concat(*halves).alias("recipe"), F.sha2(F.col("norm").cast("binary"), 256).alias("sha"),
+        ),
         "chunk-recipes",
     )
-    groups = (
-        recipes.groupBy("recipe").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    )
-    first = F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("first"))
+    # Stored, so that Spark can split the copies of one text over several tasks of the join.
+    groups = stage(recipes.groupBy("recipe").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1"), "equal-texts")
+    first = F.coalesce("first", "place")
     return recipes.join(groups, "recipe", "left").select(
         *unpacked(
             rest.columns,
             {
-                "keep_id": first,
+                "keep_id": first["id"],
                 "group_size": F.coalesce("n", F.lit(1)).cast("long"),
-                "kept": F.col("id").eqNullSafe(first),
+                "kept": F.col("place") == first,
                 "text_sha256": F.col("sha"),
             },
         )

@@ -15,6 +15,7 @@ from sluice.llm.common import documents, packed, slabs, unpacked
 DIMENSIONS = 1024
 SYMBOLS = 64  # a letter's symbol: 1 to 26 for a to z, the rest shared by all other letters; 0 is no letter
 UNKNOWN = "und"
+GRAMS = 2048  # n-grams bound at a time
 
 
 @lru_cache(1)
@@ -60,14 +61,17 @@ def profiles(texts: pa.Array) -> np.ndarray:
         seen[grams] = True
         used = np.flatnonzero(seen)
         number = np.cumsum(seen) - 1
-        bound = first[used // SYMBOLS**2] * second[used // SYMBOLS % SYMBOLS] * third[used % SYMBOLS]
         bundles = np.zeros((rows, DIMENSIONS), np.float32)
-        step = max(1, (4 << 20) // max(len(used), 1))
+        step = max(1, (1 << 20) // max(len(used), 1))
         cuts = np.searchsorted(whose, np.arange(0, rows + step, step))
         for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             n = min(step, rows - i * step)
             counts = np.bincount((whose[a:b] - i * step) * len(used) + number[grams[a:b]], minlength=n * len(used))
-            bundles[i * step : i * step + n] = counts.reshape(n, -1).astype(np.float32) @ bound
+            counts = counts.reshape(n, -1).astype(np.float32)
+            for j in range(0, len(used), GRAMS):
+                some = used[j : j + GRAMS]
+                bound = first[some // SYMBOLS**2] * second[some // SYMBOLS % SYMBOLS] * third[some % SYMBOLS]
+                bundles[i * step : i * step + n] += counts[:, j : j + GRAMS] @ bound
         size = np.linalg.norm(bundles, axis=1, keepdims=True)
         out.append(np.divide(bundles, size, out=np.zeros_like(bundles), where=size > 0))
     return np.concatenate(out)
@@ -92,7 +96,7 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str,
                 [pa.array(list(total)), pa.array([v.tolist() for v in total.values()])], ["lang", "v"]
             )
 
-    labelled = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
+    labelled = docs.select(F.make_valid_utf8(F.col(f"`{text}`")).alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
     by_place = (
         labelled.mapInArrow(sums, "lang string, v array<double>")
         .select("lang", F.posexplode("v").alias("place", "x"))

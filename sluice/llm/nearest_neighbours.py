@@ -87,10 +87,10 @@ def _vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def _search(queries: DataFrame, classes: DataFrame, buckets: Buckets | None, probes: int, k: int, block: int) -> DataFrame:
     """The best ``k`` ids of each query's buckets: (q, score, id).  Without ``buckets``, all share one.
 
-    Queries and vectors of a bucket are cut into blocks by number, and each pair of
-    blocks is one group, so no group has more than about ``block`` of either.
+    A bucket with more than ``block`` queries or vectors is cut into blocks by number, and
+    each pair of blocks is one group.  All other buckets stay whole, so rows are copied
+    only where a bucket is too large for one task.
     """
-    blocks = [-(-max(df.count(), 1) // block) for df in (queries, classes)]
 
     def keyed(probing: bool):
         def rows(batches):
@@ -110,10 +110,14 @@ def _search(queries: DataFrame, classes: DataFrame, buckets: Buckets | None, pro
         return rows
 
     schema = "key long, c long, v array<float>, ids array<long>"
-    mine, other = (F.pmod(F.xxhash64("c"), F.lit(n)) for n in blocks)
-    every = [F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) for n in blocks]
-    left = queries.mapInArrow(keyed(True), schema).withColumn("b0", mine).withColumn("b1", every[1])
-    right = classes.mapInArrow(keyed(False), schema).withColumn("b1", other).withColumn("b0", every[0])
+    left, right = queries.mapInArrow(keyed(True), schema), classes.mapInArrow(keyed(False), schema)
+    cuts = [side.groupBy("key").agg(F.ceil(F.count("*") / block).alias(f"n{i}")).filter(f"n{i} > 1") for i, side in enumerate((left, right))]
+    crowded = stage(cuts[0].join(cuts[1], "key", "full"), "crowded-buckets")
+    n0, n1 = (F.coalesce(n, F.lit(1)) for n in ("n0", "n1"))
+    own = [F.pmod(F.xxhash64("c"), n) for n in (n0, n1)]
+    every = [F.explode(F.sequence(F.lit(0).cast("long"), n - 1)) for n in (n0, n1)]
+    left = left.join(crowded, "key", "left").withColumn("b0", own[0]).withColumn("b1", every[1]).drop("n0", "n1")
+    right = right.join(crowded, "key", "left").withColumn("b1", own[1]).withColumn("b0", every[0]).drop("n0", "n1")
 
     def compare(asked: pa.Table, there: pa.Table) -> pa.Table:
         out = []

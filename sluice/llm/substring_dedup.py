@@ -258,7 +258,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     for different texts, have no place in the order: they keep all their words and take
     none from others.  Exact repeats of a row share its result.
     """
-    rows = docs.select(packed(docs), F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
+    rows = docs.select(packed(docs), F.col(f"`{doc_id}`").cast("long").alias("id"), F.make_valid_utf8(F.col(f"`{text}`")).alias("text"))
     texts = rows.select("id", "text").filter("id is not null")
     by_id = stage(
         texts.groupBy("id").agg(

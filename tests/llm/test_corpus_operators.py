@@ -16,7 +16,7 @@ from tests.compare import assert_same, duck_for
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, line string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS)
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = byte_bpe.PATTERN
 
 
 def words(n, seed):
@@ -52,10 +52,11 @@ def test_against_sql(spark, sf001, job, sql):
 
 
 def test_equal_texts(spark, odd_docs):
-    got = {r.doc_id: r for r in exact_dedup.mark_equal_texts(odd_docs).collect()}
+    rows = exact_dedup.mark_equal_texts(odd_docs).collect()
+    got = {r.doc_id: r for r in rows}
     assert (got[25].keep_id, got[25].kept, got[25].group_size) == (0, False, 2)  # runs of white space count as one space
     assert (got[21].keep_id, got[21].group_size) == (20, 2) and not got[21].kept
-    assert got[23].kept and got[23].group_size == 2
+    assert sorted(r.kept for r in rows if r.doc_id == 23) == [False, True] and got[23].group_size == 2
     assert exact_dedup.mark_equal_texts(empty(spark)).count() == 0
 
 
@@ -182,7 +183,27 @@ def test_languages_without_spaces_weigh_their_tokens(spark):
 def test_pipeline_keeps_all_documents_when_balancing(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = corpus_pipeline.balance(spark, docs, sf001)
-    assert got.count() == docs.count() and got.filter("uses < 1 or uses is null").count() == 0
+    assert got.count() == docs.count() and got.filter("training_uses < 1 or training_uses is null").count() == 0
+
+
+def test_pipeline_keeps_odd_bytes_and_extra_columns(spark, sf001, tmp_path):
+    extra = {c: f"{c} " for c in ("found", "n_lines", "component_id", "uses", "row", "others", "tokens")}
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumns({c: mixing.F.lit(v) for c, v in extra.items()})
+    broken = mixing.F.expr("case when doc_id = 1 then cast(concat(X'FF', cast(text as binary)) as string) when doc_id % 50 = 2 then null else text end")
+    docs.withColumn("text", broken).write.parquet(str(tmp_path / "documents.parquet"))
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert {(*r,) for r in got.select(*extra).distinct().collect()} == {tuple(extra.values())}
+    assert 100 < got.count() < docs.count() and got.filter("training_uses < 1 or size(ids) != size(ends)").count() == 0
+    nothing = tmp_path / "empty"
+    docs.limit(0).write.parquet(str(nothing / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(nothing)).count() == 0
+
+
+def test_only_crowded_buckets_are_copied(spark):
+    vectors = np.random.RandomState(3).standard_normal((400, 8)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    small, large = (nearest_neighbours.nearest(df, df["vec_id"] % 50 == 0, block=n) for n in (20, 1000))
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
 
 
 def test_shards(spark, odd_docs):
