@@ -36,7 +36,8 @@ from sluice.operators.scd import (
 )
 from sluice.plans.tables import table, table_path
 from sluice.session import new_run_dir
-from sluice.sources.writers import UpdatableTable, ensure_table, replace_table
+from sluice.sources.keyed import KeyedTable
+from sluice.sources.writers import ensure_table, replace_table
 
 # Batch loaded by the single-batch jobs, and the day it is applied as of.
 BATCH_DATE = dt.date(2024, 4, 1)
@@ -252,12 +253,8 @@ def scd2_join_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_scd2_table(spark, name, source, BATCH_DATE, out)
 
 
-def _bootstrap(spark: SparkSession, tables_dir: str, path: str) -> UpdatableTable:
-    start = table(spark, tables_dir, "dim_versions")
-    t = UpdatableTable(spark, path, start.schema)
-    if t.latest_version() is None:
-        t.commit(start)
-    return t
+def _bootstrap(spark: SparkSession, tables_dir: str, path: str) -> KeyedTable:
+    return KeyedTable.start(table(spark, tables_dir, "dim_versions"), path, DEFAULT.keys)
 
 
 def scd2_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +267,7 @@ def scd2_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = batch_source(table(spark, tables_dir, "dim_updates"), BATCH_DATE)
     check_source(source, DEFAULT.keys)
     check_as_of(dim.read(), source, BATCH_DATE)
-    dim.commit(apply_scd2(dim.read(), source, BATCH_DATE, skip_null_new=True))
+    dim.update(source, lambda touched: apply_scd2(touched, source, BATCH_DATE, skip_null_new=True))
     return dim.read()
 
 
@@ -283,7 +280,7 @@ def merge_conditional(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "merge_conditional")
     dim = _bootstrap(spark, tables_dir, f"{out}/dimension")
     source = batch_source(table(spark, tables_dir, "dim_updates"), BATCH_DATE)
-    dim.commit(merge_expire_or_insert(dim.read(), source, BATCH_DATE))
+    dim.update(source, lambda touched: merge_expire_or_insert(touched, source, BATCH_DATE))
     return dim.read()
 
 
@@ -345,11 +342,9 @@ def scd2_replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_batches(spark: SparkSession, start: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
-    """Replay a change feed batch by batch into an updatable table under ``folder``."""
-    dim = UpdatableTable(spark, f"{folder}/dimension", start.schema)
+    """Replay a change feed batch by batch into a keyed table under ``folder``."""
+    dim = KeyedTable.start(start, f"{folder}/dimension", DEFAULT.keys)
     ledger = f"{folder}/applied_batches"
-    if dim.latest_version() is None:
-        dim.commit(start)
     ensure_table(spark, ledger, BATCH_LEDGER_SCHEMA)
     applied = {r["batch_date"] for r in spark.read.schema(BATCH_LEDGER_SCHEMA).parquet(ledger).collect()}
     batches = sorted(r["batch_date"] for r in feed.select("batch_date").distinct().collect())
@@ -357,7 +352,7 @@ def replay_batches(spark: SparkSession, start: DataFrame, feed: DataFrame, folde
         if day in applied:
             continue
         source = batch_source(feed, day)
-        version = dim.commit(apply_scd2(dim.read(), source, day))
+        version = dim.update(source, lambda touched: apply_scd2(touched, source, day))
         spark.createDataFrame([(day, version)], BATCH_LEDGER_SCHEMA).write.mode("append").parquet(ledger)
     return dim.read()
 
@@ -402,15 +397,14 @@ def upsert_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = latest_per_key(
         versions.filter(F.col("current_flag")), ["id"], ["effective_date"], ["column_to_check"]
     ).withColumn("last_batch", F.lit(None).cast("date"))
-    state = UpdatableTable(spark, f"{out}/latest_values", start.schema)
-    state.commit(start)
+    state = KeyedTable.start(start, f"{out}/latest_values", ["id"])
     winners = latest_per_key(
         table(spark, tables_dir, "dim_updates"),
         ["id"],
         ["batch_date", "extracted_at"],
         ["column_to_check", "batch_date"],
     ).withColumnRenamed("batch_date", "last_batch")
-    state.commit(upsert_latest(state.read(), winners, ["id"], ["column_to_check"], "last_batch"))
+    state.update(winners, lambda touched: upsert_latest(touched, winners, ["id"], ["column_to_check"], "last_batch"))
     return state.read().select("id", "column_to_check", "last_batch")
 
 

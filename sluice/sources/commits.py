@@ -17,6 +17,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("folder", T.StringType()),
         T.StructField("run", T.StringType()),
         T.StructField("highest", T.LongType()),
+        T.StructField("buckets", T.ArrayType(T.IntegerType())),
     ]
 )
 
@@ -41,20 +42,27 @@ class CommitLog:
         self.spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(log)
         return sorted(self.spark.read.schema(LOG_SCHEMA).parquet(log).collect(), key=lambda e: (e["version"], e["folder"]))
 
-    def commit(self, df: DataFrame, run: str | None = None, key: str | None = None) -> Row:
+    def commit(
+        self, df: DataFrame, run: str | None = None, key: str | None = None, buckets: Sequence[int] | None = None
+    ) -> Row:
         """Write ``df`` and make it visible; returns its log entry.
 
         ``run`` names the run that wrote it.  With ``key``, the entry records
         the column's highest value, so that later runs can continue after it.
+        ``buckets`` tells which parts of a table in buckets the commit replaces;
+        ``df`` then has its bucket in the column ``bucket``.
         """
         version = max((e["version"] for e in self.entries()), default=0) + 1
-        folder = f"data/{uuid.uuid4().hex}"
-        df.write.format(self.format).save(f"{self.path}/{folder}")
+        folder = f"data/load={uuid.uuid4().hex}"
+        writer = df.write.format(self.format)
+        if buckets is not None:
+            writer = writer.partitionBy("bucket")
+        writer.save(f"{self.path}/{folder}")
         highest = None
         if key is not None:
             written = self.spark.read.format(self.format).schema(df.schema).load(f"{self.path}/{folder}")
             highest = written.agg(F.max(key)).first()[0]
-        entry = Row(version=version, folder=folder, run=run, highest=highest)
+        entry = Row(version=version, folder=folder, run=run, highest=highest, buckets=None if buckets is None else list(buckets))
         values = [F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA]
         self.spark.range(0, 1, 1, 1).select(*values).write.mode("append").parquet(f"{self.path}/commits")
         return entry

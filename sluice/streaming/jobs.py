@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.text import arrival_date, ntz
 from sluice.operators.rules import RuleSet, violation
-from sluice.operators.scd import BATCH_LEDGER_SCHEMA, apply_scd2, latest_per_key
+from sluice.operators.scd import BATCH_LEDGER_SCHEMA, DEFAULT, apply_scd2, latest_per_key
 from sluice.plans.pipeline import plan_pipeline
 from sluice.plans.spec import PipelineSpec
+from sluice.sources.keyed import KeyedTable
 from sluice.sources.writers import UpdatableTable, ensure_table, read_back, write_parquet
 
 
@@ -234,13 +237,16 @@ class Scd2BatchStream(_Stream):
     def __init__(self, spark, start: DataFrame, landing, schema, out, max_files_per_trigger=None):
         super().__init__(spark, landing, schema, out, max_files_per_trigger)
         self.start_dimension = start
-        self.dimension = UpdatableTable(spark, f"{self.out}/dimension", start.schema)
 
     def _ledger(self) -> DataFrame:
         path = f"{self.out}/applied_batches"
         ensure_table(self.spark, path, self.LEDGER_SCHEMA)
         return self.spark.read.schema(self.LEDGER_SCHEMA).parquet(path)
 
+    @cached_property
+    def dimension(self) -> KeyedTable:
+        return KeyedTable.start(self.start_dimension, f"{self.out}/dimension", DEFAULT.keys)
+
     def _landed(self) -> DataFrame:
         """All rows seen so far, by day and micro-batch."""
         schema = T.StructType([*self.schema.fields, T.StructField("micro_batch", T.LongType())])
@@ -263,8 +269,6 @@ class Scd2BatchStream(_Stream):
         self._apply(newest_too=True)
 
     def _apply(self, newest_too: bool) -> None:
-        if self.dimension.latest_version() is None:
-            self.dimension.commit(self.start_dimension)
         landed = self._landed()
         seen = landed.filter("batch_date is not null").groupBy("batch_date").agg(F.max("micro_batch").alias("last"))
         days = sorted(map(tuple, seen.collect()))
@@ -275,7 +279,7 @@ class Scd2BatchStream(_Stream):
             source = latest_per_key(
                 landed.filter(F.col("batch_date") == F.lit(day)), ["id"], ["extracted_at"], ["column_to_check"]
             )
-            version = self.dimension.commit(apply_scd2(self.dimension.read(), source, day))
+            version = self.dimension.update(source, lambda touched: apply_scd2(touched, source, day))
             entry = self.spark.createDataFrame([(day, version, last)], self.LEDGER_SCHEMA)
             entry.write.mode("append").parquet(f"{self.out}/applied_batches")
 
