@@ -424,6 +424,39 @@ def replayed_dimension(
     return history.unionByName(kept).unionByName(versions.select(*target.columns))
 
 
+def splice_batch(
+    target: DataFrame, feed: DataFrame, day, batch: str, order_by: Sequence[str], dim: Dimension = DEFAULT
+) -> DataFrame:
+    """The dimension after applying a batch that arrives behind newer ones.
+
+    ``feed`` has the batch of ``day`` and every batch after it that was applied already.
+    The history of the late batch's keys is taken back to what it was before ``day``: the
+    versions that newer batches opened go, and those that they closed are open again.  Then
+    these keys' batches are applied in order of date.  The result is the same as if all
+    batches had come in that order.  Other keys keep their rows.
+
+    A version that starts on or after ``day`` without a batch in ``feed`` can't be placed
+    and raises an error, when the result is computed.
+    """
+    since = feed.filter(F.col(batch) >= F.lit(day).cast("date"))
+    late = since.filter(F.col(batch) == F.lit(day).cast("date")).select(*dim.keys).distinct()
+    seen = latest_per_key(since.join(late, list(dim.keys), "left_semi"), [*dim.keys, batch], order_by, list(dim.tracked))
+    mine, others = (target.join(late, list(dim.keys), how) for how in ("left_semi", "left_anti"))
+
+    days = seen.groupBy(*dim.keys).agg(F.collect_set(batch).alias("_days"))
+    dated = mine.join(days, list(dim.keys))
+    opened, closed = (F.coalesce(F.array_contains("_days", F.col(c)), F.lit(False)) for c in (dim.effective, dim.expiry))
+    unknown = ~opened & (F.col(dim.effective) >= F.lit(day).cast("date"))
+    message = F.lit(f"a version that starts on or after {day} comes from no known batch")
+    before = dated.filter(F.when(unknown, F.raise_error(message).cast("boolean")).otherwise(~opened)).withColumns(
+        {
+            dim.expiry: F.when(~closed, F.col(dim.expiry)),
+            dim.current: F.when(closed, F.lit(True)).otherwise(F.col(dim.current)),
+        }
+    ).select(*target.columns)
+    return others.unionByName(replayed_dimension(before, batch_statuses(before, seen, batch, [batch], dim), batch, dim))
+
+
 def as_of_view(target: DataFrame, day, dim: Dimension = DEFAULT) -> DataFrame:
     """Rows valid on ``day``: effective on or before it and expiring after it."""
     d = F.lit(day).cast("date")

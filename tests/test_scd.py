@@ -1,6 +1,7 @@
 """Type 2 loads, merges and replays on small hand-built dimensions."""
 
 import datetime as dt
+import random
 import re
 
 import pytest
@@ -21,6 +22,7 @@ from sluice.operators.scd import (
     new_versions,
     repair_history,
     replayed_dimension,
+    splice_batch,
 )
 from sluice.plans.dimension_jobs import load_scd2_table, replay_batches
 from sluice.session import new_run_dir
@@ -206,6 +208,26 @@ def test_replay_matches_batch_by_batch_application(spark, start, feed):
     assert current == 0
 
 
+@pytest.mark.parametrize("order", [(3, 2, 1), (2, 3, 1), (1, 3, 2), (3, 1, 2)])
+def test_batches_in_any_order_give_the_same_history(spark, order):
+    draw = random.Random(sum(d * 10**i for i, d in enumerate(order)))
+    start = [(i, draw.choice("ab"), D(2024, 1, 1), None, True) for i in range(30)] + [(40, "a", D(2023, 1, 1), D(2024, 1, 1), False)]
+    feed = [(i, draw.choice(["a", "b", None]), D(2024, 4, day), dt.datetime(2024, 4, day, h)) for i in range(50) for day in (1, 2, 3) for h in (1, 2) if draw.random() < 0.4]
+    rows = start
+    for n in range(3):
+        applied = [r for r in feed if r[2].day in order[: n + 1]]
+        seen = spark.createDataFrame(applied, "id bigint, column_to_check string, batch_date date, extracted_at timestamp_ntz")
+        rows = splice_batch(spark.createDataFrame(rows, DIM), seen, D(2024, 4, order[n]), "batch_date", ["extracted_at"]).collect()
+    assert sorted(map(tuple, rows), key=str) == _brute_replay(start, feed)
+
+
+def test_versions_of_unknown_origin_stop_a_late_batch(spark):
+    rows = spark.createDataFrame([(1, "a", D(2024, 4, 2), None, True)], DIM)
+    feed = spark.createDataFrame([(1, "b", D(2024, 4, 1))], "id bigint, column_to_check string, batch_date date")
+    with pytest.raises(Exception, match="no known batch"):
+        splice_batch(rows, feed, D(2024, 4, 1), "batch_date", ["batch_date"]).collect()
+
+
 def test_replay_loop_resumes_and_matches_one_pass(spark):
     start = spark.createDataFrame([(1, "a", D(2024, 1, 1), None, True), (2, "b", D(2024, 1, 1), None, True)], DIM)
     feed = spark.createDataFrame(
