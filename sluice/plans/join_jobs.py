@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import account_id
-from sluice.operators.joins import skew_safe_join
+from sluice.operators.joins import join_valid_versions, skew_safe_join
 from sluice.plans.tables import LANDED_COLUMNS, table_path
 from sluice.sources.credentials import BucketCredentials
 from sluice.sources.readers import read_bucket
@@ -117,10 +117,9 @@ def account_rows_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("effective_date").alias("segment_effective_date"),
         F.col("expiry_date").alias("_v_expiry"),
     )
-    valid = (F.col("segment_effective_date") <= F.col("date_column")) & (
-        F.col("_v_expiry").isNull() | (F.col("date_column") < F.col("_v_expiry"))
+    joined = join_valid_versions(
+        rows, versions, account_id("common_column"), "date_column", "_v_id", "segment_effective_date", "_v_expiry"
     )
-    joined = skew_safe_join(rows, versions, [account_id("common_column")], ["_v_id"], "left", extra=valid)
     return joined.select(*LANDED_COLUMNS, "segment", "segment_effective_date")
 
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import hot_keys, salted_join, skew_safe_join
+from sluice.operators.joins import hot_keys, join_valid_versions, salted_join, skew_safe_join, with_time_bins
 from sluice.operators.keys import with_dense_key, with_unique_key
 from sluice.session import new_run_dir
 from sluice.sources.credentials import BucketCredentials, credential_options, options_for_all
@@ -201,3 +201,47 @@ def test_salted_join_equals_plain_join_always(spark, big, small, hot, buckets, h
     salted = salted_join(b, s, [F.col("k")], ["sk"], how, [(h,) for h in hot], buckets=buckets)
     plain = b.join(s, b["k"] == s["sk"], how)
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+@pytest.fixture
+def long_history(spark):
+    """One account with 10,000 versions among accounts with few, and versions that overlap or hold on no day."""
+    day = "date_add(date'1990-01-01', cast({} as int))"
+    many = spark.range(10_000).selectExpr("1L AS id", "id AS v", f"{day.format('id')} AS s", f"if(id = 9999, null, {day.format('id + 1 + id % 3')}) AS e")
+    few = spark.range(40).selectExpr("2 + id % 10 AS id", "id AS v", f"{day.format('id * 400')} AS s", f"if(id % 7 = 0, null, {day.format('id * 400 + (id % 5) * 100')}) AS e")
+    return many.unionByName(few)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_rows_find_the_versions_of_their_day(spark, long_history, threshold):
+    rows = spark.range(3000).selectExpr("id AS n", "if(id % 11 = 0, null, if(id % 2 = 0, 1L, id % 14)) AS account", "if(id % 13 = 0, null, date_add(date'1989-12-01', cast(id * 4 as int))) AS day")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        got = join_valid_versions(rows, long_history, F.col("account"), "day", "id", "s", "e")
+        want = rows.join(long_history, F.expr("account = id AND s <= day AND (e IS NULL OR day < e)"), "left")
+        assert got.columns == want.columns and sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_time_bins_hold_few_versions(long_history):
+    placed, crowded = with_time_bins(long_history, "id", "s", "e")
+    assert [r["_key"] for r in crowded.collect()] == [1]
+    assert placed.groupBy("id", "_bin").count().agg({"count": "max"}).first()[0] <= 32
+    assert placed.count() < 2 * long_history.count()
+
+
+def test_rows_without_a_key_spread_over_tasks(spark):
+    big = spark.range(0, 4000, 1, 4).selectExpr("id", "if(id % 2 = 0, null, id) AS k")
+    small = spark.range(100).selectExpr("id AS sk", "id AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = skew_safe_join(big, small, [F.col("k")], ["sk"], "left")
+        tasks = joined.filter("k is null").groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert sum(r["count"] for r in tasks) == 2000 and max(r["count"] for r in tasks) < 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
