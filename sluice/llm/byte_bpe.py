@@ -206,12 +206,15 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each text its ids, and the byte of the text at which each token ends."""
         ids = self.packed_ids(texts)
-        counts = [len(found) // 4 for found in ids]
+        counts = np.array([len(found) // 4 for found in ids], np.int64)
+        offsets = np.r_[0, np.cumsum(counts)]
         flat = np.frombuffer(b"".join(ids), "<i4")
-        offsets = np.r_[0, np.cumsum(counts)].astype(np.int32)
-        upto = np.cumsum(self.lengths[flat])
-        upto -= np.repeat(np.r_[0, upto][offsets[:-1]], counts)
-        lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x.astype(np.int32))) for x in (flat, upto)]
+        del ids
+        upto = np.empty(len(flat), np.int32)
+        lengths = self.lengths.astype(np.int32)
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            np.cumsum(lengths[flat[a:b]], out=upto[a:b])
+        lists = [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(x)) for x in (flat, upto)]
         return pa.StructArray.from_arrays(lists, ["ids", "ends"])
 
     def decode(self, tokens: pa.Array) -> pa.Array:

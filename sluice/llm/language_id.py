@@ -15,7 +15,7 @@ from sluice.llm.common import documents, packed, slabs, unpacked
 DIMENSIONS = 1024
 SYMBOLS = 64  # a letter's symbol: 1 to 26 for a to z, the rest shared by all other letters; 0 is no letter
 UNKNOWN = "und"
-GRAMS = 2048  # n-grams bound at a time
+GRAMS = 2048  # n-grams bundled at a time
 
 
 @lru_cache(1)
@@ -36,15 +36,17 @@ def letter_vectors() -> np.ndarray:
 
     The vector at the next place is a permutation (a rotation) of the one before.
     """
-    base = np.random.RandomState(20240229).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
+    base = np.random.RandomState(20240229).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
     return np.stack([np.roll(base, place, axis=1) for place in (2, 1, 0)])
 
 
-def profiles(texts: pa.Array) -> np.ndarray:
-    """Each text's bundle of bound letter trigrams, as a unit vector; zeros without letters."""
-    out = [np.zeros((0, DIMENSIONS), np.float32)]
+def profiles(texts: pa.Array):
+    """Each text's bundle of bound letter trigrams, as a unit vector; zeros without letters.
+
+    Yields the number of the first text and the vectors, for one run of texts after the other.
+    """
     first, second, third = letter_vectors()
-    for _, rows, data, ends in slabs(texts, 1 << 20):
+    for start, rows, data, ends in slabs(texts):
         lead = data & 0xC0 != 0x80
         sign = symbols()[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")].astype(np.int64)
         owner = np.repeat(np.arange(rows), np.diff(np.r_[0, np.cumsum(lead)][ends]))
@@ -61,6 +63,7 @@ def profiles(texts: pa.Array) -> np.ndarray:
         seen[grams] = True
         used = np.flatnonzero(seen)
         number = np.cumsum(seen) - 1
+        bound = first[used // SYMBOLS**2] * second[used // SYMBOLS % SYMBOLS] * third[used % SYMBOLS]
         bundles = np.zeros((rows, DIMENSIONS), np.float32)
         step = max(1, (1 << 20) // max(len(used), 1))
         cuts = np.searchsorted(whose, np.arange(0, rows + step, step))
@@ -69,12 +72,9 @@ def profiles(texts: pa.Array) -> np.ndarray:
             counts = np.bincount((whose[a:b] - i * step) * len(used) + number[grams[a:b]], minlength=n * len(used))
             counts = counts.reshape(n, -1).astype(np.float32)
             for j in range(0, len(used), GRAMS):
-                some = used[j : j + GRAMS]
-                bound = first[some // SYMBOLS**2] * second[some // SYMBOLS % SYMBOLS] * third[some % SYMBOLS]
-                bundles[i * step : i * step + n] += counts[:, j : j + GRAMS] @ bound
+                bundles[i * step : i * step + n] += counts[:, j : j + GRAMS] @ bound[j : j + GRAMS].astype(np.float32)
         size = np.linalg.norm(bundles, axis=1, keepdims=True)
-        out.append(np.divide(bundles, size, out=np.zeros_like(bundles), where=size > 0))
-    return np.concatenate(out)
+        yield start, np.divide(bundles, size, out=bundles, where=size > 0)
 
 
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
@@ -88,9 +88,10 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str,
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
-            found = profiles(batch.column("text"))
-            for name in set(langs):
-                total[name] = total.get(name, 0) + found[langs == name].sum(axis=0, dtype=np.float64)
+            for start, found in profiles(batch.column("text")):
+                mine = langs[start : start + len(found)]
+                for name in set(mine):
+                    total[name] = total.get(name, 0) + found[mine == name].sum(axis=0, dtype=np.float64)
         if total:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(total)), pa.array([v.tolist() for v in total.values()])], ["lang", "v"]
@@ -120,12 +121,14 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def column(texts: pa.Array) -> pa.Array:
-        found = profiles(texts)
-        cosine = found @ table
-        cosine[:, -1] = -2
-        best = cosine.argmax(axis=1)
-        best[~found.any(axis=1)] = len(names) - 1
-        score = np.clip(cosine[np.arange(len(best)), best], 0, 1).astype(np.float64)
+        best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for start, found in profiles(texts):
+            cosine = found @ table
+            cosine[:, -1] = -2
+            nearest = cosine.argmax(axis=1)
+            nearest[~found.any(axis=1)] = len(names) - 1
+            best[start : start + len(found)] = nearest
+            score[start : start + len(found)] = np.clip(cosine[np.arange(len(found)), nearest], 0, 1)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
     return column(F.make_valid_utf8(text))

@@ -100,9 +100,10 @@ def audit(left: DataFrame, right: DataFrame, range_bytes: int = 1 << 20, fan_out
 
     Roots are compared first, then only the children of nodes that differ, down to the
     records.  Returns ``file``, ``offset``, ``uri`` and ``status``: ``changed``,
-    ``missing`` (only on the left) or ``extra`` (only on the right).  Records behind a
-    lost or added piece have other offsets and differ too.  Equal replicas, and two
-    empty ones, give no rows.
+    ``missing`` (only on the left) or ``extra`` (only on the right).  In the ranges that
+    differ, records are matched by address and digest, so those behind a lost or added
+    piece, which only moved, are not reported.  ``offset`` is that on the left, if there is
+    one.  Equal replicas, and two empty ones, give no rows.
     """
     left, right = stage(left, "replica"), stage(right, "replica")
     trees = [hash_tree(left, range_bytes, fan_out), hash_tree(right, range_bytes, fan_out)]
@@ -114,10 +115,20 @@ def audit(left: DataFrame, right: DataFrame, range_bytes: int = 1 << 20, fan_out
         below = [x.withColumn("parent", F.floor(F.col("at") / fan_out)).join(wrong, ["file", "parent"], "left_semi") for x in (a, b)]
         wrong = stage(differing(*below, ["file", "at"]).select("file", F.col("at").alias("parent")), "differing-ranges")
     parts = [x.withColumn("parent", F.floor(F.col("offset") / range_bytes)).join(wrong, ["file", "parent"], "left_semi") for x in (left, right)]
-    a, b = (x.select("file", "offset", F.col("digest").alias(f"d{i}"), F.col("uri").alias(f"u{i}")) for i, x in enumerate(parts))
-    status = F.when(F.col("d1").isNull(), "missing").when(F.col("d0").isNull(), "extra").otherwise("changed")
-    return (
-        a.join(b, ["file", "offset"], "full")
-        .filter(~F.col("d0").eqNullSafe(F.col("d1")))
-        .select("file", "offset", F.coalesce("u0", "u1").alias("uri"), status.alias("status"))
-    )
+    only = _unmatched(*parts, ["file", "uri", "digest"])  # what just moved is no damage
+    pairs = _side_by_side(*only, ["file", "uri"])
+    status = F.when(F.col("o1").isNull(), "missing").when(F.col("o0").isNull(), "extra").otherwise("changed")
+    return pairs.select("file", F.coalesce("o0", "o1").alias("offset"), "uri", status.alias("status"))
+
+
+def _side_by_side(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The first records with the same keys beside each other, then the second ones, and so on; ``o0`` and ``o1`` are their offsets."""
+    n = F.row_number().over(Window.partitionBy(*keys).orderBy("offset")).alias("n")
+    sides = [x.select(*keys, F.col("offset").alias(f"o{i}"), n) for i, x in enumerate((left, right))]
+    return sides[0].join(sides[1], [*keys, "n"], "full")
+
+
+def _unmatched(left: DataFrame, right: DataFrame, keys: list[str]) -> list[DataFrame]:
+    """The records of each side without a partner that has the same keys."""
+    pairs = stage(_side_by_side(left, right, keys).filter("o0 is null or o1 is null"), "unmatched-records")
+    return [pairs.filter(f"o{i} is not null").select(*keys, F.col(f"o{i}").alias("offset")) for i in (0, 1)]

@@ -267,4 +267,6 @@ def test_archive_audit(spark, tmp_path):
     bad = replica("bad", [(u, b.replace("p>", "q>") if i in (7, 301) else b) for i, (u, b) in enumerate(pages)][:-1])
     found = warc_audit.audit(good, bad, range_bytes=4096, fan_out=4).collect()
     assert sorted((r.uri[19:], r.status) for r in found) == [("301", "changed"), ("399", "missing"), ("7", "changed")]
+    lost = replica("lost", pages[:5] + pages[6:])
+    assert [(r.uri[19:], r.status) for r in warc_audit.audit(good, lost, range_bytes=4096, fan_out=4).collect()] == [("5", "missing")]
     assert warc_audit.audit(good, good).count() == 0 and warc_audit.audit(good.limit(0), good.limit(0)).count() == 0
