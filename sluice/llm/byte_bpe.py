@@ -13,6 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.llm.common import Recent, documents, packed, slabs, unpacked
 
@@ -258,6 +259,27 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     return rows.select(*unpacked(docs.columns, {"tokens": column(F.make_valid_utf8(F.col(f"row.`{text}`")))}))
 
 
+def replace_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """Like :func:`encode`, but without the texts, which the tokens can bring back.
+
+    Results leave a task in small batches, so its memory doesn't grow with the tokens.
+    """
+    tokenizer = _loaded(docs.sparkSession, vocabulary)
+    rest = docs.drop(text)
+    rows = docs.select(packed(rest), F.make_valid_utf8(F.col(f"`{text}`")).alias("text"))
+    tokens = T.StructType([T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ids", "ends")])
+
+    def task(batches):
+        for batch in batches:
+            others, texts = batch.columns
+            for first, n, _, _ in slabs(texts):
+                coded = tokenizer().encode(texts.slice(first, n))
+                yield pa.RecordBatch.from_arrays([others.slice(first, n), coded], ["row", "tokens"])
+
+    coded = rows.mapInArrow(task, T.StructType([rows.schema["row"], T.StructField("tokens", tokens)]))
+    return coded.select(*unpacked(rest.columns, {"tokens": F.col("tokens")}))
+
+
 def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     """The number of tokens that :func:`encode` gives for ``text``.
 

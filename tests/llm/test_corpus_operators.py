@@ -119,6 +119,9 @@ def test_tokens(spark, odd_docs):
         assert r.n_tokens == len(library.encode_ordinary(r.text or ""))
         assert r.decoded_sha256 == hashlib.sha256((r.text or "").encode()).hexdigest()
     assert byte_bpe.token_digests(empty(spark), RANKS).count() == 0
+    short = byte_bpe.replace_texts(odd_docs, RANKS)
+    assert short.columns == [c for c in odd_docs.columns if c != "text"] + ["tokens"]
+    assert sorted(map(str, short.collect())) == sorted(map(str, byte_bpe.encode(odd_docs, RANKS).drop("text").collect()))
 
 
 def test_languages(spark, sf01, odd_docs):
