@@ -131,7 +131,8 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
             score[start : start + len(found)] = np.clip(cosine[np.arange(len(found)), nearest], 0, 1)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
-    return column(F.make_valid_utf8(text))
+    # Otherwise Spark would run it once for a filter on the result and again for the result.
+    return column.asNondeterministic()(F.make_valid_utf8(text))
 
 
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text") -> DataFrame:
