@@ -169,7 +169,10 @@ def parse_run_requests(requests: DataFrame, known_names: DataFrame) -> DataFrame
     """
     # The parser stops behind the first value; the mark behind conf is found only if nothing else follows it.
     whole = F.try_parse_json(F.concat(F.lit('{"conf":'), F.col("conf"), F.lit(',"conf_ends":true}')))
-    v = F.when(F.try_variant_get(whole, "$.conf_ends", "boolean"), F.try_variant_get(whole, "$.conf", "variant"))
+    # Text such as '{}, "b": 2' is no object either, though it fits between the two keys.
+    alone = F.size(F.try_variant_get(whole, "$", "map<string, variant>")) == 2
+    ends = F.try_variant_get(whole, "$.conf_ends", "boolean")
+    v = F.when(ends & alone, F.try_variant_get(whole, "$.conf", "variant"))
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
 
     def text(value: Column) -> Column:

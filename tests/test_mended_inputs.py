@@ -42,3 +42,11 @@ def test_a_catalog_source_overlaps_the_folder_that_stores_it(spark):
     spark.range(3).write.option("path", path).saveAsTable("stored_source")
     assert overlaps(TableRef("stored_source", None), TableRef("t", path))
     assert not overlaps(TableRef("stored_source", None), TableRef("t", path + "-other"))
+
+
+def test_text_behind_a_conf_object_is_malformed(spark):
+    confs = ['{"filename":"a.csv"},"b":2', '{"filename":"a.csv"}', '{"filename":"a.csv"} x']
+    requests = spark.createDataFrame([(str(i), "d", None, c) for i, c in enumerate(confs)], "run_id string, dag_id string, requested_at timestamp_ntz, conf string")
+    known = spark.createDataFrame([("a.csv",)], "file_name string")
+    got = {r.run_id: r.status for r in parse_run_requests(requests, known).collect()}
+    assert got == {"0": "malformed", "1": "ok", "2": "malformed"}
