@@ -97,3 +97,11 @@ def ntz(value) -> Column:
 def arrival_date(c: Column | str) -> Column:
     """Calendar date of a landing timestamp."""
     return F.to_date(_col(c))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one TIMESTAMP_NTZ to another, whatever the session's time zone."""
+    gap = _col(end) - _col(start)
+    part = {unit: F.date_part(F.lit(unit), gap) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    minutes = (part["DAY"].cast("bigint") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
+    return minutes * 60_000_000 + (part["SECOND"] * 1_000_000).cast("bigint")
