@@ -264,9 +264,11 @@ def insert_new_keys(sink, df: DataFrame, key: str) -> None:
     """Insert rows whose key the sink does not hold yet.
 
     A retried or repeated insert of the same rows therefore adds nothing.
-    The existing keys are read once and anti-joined on the key.
+    Only keys in the range of the new ones are read from the sink: a filter that Parquet
+    files and databases evaluate themselves, so earlier runs' rows are skipped.
     """
-    existing = sink.existing(df.schema).select(key)
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    existing = sink.existing(df.schema).select(key).filter(F.col(key).between(low, high))
     sink.append(df.join(existing, key, "left_anti"))
 
 

@@ -14,9 +14,13 @@ from sluice.operators.rules import RuleSet, violation
 from sluice.operators.scd import BATCH_LEDGER_SCHEMA, DEFAULT, apply_scd2, latest_per_key
 from sluice.plans.pipeline import plan_pipeline
 from sluice.plans.spec import PipelineSpec
+from sluice.sources.commits import CommitLog
 from sluice.sources.keyed import KeyedTable
 from sluice.sources.writers import UpdatableTable, ensure_table, read_back, write_parquet
 
+# Name of the commits that hold a whole ledger rather than its changes.
+WHOLE = "whole"
+
 
 def _await(queries: list[StreamingQuery]) -> None:
     for q in queries:
@@ -107,6 +111,7 @@ class _SnapshotAggregate(_Stream):
     """
 
     name = "aggregate"
+    output_mode = "complete"
 
     @property
     def table(self) -> UpdatableTable:
@@ -124,7 +129,7 @@ class _SnapshotAggregate(_Stream):
     def start(self) -> list[StreamingQuery]:
         q = (
             self.aggregate(self.source())
-            .writeStream.outputMode("complete")
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint(self.name))
             .foreachBatch(self.on_batch)
             .trigger(availableNow=True)
@@ -137,15 +142,39 @@ class _SnapshotAggregate(_Stream):
 
 
 class FileLedgerStream(_SnapshotAggregate):
-    """Per file name: lines landed (all deliveries and repeats) and the latest load time."""
+    """Per file name: lines landed (all deliveries and repeats) and the latest load time.
+
+    A micro-batch writes entries only for the names that it touched.  Both numbers only grow, so
+    the greatest ones of a name are its present state, and a replayed micro-batch does no harm.
+    Every ``merge_every`` micro-batches the ledger is written whole, which bounds what readers merge.
+    """
 
     name = "file_ledger"
+    output_mode = "update"
+    merge_every = 100
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("rows_landed"), F.max("ingested_at").alias("last_ingested_at")
         )
 
+    @cached_property
+    def log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.out}/{self.name}")
+
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.commit(batch)
+        if (batch_id + 1) % self.merge_every == 0:
+            self.log.commit(self.result(), run=WHOLE)
+
+    def result(self) -> DataFrame:
+        entries = self.log.entries()
+        start = max((i for i, e in enumerate(entries) if e["run"] == WHOLE), default=0)
+        changes = self.log.read(entries[start:], self.aggregate(self.source()).schema)
+        return changes.groupBy("file_name").agg(
+            F.max("rows_landed").alias("rows_landed"), F.max("last_ingested_at").alias("last_ingested_at")
+        )
+
 
 class ViolationCountsStream(_SnapshotAggregate):
     """Running violations per arrival day and rule, zeros included."""

@@ -245,3 +245,16 @@ def test_rows_without_a_key_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_a_keyed_insert_reads_only_the_range_of_its_ids(spark, monkeypatch):
+    from sluice.sources.writers import insert_new_keys
+
+    sink = LakeTable(spark, new_run_dir(spark, "test-key-range"))
+    insert_new_keys(sink, spark.range(0, 100), "id")
+    plans, append = [], sink.append
+    monkeypatch.setattr(sink, "append", lambda df: (plans.append(plan_text(spark, df)), append(df)))
+    insert_new_keys(sink, spark.range(90, 120), "id")
+    assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,119)" in plans[0]
+    insert_new_keys(sink, spark.range(0), "id")
+    assert sorted(r["id"] for r in sink.read(spark.range(0).schema).collect()) == list(range(120))

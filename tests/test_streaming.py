@@ -120,3 +120,17 @@ def test_dimension_stream_applies_batches_in_order(spark):
     late.write.mode("append").parquet(out + "/landing")
     job.run_available()
     assert [r["id"] for r in job.late_rows().collect()] == [9]
+
+
+def test_a_ledger_batch_writes_only_the_names_it_touched(spark, monkeypatch):
+    out = new_run_dir(spark, "test-ledger-entries")
+    monkeypatch.setattr(FileLedgerStream, "merge_every", 3)
+    job = FileLedgerStream(spark, out + "/landing", spark.createDataFrame([], SCHEMA).schema, out)
+    rows = spark.createDataFrame(_rows(), SCHEMA)
+    written = []
+    for name in ("f1", "f2", "f3", "f1"):
+        rows.filter(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(out + "/landing")
+        job.run_available()
+        written.append([job.log.read([e]).count() for e in job.log.entries()])
+    assert written[-1] == [1, 1, 1, 3, 1]  # the third batch also wrote the whole ledger
+    assert {(r["file_name"], r["rows_landed"]) for r in job.result().collect()} == {("f1", 8), ("f2", 2), ("f3", 3)}
