@@ -49,12 +49,11 @@ def missed_deliveries(deliveries: DataFrame, factor: float = 1.5) -> DataFrame:
     latest arrival of any file, so files that are overdue now are found too.
     """
     arrivals = deliveries.select("file_name", F.col("arrived_at").alias("last_arrived_at")).distinct()
-    now = deliveries.agg(F.max("arrived_at").alias("_now"))
+    now = deliveries.agg(F.max("arrived_at")).scalar()
     by_time = Window.partitionBy("file_name").orderBy("last_arrived_at")
     gaps = (
         arrivals.withColumn("next_arrived_at", F.lead("last_arrived_at").over(by_time))
-        .join(F.broadcast(now))  # one row
-        .withColumn("_gap", micros_between("last_arrived_at", F.coalesce("next_arrived_at", "_now")))
+        .withColumn("_gap", micros_between("last_arrived_at", F.coalesce("next_arrived_at", now)))
     )
     closed = gaps.filter("next_arrived_at is not null")
     usual = closed.groupBy("file_name").agg(F.median("_gap").alias("_usual"))
