@@ -225,6 +225,20 @@ def test_rows_find_the_versions_of_their_day(spark, long_history, threshold):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_large_joins_shuffle_the_rows_once_and_never_sort_them(spark, long_history):
+    rows = spark.range(3000).selectExpr("id AS n", "id % 14 AS account", "date'2000-01-01' AS day")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dated = join_valid_versions(rows, long_history, F.col("account"), "day", "id", "s", "e")
+        plain = skew_safe_join(rows, long_history, [F.col("account")], ["id"], "left")
+        for joined in (dated, plain):
+            plan = plan_text(spark, joined)
+            assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_time_bins_hold_few_versions(long_history):
     placed, crowded = with_time_bins(long_history, "id", "s", "e")
     assert [r["_key"] for r in crowded.collect()] == [1]
