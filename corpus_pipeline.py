@@ -61,10 +61,14 @@ def balance(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """In place of the texts, ``ids``, the tokens, and ``ends``, the byte of the text at which each token ends."""
+    """In place of the texts, ``ids``, the tokens, and ``ends``, the byte of the text at which each token ends.
+
+    A document comes as often as training takes it: ``training_uses`` rows, numbered from 1 by ``training_use``.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS)
     rows = set_aside(docs)
-    return restored(docs.drop("text"), byte_bpe.replace_texts(rows, path), {"ids": F.col("tokens.ids"), "ends": F.col("tokens.ends")})
+    tokens = restored(docs.drop("text"), byte_bpe.replace_texts(rows, path), {"ids": F.col("tokens.ids"), "ends": F.col("tokens.ends")})
+    return tokens.withColumn("training_use", F.explode(F.sequence(F.lit(1).cast("long"), USES)))
 
 
 STAGES = [

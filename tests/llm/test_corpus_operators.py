@@ -189,6 +189,18 @@ def test_pipeline_keeps_all_documents_when_balancing(spark, sf001):
     assert got.count() == docs.count() and got.filter("training_uses < 1 or training_uses is null").count() == 0
 
 
+def test_tokens_come_as_often_as_training_takes_them(spark):
+    docs = spark.createDataFrame([(1, "often", 3), (2, "once", 1)], "doc_id long, text string, training_uses long")
+    got = corpus_pipeline.tokenise(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.training_use) for r in got) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+    assert len({tuple(r.ids) for r in got}) == 2
+
+
+def test_source_mix_lifts_small_groups(spark, sf001):
+    got = mixing.source_mix(spark, sf001, RANKS)
+    assert got.filter("uses > 1").count() > got.count() / 4
+
+
 def test_pipeline_keeps_odd_bytes_and_extra_columns(spark, sf001, tmp_path):
     extra = {c: f"{c} " for c in ("found", "n_lines", "component_id", "uses", "row", "others", "tokens")}
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumns({c: mixing.F.lit(v) for c, v in extra.items()})
@@ -196,7 +208,9 @@ def test_pipeline_keeps_odd_bytes_and_extra_columns(spark, sf001, tmp_path):
     docs.withColumn("text", broken).write.parquet(str(tmp_path / "documents.parquet"))
     got = corpus_pipeline.run(spark, str(tmp_path))
     assert {(*r,) for r in got.select(*extra).distinct().collect()} == {tuple(extra.values())}
-    assert 100 < got.count() < docs.count() and got.filter("training_uses < 1 or size(ids) != size(ends)").count() == 0
+    once = got.filter("training_use = 1")
+    assert 100 < once.count() < docs.count() and got.filter("training_uses < 1 or size(ids) != size(ends)").count() == 0
+    assert got.count() == once.agg({"training_uses": "sum"}).first()[0]
     nothing = tmp_path / "empty"
     docs.limit(0).write.parquet(str(nothing / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(nothing)).count() == 0
