@@ -183,13 +183,14 @@ def document_categories(docs: DataFrame) -> dict[str, Column]:
     return {"source": docs["source"], "lang": docs["lang"], "topic": text_form(docs["text"])}
 
 
-def source_mix(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+def source_mix(spark: SparkSession, tables_dir: str, vocabulary: str | None = None, exponent: float = 0.5) -> DataFrame:
     """How often each document is used in a corpus with smoothed source, language and topic shares.
 
-    ``vocabulary``, whose tokens are counted, defaults to a file in TOKENIZER_DIR.
+    ``vocabulary``, whose tokens are counted, defaults to a file in TOKENIZER_DIR.  Shares follow the square
+    root of the tokens by default, which lifts small groups clearly; with an ``exponent`` near 1 they stay as they are.
     """
     docs = documents(spark, tables_dir)
     n_tokens = token_count(spark, docs["text"], vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     counted = docs.select("doc_id", "source", "lang", text_form(docs["text"]).alias("topic"), n_tokens.alias("n_tokens"))
-    mixed = mix(counted, {c: counted[c] for c in ("source", "lang", "topic")}, counted["n_tokens"])
+    mixed = mix(counted, {c: counted[c] for c in ("source", "lang", "topic")}, counted["n_tokens"], exponent=exponent)
     return mixed.select("doc_id", "source", "lang", "n_tokens", "weight", "uses")
