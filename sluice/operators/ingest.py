@@ -390,5 +390,9 @@ def size_verdicts(deliveries: DataFrame, factor: float = 2.0) -> DataFrame:
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (NULL equal to NULL) with more than one member."""
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    """Groups of rows equal in every column (NULL equal to NULL) with more than one member.
+
+    Copies are brought together before they are counted.  Few rows have any, so counting
+    them where they are read would only keep nearly all rows of a file in memory.
+    """
+    return rows.repartition(*rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)

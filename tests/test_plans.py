@@ -56,3 +56,8 @@ def test_no_python_in_the_data_path(spark, tables, job):
     plan = plan_text(spark, job(spark, tables))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_copies_meet_before_they_are_counted(spark, tables):
+    tree = plan_text(spark, ingest_jobs.duplicate_row_report(spark, tables)).split("\n\n")[0]
+    assert "HashAggregate" in tree and "HashAggregate" not in tree[tree.index("Exchange"):]
