@@ -5,6 +5,7 @@ import datetime as dt
 
 from sluice.operators.ingest import redelivery_changes, size_verdicts
 from sluice.sources.buckets import load_buckets
+from tests.compare import plan_text
 
 
 def test_buckets_load_exact_texts_and_refuse_wrong_headers(spark, tmp_path):
@@ -24,6 +25,20 @@ def test_buckets_load_exact_texts_and_refuse_wrong_headers(spark, tmp_path):
     assert {(r.bucket, r.file.rsplit("/", 1)[-1]) for r in refused.collect()} == {("two", f"{n}.csv") for n in bad}
 
 
+def test_bucket_lines_are_read_once_and_not_shuffled(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("a,b\n1,2\n")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the list of files were large
+    try:
+        loaded, refused = load_buckets(spark, {"one": str(tmp_path)}, ["a", "b"])
+        plan = plan_text(spark, loaded)
+        assert [tuple(r) for r in loaded.collect()] == [("one", "1", "2")] and refused.count() == 0
+    finally:
+        spark.conf.set(limit, before)
+    assert "Scan csv" in plan and "Scan text" not in plan and "SortMergeJoin" not in plan
+
+
 def test_sizes_are_compared_with_earlier_deliveries_only(spark):
     at = dt.datetime(2024, 4, 1)
     sizes = [(100, 10), (100, 10), (120, 10), (40, 10), (500, 10), (90, 0), (90, None), (100, 10)]
